@@ -3,29 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chaffline.functions.literals import array_of
 
-def dot(column: str, weights: Sequence[float]) -> Column:
-    """Double-precision dot product of an array column with fixed weights.
 
-    The sum is spelled out term by term, because ``zip_with`` and ``aggregate`` would take the stage
-    out of generated code. An array that is too short or holds a null gives null.
-    """
-    terms = [f"get(`{column}`, {pos}) * {float(weight)!r}D" for pos, weight in enumerate(weights)]
-    # Adding neighbours pairwise keeps the expression shallow however wide the vector is.
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[pos : pos + 2])})" for pos in range(0, len(terms), 2)]
-    return F.expr(terms[0] if terms else "0D")
+def dot(vector: Column | str, weights: Iterable[float]) -> Column:
+    """Double-precision dot product with fixed weights; null for another length or a null value."""
+    products = F.zip_with(vector, array_of(weights), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def is_finite_vector(vector: Column | str, width: int) -> Column:
     """Whether an array holds exactly ``width`` finite, non-null values. Never null."""
     # NaN sorts above infinity, and array_contains gives null for an array with a null element.
-    finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf)
+    lowest = F.lit(-math.inf).cast("float")
+    finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, lowest)
     return F.coalesce((F.array_size(vector) == width) & finite, F.lit(False))
 
 

@@ -10,7 +10,7 @@ import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaffline.operators.joins import table_bytes
 from chaffline.operators.matrices import to_matrix
 from chaffline.workspace import cached
 
 NO_FOLD = -1
 BLOCK_BYTES = 2 * 1024 * 1024
+TASK_BYTES = 8 * 1024 * 1024
 MERGE_FAN_IN = 64
 
+_PACKED = "packed binary"
+
 
 class Block(NamedTuple):
     """Some examples of one fold."""
@@ -78,26 +82,34 @@ class ExampleBlocks:
 
 
 @contextmanager
-def example_blocks(examples: DataFrame, width: int) -> Iterator[ExampleBlocks]:
-    """Pack ``label``, ``features`` and, if there is one, ``fold`` for the enclosed passes."""
+def example_blocks(
+    examples: DataFrame,
+    width: int,
+    column: str = "features",
+    to_features: Callable[[pa.Array], np.ndarray] | None = None,
+) -> Iterator[ExampleBlocks]:
+    """Pack ``label``, the features and, if there is one, ``fold`` for the enclosed passes.
+
+    ``column`` holds the features as arrays, or whatever ``to_features`` makes their matrix from.
+    """
     fold = F.col("fold") if "fold" in examples.columns else F.lit(NO_FOLD)
+    to_features = to_features or partial(to_matrix, width=width)
     block_rows = max(1, BLOCK_BYTES // (8 * max(width, 1)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             folds, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
-            features = to_matrix(batch["features"], width)
+            features = to_features(batch[column])
             for number in np.unique(folds):
                 members = np.flatnonzero(folds == number)
                 for rows in np.array_split(members, math.ceil(len(members) / block_rows)):
                     yield _pack((int(number), labels[rows], features[rows]))
 
-    packed = examples.select(fold.alias("fold"), "label", "features").mapInArrow(pack, _PACKED)
+    packed = examples.select(fold.alias("fold"), "label", column).mapInArrow(pack, _PACKED)
     with cached(packed):
-        yield ExampleBlocks(packed, width, packed.rdd.getNumPartitions())
-
-
-_PACKED = "packed binary"
+        # A Python task has a fixed cost on every pass, so each should have enough to do.
+        tasks = max(1, math.ceil(table_bytes(packed) / TASK_BYTES))
+        yield ExampleBlocks(packed.coalesce(tasks), width, min(tasks, packed.rdd.getNumPartitions()))
 
 
 def _pack(value: object) -> pa.RecordBatch:

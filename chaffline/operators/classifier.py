@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from chaffline.functions.labels import is_binary
 from chaffline.functions.text import tokens
 from chaffline.functions.vectors import verdict_columns
 from chaffline.operators.blocks import ExampleBlocks, example_blocks
-from chaffline.operators.embedding import WordVectors, mean_vectors
+from chaffline.operators.embedding import WordVectors, broadcast_average, mean_vectors
 from chaffline.operators.logistic import fit_logistic
 from chaffline.operators.scoring import LinearModel, text_margins
 from chaffline.operators.skip_gram import SkipGram, fit_word_vectors
@@ -64,9 +64,13 @@ def labelled_sentences(examples: DataFrame) -> DataFrame:
     return usable.withColumn("tokens", tokens("text")).drop("text")
 
 
-@contextmanager
-def sentence_blocks(sentences: DataFrame, vectors: WordVectors) -> Iterator[ExampleBlocks]:
-    """The sentences' features, cached in single precision like the vectors that they average."""
-    features = mean_vectors(sentences, vectors, "float")
-    with example_blocks(features, vectors.width) as blocks:
-        yield blocks
+def sentence_blocks(
+    sentences: DataFrame, vectors: WordVectors, precision: type = np.float32
+) -> AbstractContextManager[ExampleBlocks]:
+    """The sentences' mean vectors, packed for fitting. Single precision halves their cache."""
+    if not vectors.fit_broadcast():
+        return example_blocks(mean_vectors(sentences, vectors), vectors.width)
+    average = broadcast_average(vectors)
+    return example_blocks(
+        sentences, vectors.width, "tokens", lambda tokens: average(tokens).astype(precision, "C")
+    )

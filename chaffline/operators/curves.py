@@ -2,25 +2,24 @@
 
 All of them need running counts in score order. A window over a whole classifier would put its log
 in one task, so scores are cut into bands at their quantiles. The window runs inside each band, and
-a second one over the band totals supplies the counts of the bands above. The bands only balance
-the work: any cuts give the same result.
+a second one over the band totals supplies the counts of the bands above. A score so common that it
+would swamp its band is merged into one row beforehand. Bands only balance the work: any cuts give
+the same result, and the scores are shuffled once.
 
 A row counts if its ``label`` is 0 or 1 and it has a score. Higher scores mean label 1.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaffline.functions.labels import HAM, SPAM, is_binary
-from chaffline.workspace import task_count
-
-BANDS_PER_TASK = 4
+from chaffline.functions.literals import is_among
+from chaffline.operators.bands import with_bands
+from chaffline.operators.ranking import first_rows_per_group
 
 
 def is_ranked(score: str) -> Column:
@@ -33,87 +32,61 @@ def roc_auc(
     score: str,
     by: Sequence[str] = (),
     also_count: Mapping[str, Column] | None = None,
+    once_per: str | None = None,
 ) -> DataFrame:
     """``n_pos``, ``n_neg`` and ``auc`` per group, even for groups in which no row counts.
 
     ``auc`` is the share of spam and ham pairs that the score orders rightly, ties counting half; it
     is null unless both classes occur. ``also_count`` names further conditions to count on the way.
+    ``once_per`` names an id whose repeats within a group are copies, to be counted once.
     """
     counts = ["n_pos", "n_neg", *(also_count or ())]
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
-    pos, neg = F.col("n_pos"), F.col("n_neg").cast("double")
-
-    in_band = Window.partitionBy(*by, "band").orderBy(F.desc("threshold"))
-    bands = (
-        _score_levels(scored, score, by, also_count)
-        .withColumn("pairs_won", neg * (_running_sum("n_pos", in_band) - pos / 2))
-        .groupBy(*by, "band")
-        .agg(F.sum("pairs_won").alias("pairs_won"), *totals)
-    )
-    pos_in_higher_bands = _running_sum("n_pos", _over_bands(by)) - pos
+    rows, common = _in_bands(scored, score, by, also_count, once_per)
+    rows = _with_lane(_merge_common(rows, common, by, counts, once_per), by)
+    if once_per:
+        # Copies share a band, so the window's shuffle can serve to drop them too.
+        rows = rows.repartition("lane").distinct()
+
+    # The lead is the number of pairs in the right order minus the number in the wrong order. Tied
+    # rows are in each other's frames, so they cancel out.
+    pos, neg = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
+    at_or_above = Window.partitionBy("lane", *by, "band").orderBy(F.desc("threshold"))
+    lead_in_band = neg * F.sum("n_pos").over(at_or_above) - pos * F.sum("n_neg").over(at_or_above)
+    lead_across = neg * _in_higher_bands("n_pos", by) - pos * _in_higher_bands("n_neg", by)
     groups = (
-        bands.withColumn("pairs_won", F.col("pairs_won") + neg * pos_in_higher_bands)
+        rows.withColumn("lead", lead_in_band)
+        .groupBy("lane", *by, "band")
+        .agg(*_sums("lead", *counts))
+        .withColumn("lead", F.col("lead") + lead_across)
         .groupBy(*by)
-        .agg(F.sum("pairs_won").alias("pairs_won"), *totals)
+        .agg(*_sums("lead", *counts))
     )
-    return groups.select(*by, *counts, F.try_divide("pairs_won", pos * neg).alias("auc"))
-
+    auc = F.try_divide(pos * neg + F.col("lead"), 2 * pos * neg)
+    return groups.select(*by, *counts, auc.alias("auc"))
 
-def threshold_counts(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct score, taken as a ``threshold``.
 
-    ``n_pos`` and ``n_neg`` count the rows at the threshold, ``tp`` and ``fp`` those at or above it,
-    and ``all_pos`` and ``all_neg`` those of the whole group.
-    """
-    levels = _score_levels(scored.where(is_ranked(score)), score, by)
-    whole_group = Window.partitionBy(*by)
-    bands = (
-        levels.groupBy(*by, "band")
-        .agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
-        .select(
-            F.struct(*by, "band").alias("group_band"),
-            (_running_sum("n_pos", _over_bands(by)) - F.col("n_pos")).alias("pos_above"),
-            (_running_sum("n_neg", _over_bands(by)) - F.col("n_neg")).alias("neg_above"),
-            F.sum("n_pos").over(whole_group).alias("all_pos"),
-            F.sum("n_neg").over(whole_group).alias("all_neg"),
-        )
-    )
-    # Structs with null fields are equal, so a group with a null key finds its bands too.
-    in_band = Window.partitionBy("group_band").orderBy(F.desc("threshold"))
+def roc_points(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's ROC curve, with one point per distinct score. No end points are added."""
     return (
-        levels.withColumn("group_band", F.struct(*by, "band"))
-        .join(bands, "group_band")
+        _running_counts(scored, score, by)
+        .where("ends_tie")
         .select(
             *by,
             "threshold",
-            "n_pos",
-            "n_neg",
-            (F.col("pos_above") + _running_sum("n_pos", in_band)).alias("tp"),
-            (F.col("neg_above") + _running_sum("n_neg", in_band)).alias("fp"),
-            "all_pos",
-            "all_neg",
+            "tp",
+            "fp",
+            F.try_divide("tp", "all_pos").alias("tpr"),
+            F.try_divide("fp", "all_neg").alias("fpr"),
         )
     )
 
 
-def roc_points(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every point of each group's ROC curve. No end points are added."""
-    return threshold_counts(scored, score, by).select(
-        *by,
-        "threshold",
-        "tp",
-        "fp",
-        F.try_divide("tp", "all_pos").alias("tpr"),
-        F.try_divide("fp", "all_neg").alias("fpr"),
-    )
-
-
 def average_precision(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The mean, over spam rows, of the precision at that row's score; no interpolation."""
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
     mean_precision = F.try_divide(F.sum(F.col("n_pos") * precision), F.sum("n_pos"))
     return (
-        threshold_counts(scored, score, by)
+        _running_counts(scored, score, by)
         .groupBy(*by)
         .agg(
             F.sum(F.col("n_pos") + F.col("n_neg")).alias("n_rows"),
@@ -125,50 +98,105 @@ def average_precision(scored: DataFrame, score: str, by: Sequence[str] = ()) ->
 
 def best_f1_threshold(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The threshold with the best F-measure in each group that has spam; the highest of equals."""
-    candidate = F.struct(
-        (2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("all_pos"))).alias("f1"),
-        "threshold",
-        "tp",
-        "fp",
-        (F.col("all_pos") - F.col("tp")).alias("fn"),
+    # Lowering the threshold to a score that only ham has can only add false alarms.
+    candidates = (
+        _running_counts(scored, score, by)
+        .where(F.col("n_pos") > 0)
+        .select(
+            *by,
+            "threshold",
+            "tp",
+            "fp",
+            (F.col("all_pos") - F.col("tp")).alias("fn"),
+            (2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("all_pos"))).alias("f1"),
+        )
     )
+    best = first_rows_per_group(candidates, by, [F.desc("f1"), F.desc("threshold")], 1)
+    return best.drop("position")
+
+
+def _running_counts(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """The counted rows, each with its score as ``threshold`` and its own ``n_pos`` and ``n_neg``.
+
+    ``tp`` and ``fp`` count the group's rows at or above the threshold, and ``all_pos`` and
+    ``all_neg`` all its rows. ``ends_tie`` marks one row for each distinct threshold.
+    """
+    rows, common = _in_bands(scored.where(is_ranked(score)), score, by)
+    # What a band needs to know about the other bands reaches it as an extra row that sorts first.
+    whole_group = Window.partitionBy(*by)
+    openers = (
+        rows.groupBy(*by, "band")
+        .agg(*_sums("n_pos", "n_neg"))
+        .select(
+            *by,
+            "band",
+            _in_higher_bands("n_pos", by).alias("n_pos"),
+            _in_higher_bands("n_neg", by).alias("n_neg"),
+            F.sum("n_pos").over(whole_group).alias("all_pos"),
+            F.sum("n_neg").over(whole_group).alias("all_neg"),
+        )
+    )
+    downwards = Window.partitionBy("lane", *by, "band").orderBy(F.desc_nulls_first("threshold"))
+    rows = _merge_common(rows, common, by, ["n_pos", "n_neg"])
     return (
-        threshold_counts(scored, score, by)
-        .where(F.col("all_pos") > 0)
-        .groupBy(*by)
-        .agg(F.max(candidate).alias("best"))
-        .select(*by, "best.threshold", "best.tp", "best.fp", "best.fn", "best.f1")
+        _with_lane(rows.unionByName(openers, allowMissingColumns=True), by)
+        .withColumns(
+            {
+                "tp": F.sum("n_pos").over(downwards),
+                "fp": F.sum("n_neg").over(downwards),
+                "all_pos": F.max("all_pos").over(downwards),
+                "all_neg": F.max("all_neg").over(downwards),
+                "ends_tie": ~F.lead("threshold").over(downwards).eqNullSafe(F.col("threshold")),
+            }
+        )
+        .where(F.col("threshold").isNotNull())
     )
 
 
-def _score_levels(
+def _in_bands(
     scored: DataFrame,
     score: str,
     by: Sequence[str],
     also_count: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Class counts and the band of each distinct score. Ties are merged before the shuffle."""
+    once_per: str | None = None,
+) -> tuple[DataFrame, list[float]]:
+    """Rows with ``threshold``, ``band`` and counts of 0 or 1, and the scores that fill a band."""
     ranked = is_ranked(score)
     conditions = {"n_pos": F.col("label") == SPAM, "n_neg": F.col("label") == HAM}
     conditions.update(also_count or {})
-    threshold = F.when(ranked, F.col(score).cast("double")).otherwise(0.0).alias("threshold")
-    levels = scored.groupBy(*by, threshold).agg(
-        *(F.count_if(ranked & condition).alias(name) for name, condition in conditions.items())
+    rows = scored.select(
+        *by,
+        *filter(None, [once_per]),
+        # Adding zero turns -0.0 into 0.0, which keeps the two in one band.
+        F.when(ranked, F.col(score) + 0.0).otherwise(0.0).alias("threshold"),
+        *(F.when(ranked & met, 1).otherwise(0).alias(name) for name, met in conditions.items()),
     )
-    cuts = _band_cuts(scored.select(threshold))
-    return Bucketizer(splits=cuts, inputCol="threshold", outputCol="band").transform(levels)
+    return with_bands(rows, "threshold", by)
 
 
-def _band_cuts(thresholds: DataFrame) -> list[float]:
-    bands = BANDS_PER_TASK * task_count(thresholds.sparkSession)
-    ranks = [band / bands for band in range(1, bands)]
-    quantiles = thresholds.approxQuantile("threshold", ranks, 0.5 / bands)
-    return sorted({-math.inf, 0.0, math.inf, *quantiles})
+def _with_lane(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One number for a group's band. As the first sort key it settles most comparisons cheaply."""
+    return rows.withColumn("lane", F.xxhash64(*by, "band"))
+
+
+def _merge_common(
+    rows: DataFrame,
+    common: Sequence[float],
+    by: Sequence[str],
+    counts: Sequence[str],
+    once_per: str | None = None,
+) -> DataFrame:
+    if not common:
+        return rows
+    is_common = is_among("threshold", common)
+    tied = rows.where(is_common).distinct() if once_per else rows.where(is_common)
+    merged = tied.groupBy(*by, "band", "threshold").agg(*_sums(*counts))
+    return rows.where(~is_common).unionByName(merged, allowMissingColumns=True)
 
 
-def _over_bands(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(F.desc("band"))
+def _in_higher_bands(count: str, by: Sequence[str]) -> Column:
+    return F.sum(count).over(Window.partitionBy(*by).orderBy(F.desc("band"))) - F.col(count)
 
 
-def _running_sum(column: str, order: WindowSpec) -> Column:
-    return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _sums(*columns: str) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns]

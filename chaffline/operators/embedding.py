@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,6 @@ from chaffline.operators.matrices import to_lists, to_matrix
 from chaffline.workspace import checkpoint
 
 FLOAT_BYTES = 4
-NUMPY_TYPES = {"float": "float32", "double": "float64"}
 
 
 @dataclass(frozen=True)
@@ -44,26 +44,39 @@ class WordVectors:
         """The size of a lookup table that holds the given payload for every word."""
         return self.word_bytes + self.n_words * (FIELD_BYTES + bytes_per_word)
 
+    def fit_broadcast(self) -> bool:
+        """Whether every executor may hold all the vectors."""
+        return self.bytes_with(FLOAT_BYTES * self.width) <= broadcast_budget(self.table.sparkSession)
 
-def mean_vectors(texts: DataFrame, vectors: WordVectors, element: str = "double") -> DataFrame:
-    """Replace ``tokens`` by ``features``, the mean of their vectors, as doubles or as floats.
+
+def mean_vectors(texts: DataFrame, vectors: WordVectors) -> DataFrame:
+    """Replace ``tokens`` by ``features``, the double-precision mean of their vectors.
 
     Unknown tokens add zero but count in the divisor, and a text without tokens gets zeros. Vectors
     within the broadcast budget are looked up where the texts lie; larger tables are joined.
     """
-    if vectors.bytes_with(FLOAT_BYTES * vectors.width) <= broadcast_budget(texts.sparkSession):
-        return _means_by_lookup(texts, vectors, element)
-    return _means_by_join(texts, vectors, element)
+    if not vectors.fit_broadcast():
+        return _means_by_join(texts, vectors)
+    average = broadcast_average(vectors)
+
+    @F.arrow_udf("array<double>")
+    def mean_vector(tokens: pa.Array) -> pa.Array:
+        return to_lists(average(tokens))
 
+    return texts.withColumn("features", mean_vector("tokens")).drop("tokens")
 
-def _means_by_lookup(texts: DataFrame, vectors: WordVectors, element: str) -> DataFrame:
+
+def broadcast_average(vectors: WordVectors) -> Callable[[pa.Array], np.ndarray]:
+    """Broadcast the vectors, and return a task's function from token lists to their means."""
+    if not vectors.fit_broadcast():
+        raise ValueError(f"{vectors.n_words} word vectors are over the broadcast budget")
     stored = vectors.table.select("word", "vector").toArrow()
     # One row per vector position, with a last column of zeros that stands for unknown tokens.
     positions = np.pad(to_matrix(stored["vector"], vectors.width).T, ((0, 0), (0, 1))).copy()
-    shared = texts.sparkSession.sparkContext.broadcast((stored["word"].combine_chunks(), positions))
+    context = vectors.table.sparkSession.sparkContext
+    shared = context.broadcast((stored["word"].combine_chunks(), positions))
 
-    @F.arrow_udf(f"array<{element}>")
-    def mean_vector(tokens: pa.Array) -> pa.Array:
+    def average(tokens: pa.Array) -> np.ndarray:
         words, positions = shared.value
         found = pc.index_in(tokens.flatten(), value_set=words).fill_null(len(words))
         found = found.to_numpy().astype(np.intp)
@@ -73,19 +86,19 @@ def _means_by_lookup(texts: DataFrame, vectors: WordVectors, element: str) -> Da
         sums = np.zeros((len(positions), len(tokens)))
         for total, values in zip(sums, positions):
             total[filled] = np.add.reduceat(values.take(found), starts, dtype=np.float64)
-        return to_lists((sums / np.maximum(lengths, 1)).T.astype(NUMPY_TYPES[element]))
+        return (sums / np.maximum(lengths, 1)).T
 
-    return texts.withColumn("features", mean_vector("tokens")).drop("tokens")
+    return average
 
 
-def _means_by_join(texts: DataFrame, vectors: WordVectors, element: str) -> DataFrame:
+def _means_by_join(texts: DataFrame, vectors: WordVectors) -> DataFrame:
     carried = [name for name in texts.columns if name != "tokens"]
     numbered = checkpoint(texts.withColumn("_text", F.monotonically_increasing_id()))
     occurrences = numbered.select("_text", *carried, F.explode_outer("tokens").alias("word"))
     vector = F.coalesce(
         F.col("vector").cast("array<double>"), F.array_repeat(F.lit(0.0), vectors.width)
     )
-    mean = vector_to_array(Summarizer.mean(array_to_vector(vector)), NUMPY_TYPES[element])
+    mean = vector_to_array(Summarizer.mean(array_to_vector(vector)))
     return (
         skew_aware_join(occurrences, vectors.table.select("word", "vector"), "word", "left")
         .groupBy("_text", *carried)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from chaffline.functions.literals import is_among
 from chaffline.workspace import checkpoint, task_count
 
 BROADCAST_BYTES_SETTING = "spark.chaffline.broadcastBytes"
@@ -69,6 +70,17 @@ def skew_aware_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "i
     return facts.where(~is_hot).join(lookup, key, how).unionByName(hot)
 
 
+def narrow_to_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, drop the rows whose integer id is not wanted, if that needs no shuffle.
+
+    When the wanted ids are too many to broadcast, all rows stay and the join drops them instead.
+    """
+    ids = wanted.select(key)
+    if table_bytes(ids) > broadcast_budget(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(ids), key, "left_semi")
+
+
 def _hot_key_test(facts: DataFrame, key: str) -> Column | None:
     """A predicate for the heaviest keys, if any is heavy. It holds hashes, so its size is fixed."""
     min_rows = int(facts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -79,8 +91,8 @@ def _hot_key_test(facts: DataFrame, key: str) -> Column | None:
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )
-    hashes = ", ".join(f"{row.key_hash}L" for row in heaviest.collect())
-    return F.expr(f"xxhash64(`{key}`) IN ({hashes})") if hashes else None
+    hashes = [row.key_hash for row in heaviest.collect()]
+    return is_among(f"xxhash64(`{key}`)", hashes) if hashes else None
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaffline.functions.literals import array_of
 from chaffline.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -31,7 +32,7 @@ def with_position(
     for part, lowest, size in extents:
         shifts[part] = first - lowest
         first += size
-    shift = F.expr(f"get(array({', '.join(f'{value}L' for value in shifts)}), _part)")
+    shift = F.get(array_of(shifts), F.col("_part"))
     return local.select(*rows.columns, (F.col("_serial") + shift).alias(name))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaffline.functions.labels import is_binary
-from chaffline.operators.joins import skew_aware_join
+from chaffline.operators.joins import narrow_to_ids, skew_aware_join
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def latest_labels(reports: DataFrame) -> DataFrame:
 
 def with_message_text(labels: DataFrame, inbox: DataFrame) -> DataFrame:
     """Add ``text`` to rows that name a readable message, and leave out the others."""
-    return skew_aware_join(labels, distinct_texts(inbox), "message_id")
+    texts = distinct_texts(narrow_to_ids(inbox, labels, "message_id"))
+    return skew_aware_join(labels, texts, "message_id")
 
 
 def reported_examples(reports: DataFrame, inbox: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaffline.functions.labels import HAM, SPAM
+from chaffline.functions.literals import array_of
 from chaffline.functions.text import tokens
 from chaffline.operators.curves import is_ranked
 from chaffline.workspace import task_count
@@ -22,7 +23,7 @@ def score_quantiles(
     scored: DataFrame, score: str, by: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
     """Percentiles of the score per group and label, each within 0.01% of the wanted rank."""
-    shares = F.array(*(F.lit(percentile / 100) for percentile in percentiles))
+    shares = array_of(percentile / 100 for percentile in percentiles)
     wanted = F.array(*map(F.lit, percentiles)).alias("percentile")
     return (
         _class_quantiles(scored, score, by, shares)
@@ -37,7 +38,7 @@ def approx_roc_auc(scored: DataFrame, score: str, by: Sequence[str]) -> DataFram
     Quantiles follow the scores wherever they crowd. Each class's distribution is off by at most
     half a point's weight plus the rank error, so the area is off by at most 0.0012.
     """
-    midpoints = F.expr(f"array({', '.join(f'{(k + 0.5) / AUC_POINTS}D' for k in range(AUC_POINTS))})")
+    midpoints = array_of((point + 0.5) / AUC_POINTS for point in range(AUC_POINTS))
     points = _class_quantiles(scored, score, by, midpoints).select(
         *by, "label", "n_rows", F.explode("quantiles").alias("point")
     )

@@ -266,5 +266,6 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_fold_aucs(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = read_table(spark, data_dir, "trial_scores").distinct()
-    return curves.roc_auc(scores, "margin", ["search_id", "vector_size", "reg_param", "fold"])
+    scores = read_table(spark, data_dir, "trial_scores")
+    fit = ["search_id", "vector_size", "reg_param", "fold"]
+    return curves.roc_auc(scores, "margin", fit, once_per="example_id")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from chaffline.functions.labels import FOLDS, SEED, fold_of
 from chaffline.operators import logistic
 from chaffline.operators.blocks import example_blocks
-from chaffline.operators.classifier import labelled_sentences
-from chaffline.operators.embedding import mean_vectors
+from chaffline.operators.classifier import labelled_sentences, sentence_blocks
 from chaffline.operators.reports import reported_examples
 from chaffline.operators.scoring import score_features
 from chaffline.operators.tuning import REG_PARAMS, validate_penalties
@@ -80,8 +80,8 @@ def logistic_refit_on_reports(
     examples = reported_examples(
         read_table(spark, data_dir, "sms_reports"), read_table(spark, data_dir, "sms_inbox")
     )
-    features = mean_vectors(labelled_sentences(examples.select("text", "label")), vectors)
-    with example_blocks(features, vectors.width) as blocks:
+    sentences = labelled_sentences(examples.select("text", "label"))
+    with sentence_blocks(sentences, vectors, np.float64) as blocks:
         weights = _weights_table(spark, logistic.fit_logistic(blocks, [reg_param]))
     return weights.drop("reg_param").withColumnRenamed("n_rows", "n_examples")
 

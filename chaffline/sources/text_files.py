@@ -61,7 +61,7 @@ def _without_headers(scan: DataFrame) -> DataFrame:
 def _counted_lines(scan: DataFrame) -> DataFrame:
     path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     lines = scan.select(
-        _file_name(path).alias("file_name"),
+        _unescaped(F.col("_metadata.file_name")).alias("file_name"),
         F.xxhash64(path).alias("file_id"),
         start.alias("block_start"),
         F.xxhash64(path, start).alias("block_id"),
@@ -70,20 +70,10 @@ def _counted_lines(scan: DataFrame) -> DataFrame:
     return lines.mapInArrow(_add_place_in_block, f"{lines.schema.toDDL()}, place bigint")
 
 
-def _file_name(path: Column) -> Column:
-    """The last part of a file's URI, or the name in its ``file_name=<name>`` folder.
-
-    Spark cannot choose the names of the files it writes, so its exports carry them in a folder.
-    """
-
-    def unescape(part: Column) -> Column:
-        return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
-
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    exported = unescape(unescape(F.substring_index(parent, "=", -1)))
-    return F.when(parent.startswith("file_name="), exported).otherwise(
-        unescape(F.substring_index(path, "/", -1))
-    )
+def _unescaped(name: Column) -> Column:
+    """Spark reports a file's name as part of a URI, in which a plus sign is no space."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def _add_place_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
