@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from pathlib import Path
@@ -66,6 +68,13 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), (got, wanted)
 
 
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def pairwise_auc(labels, scores) -> float | None:
     """ROC area by its definition: the share of spam and ham pairs in the right order."""
     labels, scores = np.asarray(labels), np.asarray(scores)
