@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 import numpy as np
@@ -18,7 +18,7 @@ from chaffline.operators.embedding import WordVectors, broadcast_average, mean_v
 from chaffline.operators.logistic import fit_logistic
 from chaffline.operators.scoring import LinearModel, text_margins
 from chaffline.operators.skip_gram import SkipGram, fit_word_vectors
-from chaffline.workspace import cached
+from chaffline.workspace import cached, checkpoint
 
 
 @dataclass(frozen=True, order=True)
@@ -55,7 +55,8 @@ def fit_classifier(
         with sentence_blocks(sentences, vectors) as blocks:
             (fit,) = fit_logistic(blocks, [setting.reg_param])
     settings = {**asdict(setting), **asdict(options), "n_train": fit.n_rows}
-    return TextClassifier(vectors, fit.model, settings)
+    # MLlib hands its vectors over as constants, which would weigh down every plan that uses them.
+    return TextClassifier(replace(vectors, table=checkpoint(vectors.table)), fit.model, settings)
 
 
 def labelled_sentences(examples: DataFrame) -> DataFrame:

@@ -115,6 +115,18 @@ def best_f1_threshold(scored: DataFrame, score: str, by: Sequence[str] = ()) ->
     return best.drop("position")
 
 
+def threshold_at_false_alarm_rate(
+    scored: DataFrame, score: str, rate: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's ROC point that catches the most spam while flagging at most ``rate`` of the ham.
+
+    Of equals, the highest threshold wins. A group that lacks a class or such a point has no row.
+    """
+    allowed = roc_points(scored, score, by).where((F.col("fpr") <= rate) & (F.col("tp") > 0))
+    best = first_rows_per_group(allowed, by, [F.desc("tp"), F.desc("threshold")], 1)
+    return best.drop("position")
+
+
 def _running_counts(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     """The counted rows, each with its score as ``threshold`` and its own ``n_pos`` and ``n_neg``.
 

@@ -11,118 +11,100 @@ visits a word's nearest cells only, as many as a sample shows to be needed.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chaffline.functions.labels import SEED
-from chaffline.operators.matrices import to_matrix
+from chaffline.functions.literals import array_of
+from chaffline.operators.matrices import to_lists, to_matrix
 from chaffline.operators.ranking import first_rows_per_group
 from chaffline.workspace import checkpoint
 
 CELL_WORDS = 256
-MAX_CELLS = 4096
+MAX_CELLS = 1024
 TRAINING_WORDS_PER_CELL = 64
 TILE_WORDS = 2048
 CALIBRATION_WORDS = 500
 
 # Cosines are ranked after rounding to this many decimals; ties go by the neighbour's spelling.
 DECIMALS = 9
-# Room for rounding error when a bound is used to skip a cell.
+# Room for rounding error when a bound is used to skip a cell or a match.
 SLACK = 1e-6
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Unit vectors as ``word, unit, cell``, and the centre of every cell."""
+    """The words as ``word, vector, cell``, with each cell's centre and its number of strips."""
 
     members: DataFrame
-    n_words: int
     centres: Broadcast
+    strips: list[int]
 
 
 def nearest_words(vectors: DataFrame, k: int) -> DataFrame:
     """``word, position, neighbour, cosine``: the ``k`` best matches of every non-zero vector."""
     cells = _cluster(vectors)
-    return _exact_search(cells, cells.members, k).drop("cell")
+    at_home = _matches(cells, cells.members.withColumn("visit", F.array("cell")), k)
+    at_home = checkpoint(_best(at_home, k))
+    to_beat = at_home.where(F.col("position") == k).select("word", F.col("cosine").alias("floor"))
+    words = cells.members.join(to_beat, "word", "left").fillna({"floor": -1.0})
+    elsewhere = _matches(cells, checkpoint(words.withColumn("visit", _promising(cells.centres))), k)
+    return _best(at_home.drop("position").unionByName(elsewhere), k).drop("depth")
 
 
-def approx_nearest_words(vectors: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
+def approx_nearest_words(vectors: DataFrame, k: int, recall: float) -> DataFrame:
     """Like :func:`nearest_words`, but aiming to find only the share ``recall`` of the matches."""
     cells = _cluster(vectors)
-    visits = _visit(cells.members, _closest_cells(cells.centres, _cells_needed(cells, k, recall)))
-    return _best(_tile_matches(cells, visits, k), k).drop("cell")
+
+    def search(words: DataFrame, n_cells: int) -> DataFrame:
+        visitors = checkpoint(words.withColumn("visit", _closest(cells.centres, n_cells)))
+        return _best(_matches(cells, visitors, k), k)
+
+    # A few words search all cells, nearest first, to show how deep the true matches lie.
+    sample = cells.members.orderBy(F.xxhash64("word")).limit(CALIBRATION_WORDS)
+    ((depth,),) = search(sample, len(cells.strips)).agg(F.percentile("depth", recall)).collect()
+    return search(cells.members, math.ceil(depth or 0) + 1).drop("depth")
 
 
 def _cluster(vectors: DataFrame) -> Cells:
-    values = F.col("vector").cast("array<double>")
-    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
-    units = checkpoint(
-        vectors.withColumn("norm", norm)
-        .where(F.col("norm") > 0)
-        .select("word", F.transform(values, lambda value: value / F.col("norm")).alias("unit"))
-    )
-    n_words = units.count()
+    words = vectors.where((F.array_min("vector") != 0) | (F.array_max("vector") != 0))
+    n_words = words.count()
     n_cells = min(math.ceil(n_words / CELL_WORDS), MAX_CELLS)
     if n_cells < 2:
-        centres = np.array([row.unit for row in units.take(1)] or [[1.0]])
+        centres = [row.vector for row in words.take(1)] or [[1.0]]
     else:
         # The centres only steer the search, so a sample is enough to place them.
-        sample = units.sample(min(1.0, n_cells * TRAINING_WORDS_PER_CELL / n_words), SEED)
+        sample = words.sample(min(1.0, n_cells * TRAINING_WORDS_PER_CELL / n_words), SEED)
+        units = Normalizer(inputCol="vector", outputCol="features").transform(
+            sample.select(array_to_vector("vector").alias("vector"))
+        )
         k_means = KMeans(k=n_cells, maxIter=5, initMode="random", seed=SEED)
-        fitted = k_means.fit(sample.select(array_to_vector("unit").alias("features")))
-        centres = np.array(fitted.clusterCenters())
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    members = checkpoint(units.withColumn("cell", _closest_cells(shared, 1)[0]))
-    return Cells(members, n_words, shared)
+        centres = k_means.fit(units).clusterCenters()
+    shared = vectors.sparkSession.sparkContext.broadcast(np.array(centres))
+    members = checkpoint(words.select("word", "vector", _closest(shared, 1)[0].alias("cell")))
+    return Cells(members, shared, _strips(members, len(centres)))
 
 
-def _exact_search(cells: Cells, words: DataFrame, k: int) -> DataFrame:
-    """Search each word's own cell, then the cells that could beat its ``k``-th match so far."""
-    at_home = checkpoint(_best(_tile_matches(cells, words, k), k))
-    to_beat = at_home.where(F.col("position") == k).select("word", F.col("cosine").alias("floor"))
-    words = words.join(to_beat, "word", "left").fillna({"floor": -1.0})
-    elsewhere = _tile_matches(cells, _visit(words, _promising_cells(cells.centres)), k)
-    return _best(at_home.drop("position").unionByName(elsewhere), k)
-
-
-def _cells_needed(cells: Cells, k: int, recall: float) -> int:
-    """How many of its closest cells hold the wanted share of a sampled word's true matches."""
-    sample = checkpoint(cells.members.orderBy(F.xxhash64("word")).limit(CALIBRATION_WORDS))
-    by_distance = _closest_cells(cells.centres, len(cells.centres.value)).alias("by_distance")
-    depths = (
-        _exact_search(cells, sample, k)
-        .join(sample.select("word", by_distance), "word")
-        .select(F.array_position("by_distance", F.col("cell")).alias("depth"))
-    )
-    return depths.agg(F.ceil(F.percentile("depth", recall))).collect()[0][0] or 1
+def _closest(centres: Broadcast, n: int) -> Column:
+    """The ``n`` cells whose centres are nearest to a word, nearest first."""
 
-
-def _squared_distances(units: pa.Array, centres: np.ndarray) -> np.ndarray:
-    return 1 + (centres**2).sum(1) - 2 * to_matrix(units, centres.shape[1]) @ centres.T
-
-
-def _cell_lists(chosen: np.ndarray, per_word: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.r_[0, per_word.cumsum()].astype("i4"), chosen.astype("i4"))
-
-
-def _closest_cells(centres: Broadcast, n: int) -> Column:
     @F.arrow_udf("array<int>")
-    def closest(units: pa.Array) -> pa.Array:
-        order = np.argsort(_squared_distances(units, centres.value), axis=1, kind="stable")
-        return _cell_lists(order[:, :n].ravel(), np.full(len(units), n))
+    def closest(vectors: pa.Array) -> pa.Array:
+        order = np.argsort(_squared_distances(_units(vectors), centres.value), kind="stable")
+        return to_lists(order[:, :n].astype(np.int32))
 
-    return closest("unit")
+    return closest("vector")
 
 
-def _promising_cells(centres: Broadcast) -> Column:
+def _promising(centres: Broadcast) -> Column:
     """The other cells that reach close enough to a word to beat its ``floor``.
 
     All members of another cell lie beyond the plane halfway between that cell's centre and the
@@ -130,73 +112,88 @@ def _promising_cells(centres: Broadcast) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def promising(units: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
-        points, rows, homes = centres.value, np.arange(len(units)), homes.to_numpy()
-        squared, lengths = _squared_distances(units, points), (points**2).sum(1)
-        apart = lengths[homes, None] + lengths - 2 * points[homes] @ points.T
-        reach = np.sqrt(np.maximum(2 - 2 * floors.to_numpy(), 0) + SLACK)[:, None]
-        visit = squared - squared[rows, homes, None] <= 2 * reach * np.sqrt(apart + SLACK)
-        visit[rows, homes] = False
-        return _cell_lists(np.nonzero(visit)[1], visit.sum(1))
-
-    return promising("unit", "cell", "floor")
+    def promising(vectors: pa.Array, cells: pa.Array, floors: pa.Array) -> pa.Array:
+        rows, home = np.arange(len(vectors)), cells.to_numpy()
+        squared = _squared_distances(_units(vectors), centres.value)
+        apart = np.sqrt(_squared_distances(centres.value, centres.value) + SLACK)
+        to_plane = (squared - squared[rows, home, None]) / (2 * apart[home])
+        visit = to_plane <= np.sqrt(2 - 2 * floors.to_numpy() + SLACK)[:, None]
+        visit[rows, home] = False
+        offsets = np.r_[0, visit.sum(1).cumsum()].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.nonzero(visit)[1].astype(np.int32))
 
+    return promising("vector", "cell", "floor")
 
-def _visit(words: DataFrame, cell_list: Column) -> DataFrame:
-    planned = checkpoint(words.withColumn("cells", cell_list))
-    return planned.withColumn("cell", F.explode("cells")).drop("cells")
 
+def _matches(cells: Cells, visitors: DataFrame, k: int) -> DataFrame:
+    """Each word's best matches in every tile of the cells that its ``visit`` column lists.
 
-def _tile_matches(cells: Cells, visits: DataFrame, k: int) -> DataFrame:
-    """``word, neighbour, cosine, cell``: each visitor's ``k`` best matches in each tile."""
-    if "floor" not in visits.columns:
-        visits = visits.withColumn("floor", F.lit(-1.0))
-
-    def strips(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_WORDS).alias(name))
-
-    # One row per cell, so at most MAX_CELLS rows.
-    layout = F.broadcast(strips(visits, "row").join(strips(cells.members, "column"), "cell"))
+    ``depth`` is the cell's place in that list. Matches below a word's ``floor`` are left out.
+    """
+    floor = F.col("floor") if "floor" in visitors.columns else F.lit(-1.0).alias("floor")
+    visits = visitors.select("word", "vector", floor, F.posexplode("visit").alias("depth", "cell"))
+    members = cells.members.toDF("neighbour", "vector", "cell")
+    strips = {"row": _strips(visits, len(cells.strips)), "column": cells.strips}
 
-    def tiled(words: DataFrame, dealt: str, copied: str):
+    def tiled(words: DataFrame, key: str, dealt: str, copied: str) -> GroupedData:
+        n_dealt, n_copied = (F.get(array_of(strips[axis]), "cell") for axis in (dealt, copied))
         return (
-            words.join(layout, "cell")
-            .withColumn(dealt, F.pmod(F.xxhash64("word"), F.col(dealt)))
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-            .select(*(F.col(name).alias(name) for name in words.columns), "row", "column")
+            words.withColumn(dealt, F.pmod(F.xxhash64(key), n_dealt))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), n_copied - 1)))
             .groupBy("cell", "row", "column")
         )
 
-    visitors, members = tiled(visits, "row", "column"), tiled(cells.members, "column", "row")
-    return visitors.cogroup(members).applyInArrow(
-        _tile_search(k), "word string, neighbour string, cosine double, cell int"
+    return (
+        tiled(visits, "word", "row", "column")
+        .cogroup(tiled(members, "neighbour", "column", "row"))
+        .applyInArrow(
+            # One more than k, because a word finds itself in its own cell.
+            lambda rows, columns: _search_tile(rows, columns, k + 1),
+            "word string, neighbour string, cosine double, depth int",
+        )
     )
 
 
-def _tile_search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        members = members.sort_by("word")
-        width = len((visitors if len(visitors) else members)["unit"][0])
-        cosines = to_matrix(visitors["unit"], width) @ to_matrix(members["unit"], width).T
-        # One more than k, because a word finds itself in its own cell.
-        top = np.argsort(-cosines.round(DECIMALS), axis=1, kind="stable")[:, : k + 1]
-        top_cosines = np.take_along_axis(cosines, top, axis=1)
-        rows, ranks = np.nonzero(top_cosines >= visitors["floor"].to_numpy()[:, None] - SLACK)
-        return pa.table(
-            {
-                "word": visitors["word"].take(rows),
-                "neighbour": members["word"].take(top[rows, ranks]),
-                "cosine": top_cosines[rows, ranks],
-                "cell": visitors["cell"].take(rows),
-            }
-        )
-
-    return search
+def _search_tile(visitors: pa.Table, members: pa.Table, n: int) -> pa.Table:
+    members = members.sort_by("neighbour")
+    n = min(n, len(members)) if len(visitors) else 0
+    found, found_cosines = np.zeros((len(visitors), n), int), np.zeros((len(visitors), n))
+    if n:
+        cosines = _units(visitors["vector"]) @ _units(members["vector"]).T
+        remaining = cosines.round(DECIMALS)
+        for rank in range(n):
+            found[:, rank] = remaining.argmax(1)
+            remaining[np.arange(len(visitors)), found[:, rank]] = -np.inf
+        found_cosines = np.take_along_axis(cosines, found, axis=1)
+    rows, ranks = np.nonzero(found_cosines >= visitors["floor"].to_numpy()[:, None] - SLACK)
+    return pa.table(
+        {
+            "word": visitors["word"].take(rows),
+            "neighbour": members["neighbour"].take(found[rows, ranks]),
+            "cosine": found_cosines[rows, ranks],
+            "depth": visitors["depth"].take(rows),
+        }
+    )
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     others = matches.where(F.col("word") != F.col("neighbour"))
     order = [F.round("cosine", DECIMALS).desc(), "neighbour"]
     return first_rows_per_group(others, ["word"], order, k).select(
-        "word", "position", "neighbour", "cosine", "cell"
+        "word", "position", "neighbour", "cosine", "depth"
     )
+
+
+def _strips(words: DataFrame, n_cells: int) -> list[int]:
+    """Into how many strips of about ``TILE_WORDS`` the words of each cell must be cut."""
+    sizes = dict(words.groupBy("cell").count().collect())
+    return [math.ceil(sizes.get(cell, 1) / TILE_WORDS) for cell in range(n_cells)]
+
+
+def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = to_matrix(vectors, len(vectors[0])).astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (points**2).sum(1)[:, None] + (others**2).sum(1) - 2 * points @ others.T

@@ -96,6 +96,20 @@ QUALIFY row_number() OVER (PARTITION BY classifier ORDER BY f1 DESC, threshold D
 """
 
 
+def threshold_at_false_alarm_rate(
+    spark: SparkSession, data_dir: str, rate: float = 0.01
+) -> DataFrame:
+    """The threshold at which each classifier catches the most spam within a false alarm budget."""
+    log = _log(spark, data_dir)
+    return curves.threshold_at_false_alarm_rate(log, "probability", rate, BY_CLASSIFIER)
+
+
+THRESHOLD_AT_FALSE_ALARM_RATE_SQL = f"""
+SELECT * FROM ({ROC_CURVE_POINTS_SQL}) WHERE fpr <= 0.01 AND tp > 0
+QUALIFY row_number() OVER (PARTITION BY classifier ORDER BY tp DESC, fp) = 1
+"""
+
+
 def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each classifier's logged predictions that were right."""
     return metrics.accuracy(_log(spark, data_dir), BY_CLASSIFIER)

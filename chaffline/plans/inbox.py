@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from chaffline.functions.labels import SPAM
 from chaffline.functions.times import day_of, within_days
 from chaffline.operators import scoring
-from chaffline.operators.joins import lookup_join
-from chaffline.operators.reports import distinct_texts, readable_messages
-from chaffline.plans.shared_sql import INBOX_MARGINS, MESSAGES, margins_of
+from chaffline.operators.joins import lookup_join, narrow_to_ids
+from chaffline.operators.metrics import quality_report
+from chaffline.operators.reports import distinct_texts, latest_labels, readable_messages
+from chaffline.plans.corpus import REPORT_LABEL_UPSERT_SQL
+from chaffline.plans.shared_sql import INBOX_MARGINS, MESSAGES, aucs_of, margins_of
 from chaffline.sources.models import load_classifier, stored_models
 from chaffline.sources.stored_table import StoredTable
 from chaffline.sources.tables import read_table
-from chaffline.workspace import new_folder
+from chaffline.workspace import checkpoint, new_folder
 
 VERDICTS_SCHEMA = "message_id bigint, day date, probability double, prediction double"
 
@@ -150,6 +152,34 @@ FROM spam_models LEFT JOIN verdicts USING (model_id) GROUP BY model_id
 """
 
 
+def reported_quality_by_day(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The model in service judged by recipients' reports, per day that the messages came in.
+
+    Each reported message counts once, with its latest label. A falling spam recall means that a new
+    kind of spam is getting through.
+    """
+    labels = latest_labels(read_table(spark, data_dir, "sms_reports")).select("message_id", "label")
+    messages = _messages(spark, data_dir, day_of("received_at").alias("day"))
+    reported = narrow_to_ids(messages, labels, "message_id")
+    scored = load_classifier(spark, model_dir or data_dir).score(reported)
+    return quality_report(checkpoint(scored.join(labels, "message_id")), "margin", ["day"])
+
+
+REPORTED_QUALITY_BY_DAY_SQL = f"""
+WITH {INBOX_MARGINS},
+judged AS (
+    SELECT received_at::DATE AS day, label, round(margin, 12) AS score,
+           ((margin > 0) = (label = 1))::INT AS correct
+    FROM margins JOIN ({REPORT_LABEL_UPSERT_SQL}) USING (message_id)
+), {aucs_of("judged", "day", "score")}
+SELECT day, count(*) AS n_rows, auc, avg(correct) AS accuracy,
+       avg(correct) FILTER (label = 1) AS spam_recall, avg(correct) FILTER (label = 0) AS ham_recall
+FROM judged JOIN aucs USING (day) GROUP BY day, auc
+"""
+
+
 def word_influence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How far each known word pushes the inbox towards spam (above 0) or ham (below 0)."""
     classifier = load_classifier(spark, model_dir or data_dir)

@@ -20,10 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it exists."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents, unless it exists; return its path with the scheme."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -9,29 +9,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaffline.functions.times import week_of
 from chaffline.sources.tables import append_table, read_if_written
 from chaffline.workspace import cached
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table with one row per ``key``, divided by its ``day`` column.
+    """An append-only table with one row per ``key`` and a ``day`` column that copies share.
 
-    Copies of a row share its day, so a batch is checked against the keys of its own days only.
-    Offering a batch again adds whatever a crash left out and nothing else. A ledger has one writer
-    at a time.
+    A batch is checked against the keys of its own days only. Offering a batch again adds whatever a
+    crash left out and nothing else. Folders go by ``divided_by`` and then by week, so that a few
+    late rows do not make a file for each of their days; within a week, Parquet's statistics skip
+    the other days. A ledger has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: str
-    partition_by: Sequence[str] = ("day",)
+    divided_by: Sequence[str] = ()
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
         """All rows, or those of the given days."""
-        rows = read_if_written(self.spark, self.path, self.schema)
-        return rows if days is None else rows.where(F.col("day").isin(sorted(days)))
+        rows = read_if_written(self.spark, self.path, f"{self.schema}, week date")
+        if days is not None:
+            mondays = sorted({day - dt.timedelta(day.weekday()) for day in days})
+            rows = rows.where(F.col("week").isin(mondays) & F.col("day").isin(sorted(days)))
+        return rows.drop("week")
 
     def unseen(self, rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
         """Those of the rows whose key is not stored yet. ``days`` must cover the rows."""
@@ -39,7 +44,9 @@ class Ledger:
 
     def append(self, unseen: DataFrame) -> None:
         """Store rows that came from :meth:`unseen`, one per key."""
-        append_table(unseen.hint("rebalance", *self.partition_by), self.path, self.partition_by)
+        levels = [*self.divided_by, "week"]
+        rows = unseen.withColumn("week", week_of("day")).hint("rebalance", *levels)
+        append_table(rows.sortWithinPartitions(*levels, "day"), self.path, levels)
 
     def add(self, rows: DataFrame) -> set[dt.date]:
         """Store those of the rows, one per key, that are not stored yet; return the rows' days."""

@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each takes streaming DataFrames and an output folder.
 
 None of them uses a watermark, since a watermark discards late rows. What they must remember about
-single messages is kept in tables divided by day; executor state holds only one row per group.
+single messages is kept in tables divided by date; executor state holds only one row per group.
 """

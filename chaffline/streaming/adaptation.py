@@ -1,15 +1,8 @@
-"""Adapt the logistic model in service to recipients' reports, one new version per batch.
-
-Each version stores, beside its weights, how firmly the earlier reports pin them down: the Hessian
-of their loss. The next batch minimises its own loss plus that quadratic, which comes close to
-refitting on all reports without reading any of them again. Old evidence fades with a half-life, so
-the model keeps following new kinds of spam. The word vectors do not change.
-"""
+"""Adapt the logistic model in service to recipients' reports, one new version per batch."""
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaffline.functions.times import day_of
 from chaffline.operators.classifier import labelled_sentences, sentence_blocks
-from chaffline.operators.embedding import WordVectors
-from chaffline.operators.newton import Problem, evaluate, minimise
+from chaffline.operators.online import Pace, update_model
 from chaffline.operators.reports import usable_reports, with_message_text
+from chaffline.operators.scoring import LinearModel
 from chaffline.sources import folders, models
 from chaffline.sources.ledger import Ledger, days_in
 from chaffline.sources.tables import SCHEMAS, append_table, read_table, records_table, table_path
@@ -28,24 +21,11 @@ from chaffline.streaming.launch import launch
 from chaffline.workspace import cached
 
 VERSIONS_SCHEMA = (
-    f"{SCHEMAS['spam_models']}, batch_id bigint, n_examples bigint, loss_before double, "
-    "loss_after double, evidence array<double>"
+    f"{SCHEMAS['spam_models']}, evidence array<double>, batch_id bigint, n_examples bigint, "
+    "loss_before double, loss_after double"
 )
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How readily the model moves.
-
-    ``inertia`` weighs the squared change of a typical word's score against the summed loss of a
-    batch; it keeps a handful of reports from overturning the model. ``half_life`` is the number of
-    newer reports after which a report counts half.
-    """
-
-    inertia: float = 5.0
-    half_life: float = 100_000
-
-
 def adapt_classifier(
     reports: DataFrame,
     data_dir: str,
@@ -55,37 +35,38 @@ def adapt_classifier(
 ) -> StreamingQuery:
     """Start from the model in service in ``data_dir`` and add versions to ``<output>/model``.
 
-    That is a model folder like any other, so scoring jobs can be pointed at it. Texts are looked up
-    in the inbox of ``data_dir`` as it is at each batch. A redelivered report is learned from once.
+    That is a model folder like any other, so scoring jobs can be pointed at it. The word vectors do
+    not change. A redelivered report is learned from once. Texts come from the inbox of ``data_dir``
+    as it is at each batch, and a report on a message that it lacks teaches nothing.
     """
     model_dir = _copy_model_once(reports.sparkSession, data_dir, output)
     vectors = models.load_classifier(reports.sparkSession, model_dir).vectors
-    mean_square = vectors.table.select(F.explode("vector")).agg(F.avg(F.pow("col", 2))).collect()
-    inertia = pace.inertia * np.diag([1.0] + [mean_square[0][0] or 1.0] * vectors.width)
+    values = vectors.table.select(F.explode("vector").alias("value"))
+    mean_square = values.agg(F.avg(F.pow("value", 2))).collect()[0][0] or 1.0
 
-    def learn(examples: DataFrame, n_examples: int, last: Row) -> tuple:
-        evidence = 0.0 if last.evidence is None else np.reshape(last.evidence, inertia.shape)
-        penalty = inertia + evidence * 0.5 ** (n_examples / pace.half_life)
-        problem = Problem(np.r_[last.intercept, last.weights], penalty, np.zeros(vectors.width))
+    def next_version(last: Row, examples: DataFrame, n_examples: int, batch_id: int) -> tuple:
+        model, shape = LinearModel(last.intercept, tuple(last.weights)), (vectors.width + 1,) * 2
+        evidence = np.zeros(shape) if last.evidence is None else np.reshape(last.evidence, shape)
         with sentence_blocks(labelled_sentences(examples), vectors) as blocks:
-            (before,) = evaluate(blocks, [(problem, problem.start)])
-            (after,) = minimise(blocks, [problem], [before])
-        intercept, *weights = after.coefficients.tolist()
-        losses = before.loss / n_examples, after.loss / n_examples
-        return intercept, weights, losses, (after.hessian - inertia).ravel().tolist()
+            new = update_model(model, evidence, blocks, n_examples, mean_square, pace)
+        learned = new.model.intercept, new.model.weights, new.evidence.ravel()
+        return last.model_id + 1, *learned, batch_id, n_examples, new.loss_before, new.loss_after
 
     def learn_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         used = Ledger(spark, f"{output}/used_reports", "report_id bigint, day date", "report_id")
         (last,) = _versions(spark, output).orderBy(F.desc("model_id")).take(1)
-        fresh = used.unseen(batch.distinct(), days_in(batch))
-        with cached(with_message_text(fresh, read_table(spark, data_dir, "sms_inbox"))) as examples:
+        with (
+            cached(used.unseen(batch.distinct(), days_in(batch))) as fresh,
+            cached(with_message_text(fresh, read_table(spark, data_dir, "sms_inbox"))) as examples,
+        ):
             # The version is stored first, so a batch that is run again is not learned from twice.
             if last.batch_id != batch_id and (n_examples := examples.count()):
-                intercept, weights, losses, evidence = learn(examples, n_examples, last)
-                row = last.model_id + 1, intercept, weights, batch_id, n_examples, *losses, evidence
-                version = records_table(spark, [row], VERSIONS_SCHEMA)
-                append_table(version, table_path(model_dir, "spam_models"))
+                version = next_version(last, examples, n_examples, batch_id)
+                append_table(
+                    records_table(spark, [version], VERSIONS_SCHEMA),
+                    table_path(model_dir, "spam_models"),
+                )
             used.append(examples.select("report_id", "day"))
 
     verdicts = usable_reports(reports).select(
@@ -95,7 +76,7 @@ def adapt_classifier(
 
 
 def adaptation_history(spark: SparkSession, output: str) -> DataFrame:
-    """One row per new version. ``loss_before`` is held out: the batch under the previous version."""
+    """One row per new version. ``loss_before`` is held out: the batch under the version before."""
     return (
         _versions(spark, output)
         .where(F.col("batch_id").isNotNull())

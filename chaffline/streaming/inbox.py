@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaffline.functions.labels import HAM, HAM_CLASS, SPAM, SPAM_CLASS
-from chaffline.functions.times import day_of, hour_of
+from chaffline.functions.times import day_of, hour_of, week_of
 from chaffline.operators.classifier import TextClassifier
 from chaffline.operators.reports import readable_messages
 from chaffline.sources.ledger import Ledger, days_in
@@ -73,11 +73,11 @@ def count_hourly_spam(
 
 def hourly_spam_counts(spark: SparkSession, output: str) -> DataFrame:
     """Messages, flagged messages and late arrivals so far, per hour of sending."""
-    return _hours(spark, output).read().drop("day")
+    return _hours(spark, output).read().drop("week")
 
 
 def _by_hour(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("hour_start", day_of("hour_start").alias("day")).agg(
+    return scored.groupBy("hour_start", week_of("hour_start").alias("week")).agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("prediction") == SPAM).alias("n_flagged"),
         F.count_if("late").alias("n_late"),
@@ -86,12 +86,12 @@ def _by_hour(scored: DataFrame) -> DataFrame:
 
 def _add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in HOURLY_COUNTS)
-    return stored.unionByName(added).groupBy("hour_start", "day").agg(*totals)
+    return stored.unionByName(added).groupBy("hour_start", "week").agg(*totals)
 
 
 def _routes(spark: SparkSession, output: str) -> Ledger:
     schema = "message_id bigint, probability double, route string, day date"
-    return Ledger(spark, f"{output}/routed", schema, "message_id", ("route", "day"))
+    return Ledger(spark, f"{output}/routed", schema, "message_id", ["route"])
 
 
 def _counted(spark: SparkSession, output: str) -> Ledger:
@@ -100,4 +100,5 @@ def _counted(spark: SparkSession, output: str) -> Ledger:
 
 def _hours(spark: SparkSession, output: str) -> StoredTable:
     counts = ", ".join(f"{name} bigint" for name in HOURLY_COUNTS)
-    return StoredTable(spark, f"{output}/hours", f"hour_start timestamp_ntz, {counts}, day date", "day")
+    schema = f"hour_start timestamp_ntz, {counts}, week date"
+    return StoredTable(spark, f"{output}/hours", schema, "week")

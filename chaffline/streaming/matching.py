@@ -1,8 +1,8 @@
 """Match the stream of reports with the stream of messages to produce labelled examples.
 
-Either side may come first, by any length of time. Spark's own stream-to-stream join could allow that
-only by keeping every text in executor state for ever. So both sides wait in tables divided by day,
-and a batch reads only the days that its own rows can match.
+Either side may come first, by any length of time. Spark's own stream-to-stream join could allow
+that only by keeping every text in executor state for ever. So both sides wait in tables divided by
+date, and a batch reads only the days that its own rows can match.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaffline.functions.times import day_of
-from chaffline.operators.joins import skew_aware_join
+from chaffline.operators.joins import narrow_to_ids, skew_aware_join
 from chaffline.operators.reports import readable_messages, usable_reports
 from chaffline.sources.ledger import Ledger, days_in
 from chaffline.streaming.launch import launch
@@ -68,6 +68,7 @@ def match_reports(
         with cached(unmatched):
             message_days = _shifted(days_in(unmatched), range(-window_days, 1))
             messages = waiting["messages"].read(message_days).drop("day")
+            messages = narrow_to_ids(messages, unmatched, "message_id")
             examples.append(
                 skew_aware_join(unmatched, messages, "message_id")
                 .where(F.col("reported_at").between(F.col("received_at"), deadline))
