@@ -1,4 +1,4 @@
-"""Long lists of constants as expressions. As SQL text they cost one call to the JVM, not one each."""
+"""Long lists of constants as expressions. As SQL text they cost one JVM call, not one each."""
 
 from __future__ import annotations
 

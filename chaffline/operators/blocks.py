@@ -109,7 +109,8 @@ def example_blocks(
     with cached(packed):
         # A Python task has a fixed cost on every pass, so each should have enough to do.
         tasks = max(1, math.ceil(table_bytes(packed) / TASK_BYTES))
-        yield ExampleBlocks(packed.coalesce(tasks), width, min(tasks, packed.rdd.getNumPartitions()))
+        partitions = min(tasks, packed.rdd.getNumPartitions())
+        yield ExampleBlocks(packed.coalesce(tasks), width, partitions)
 
 
 def _pack(value: object) -> pa.RecordBatch:

@@ -69,7 +69,7 @@ def sentence_blocks(
     sentences: DataFrame, vectors: WordVectors, precision: type = np.float32
 ) -> AbstractContextManager[ExampleBlocks]:
     """The sentences' mean vectors, packed for fitting. Single precision halves their cache."""
-    if not vectors.fit_broadcast():
+    if not vectors.can_broadcast():
         return example_blocks(mean_vectors(sentences, vectors), vectors.width)
     average = broadcast_average(vectors)
     return example_blocks(

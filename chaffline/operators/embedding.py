@@ -44,9 +44,10 @@ class WordVectors:
         """The size of a lookup table that holds the given payload for every word."""
         return self.word_bytes + self.n_words * (FIELD_BYTES + bytes_per_word)
 
-    def fit_broadcast(self) -> bool:
+    def can_broadcast(self) -> bool:
         """Whether every executor may hold all the vectors."""
-        return self.bytes_with(FLOAT_BYTES * self.width) <= broadcast_budget(self.table.sparkSession)
+        budget = broadcast_budget(self.table.sparkSession)
+        return self.bytes_with(FLOAT_BYTES * self.width) <= budget
 
 
 def mean_vectors(texts: DataFrame, vectors: WordVectors) -> DataFrame:
@@ -55,7 +56,7 @@ def mean_vectors(texts: DataFrame, vectors: WordVectors) -> DataFrame:
     Unknown tokens add zero but count in the divisor, and a text without tokens gets zeros. Vectors
     within the broadcast budget are looked up where the texts lie; larger tables are joined.
     """
-    if not vectors.fit_broadcast():
+    if not vectors.can_broadcast():
         return _means_by_join(texts, vectors)
     average = broadcast_average(vectors)
 
@@ -68,7 +69,7 @@ def mean_vectors(texts: DataFrame, vectors: WordVectors) -> DataFrame:
 
 def broadcast_average(vectors: WordVectors) -> Callable[[pa.Array], np.ndarray]:
     """Broadcast the vectors, and return a task's function from token lists to their means."""
-    if not vectors.fit_broadcast():
+    if not vectors.can_broadcast():
         raise ValueError(f"{vectors.n_words} word vectors are over the broadcast budget")
     stored = vectors.table.select("word", "vector").toArrow()
     # One row per vector position, with a last column of zeros that stands for unknown tokens.

@@ -1,8 +1,8 @@
 """Update a logistic model from a batch of new examples, without reading the old ones again.
 
-Beside its weights, a model keeps how firmly the earlier examples pin them down: the Hessian of their
-loss. An update minimises the batch's loss plus that quadratic, which comes close to refitting on
-everything. Old evidence fades with a half-life, so the model keeps following new kinds of spam.
+Beside its weights, a model keeps how firmly the earlier examples pin them down: the Hessian of
+their loss. An update minimises the batch's loss plus that quadratic, which comes close to refitting
+on everything. Old evidence fades with a half-life, so the model keeps following new kinds of spam.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ def update_model(
 ) -> Update:
     """Learn from the blocks, which may hold one class only.
 
-    ``evidence`` comes from the previous update and is all zeros at first. ``mean_square`` is that of
-    the word vectors' values, and makes the pace independent of their scale.
+    ``evidence`` comes from the previous update and is all zeros at first. ``mean_square`` is that
+    of the word vectors' values, and makes the pace independent of their scale.
     """
     inertia = pace.inertia * np.diag([1.0] + [mean_square] * blocks.width)
     remembered = evidence * 0.5 ** (n_examples / pace.half_life)

@@ -37,7 +37,7 @@ def with_position(
 
 
 def first_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
-    """The first ``n`` rows with their ``position``. Each task passes on only its own first ``n``."""
+    """The first ``n`` rows with their ``position``. Each task passes on only its first ``n``."""
     top = rows.orderBy(*order).limit(n)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 

@@ -111,7 +111,8 @@ def cylinder_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CYLINDER_POPULARITY_SQL = """
-SELECT cyl, count(wt) AS n_weighed, row_number() OVER (ORDER BY n_weighed DESC, cyl)::INT AS position
+SELECT cyl, count(wt) AS n_weighed,
+       row_number() OVER (ORDER BY n_weighed DESC, cyl)::INT AS position
 FROM cars GROUP BY cyl
 """
 

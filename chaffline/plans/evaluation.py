@@ -45,7 +45,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each classifier's scores on spam and on ham, to set thresholds by."""
-    return sketches.score_quantiles(_log(spark, data_dir), "probability", BY_CLASSIFIER, PERCENTILES)
+    log = _log(spark, data_dir)
+    return sketches.score_quantiles(log, "probability", BY_CLASSIFIER, PERCENTILES)
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ ROC_CURVE_POINTS_SQL = f"""
 WITH {_RANKED}
 SELECT DISTINCT classifier, probability AS threshold,
        (sum(label) OVER at_or_above)::BIGINT AS tp, (sum(1 - label) OVER at_or_above)::BIGINT AS fp,
-       tp / nullif(sum(label) OVER whole, 0) AS tpr, fp / nullif(sum(1 - label) OVER whole, 0) AS fpr
+       tp / nullif(sum(label) OVER whole, 0) AS tpr,
+       fp / nullif(sum(1 - label) OVER whole, 0) AS fpr
 FROM ranked
 WINDOW whole AS (PARTITION BY classifier),
        at_or_above AS (PARTITION BY classifier ORDER BY probability DESC)
@@ -206,7 +208,7 @@ FROM dated JOIN aucs USING (classifier, day) GROUP BY classifier, day, auc
 
 
 def setting_mean_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated ROC area of every setting of every past search, from its logged scores."""
+    """The cross-validated ROC area of every setting of every past search, from logged scores."""
     return tuning.setting_summary(_logged_fold_aucs(spark, data_dir), ["search_id"])
 
 
@@ -247,8 +249,8 @@ def stored_models_test_report(
 
     def score(models: dict[int, LinearModel]) -> DataFrame:
         named = {str(model_id): model for model_id, model in models.items()}
-        margins = text_margins(test, vectors, named).unpivot("label", [*named], "model_id", "margin")
-        return margins.select(
+        margins = text_margins(test, vectors, named)
+        return margins.unpivot("label", [*named], "model_id", "margin").select(
             F.col("model_id").cast("bigint"), "label", F.round("margin", 9).alias("margin")
         )
 

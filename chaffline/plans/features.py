@@ -1,4 +1,4 @@
-"""Logistic regression on feature vectors that exist already or come from the stored word vectors."""
+"""Logistic regression on feature vectors that exist already or come from stored vectors."""
 
 from __future__ import annotations
 
@@ -94,7 +94,7 @@ def feature_cross_validation(
     seed: int = SEED,
     width: int = VECTOR_WIDTH,
 ) -> DataFrame:
-    """Each penalty's mean held-out ROC area. The best one is ``chosen``; of equals, the smallest."""
+    """Each penalty's mean held-out ROC area. The best is ``chosen``; of equals, the smallest."""
     examples = _examples(spark, data_dir, width).withColumn("fold", fold_of("row_id", folds, seed))
     with example_blocks(examples, width) as blocks:
         scores = validate_penalties(blocks, reg_params, range(folds))

@@ -66,7 +66,7 @@ GROUP BY ALL HAVING n_occurrences >= 5
 
 
 def chart_spam_word_cloud(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """Word cloud of the tokens in the most spam texts, coloured by how specific they are to spam."""
+    """Word cloud of the tokens in the most spam texts, coloured by their share in spam."""
     words = vocabulary.top_spam_words(read_records(spark, data_dir), n)
     return words.withColumnsRenamed({"n_spam": "size", "spam_share": "color"})
 

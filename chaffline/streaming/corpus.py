@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaffline.functions.text import utf16_length
-from chaffline.operators.corpus import to_records
+from chaffline.operators.corpus import CORPUS_SCHEMA, to_records
 from chaffline.sources.tables import read_if_written
 from chaffline.streaming.launch import launch
 
-CORPUS_SCHEMA = "line_id bigint, file_name string, text string, label double, split string"
-
 
 def ingest_corpus(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Label and split a stream of lines into ``<output>/corpus``, each exactly once."""

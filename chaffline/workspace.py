@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_THREADS = 8
+
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -64,7 +66,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    threads: int = MAX_THREADS,
 ) -> Iterator[tuple[Item, Result]]:
     """Submit the Spark jobs of several items side by side; yield each result once it is ready."""
     pool = ThreadPoolExecutor(threads)

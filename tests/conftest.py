@@ -7,6 +7,7 @@ import pytest
 from chaffline.operators import bands
 from chaffline.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from chaffline.session import build_session
+from chaffline.sources.tables import SCHEMAS
 from tests.made_up import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -67,5 +68,5 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """Tables without rows, apart from the stored models."""
-    tables = {name: rows if name == "spam_models" else [] for name, rows in awkward_tables().items()}
+    tables = {**dict.fromkeys(SCHEMAS, []), "spam_models": awkward_tables()["spam_models"]}
     return write_tables(spark, tmp_path_factory.mktemp("empty"), **tables)

@@ -18,18 +18,21 @@ SPAM_WORDS = "win prize cash claim free urgent offer bonus voucher jackpot".spli
 HAM_WORDS = "lunch home train later meeting dinner garden tomorrow thanks mum".split()
 COMMON_WORDS = "you the to a now".split()
 
+# These two sort one way by code point and the other way by UTF-16 unit.
+BEYOND_ASCII = ("\uff21", "\U0001f600")
+
 STRANGE_TEXTS = [
     "",
     " ",
     " \x0b\x0c ",
     " Hi,  YOU! ",
     "WIN\x0bprize\x0cCASH",
-    "win prize",
+    "win\xa0prize",
     "thanks\U0001f600",
     "İstanbul ΟΔΟΣ",
-    "one line",
+    "one\u2028line",
     '"open quote, comma',
-    "\U0001f600 Ａ " * 6,
+    "\U0001f600 \uff21 " * 6,
     "win prize " * 1200,
 ]
 
@@ -100,14 +103,15 @@ def awkward_tables() -> dict[str, list[tuple]]:
                 "big.csv": ["kind\tbody", *labelled_lines(300), *["spam\twin a prize"] * 150],
                 "odd one+%.csv": ["", *STRANGE_LINES, *(f"ham\t{text}" for text in STRANGE_TEXTS)],
                 "_headless.gz": labelled_lines(5),
-                "header only.csv": ["﻿kind\tbody"],
+                "header only.csv": ["\ufeffkind\tbody"],
             }
         ),
         "sms_inbox": inbox,
         "sms_reports": _reports(rng, inbox),
-        "gateways": [(0, "North"), (1, "north"), (2, None), (3, "North"), (-1, ""), (2**40, "Idle")],
+        "gateways": [(0, "East"), (1, "east"), (2, None), (3, "East"), (-1, ""), (2**40, "Idle")],
         "token_vectors": [(word, vector()) for word in words]
-        + [("zero", [0.0] * VECTOR_WIDTH), ("twin", twin), ("\U0001f600", twin), ("Ａ", twin)],
+        + [(word, twin) for word in ("twin", *BEYOND_ASCII)]
+        + [("zero", [0.0] * VECTOR_WIDTH)],
         "spam_models": [(model_id, rng.gauss(0, 1), vector()) for model_id in (-3, 2**35, 4)],
         "feature_rows": [
             (row_id, *row)
@@ -128,7 +132,8 @@ def _maybe(rng: random.Random, value):
 
 
 def _inbox(rng: random.Random) -> list[tuple]:
-    texts = [None, "two\nlines\r\n", *STRANGE_TEXTS, *(message(rng, n % 3 == 0) for n in range(150))]
+    texts = [None, "two\nlines\r\n", *STRANGE_TEXTS]
+    texts += [message(rng, number % 3 == 0) for number in range(150)]
     rows = []
     for number, text in enumerate(texts):
         sent = rng.choice([2.5, rng.uniform(0, 72)])
@@ -147,7 +152,8 @@ def _reports(rng: random.Random, inbox: list[tuple]) -> list[tuple]:
         reported = received + dt.timedelta(hours=rng.choice([-1, 0, 5, 5, 168, 168.001]))
         arrived = reported + dt.timedelta(days=rng.choice([0, 0, 9]))
         named = rng.choice([message_id] * 10 + [None, 404])
-        rows.append((report_id, named, rng.choice([0.0, 1.0] * 4 + [-1.0, None]), reported, arrived))
+        label = rng.choice([0.0, 1.0] * 4 + [-1.0, None])
+        rows.append((report_id, named, label, reported, arrived))
     return rows + rows[:30]
 
 
@@ -158,7 +164,7 @@ def _score_log(rng: random.Random) -> list[tuple]:
         "crowded": lambda label: 0.5 + rng.gauss(label, 1) * 1e-7,
         "constant": lambda label: 0.25,
     }
-    rows = [("unlabelled", None, 0.5, 1.0), ("ham only", 0.0, 0.2, 0.0), ("spam only", 1.0, 0.2, 0.0)]
+    rows = [("unlabelled", None, 0.5, 1.0), ("all ham", 0.0, 0.2, 0.0), ("all spam", 1.0, 0.2, 0.0)]
     for name in rng.choices([*scorers], [5, 2, 2, 2], k=900):
         label = float(rng.random() < 0.3)
         score = scorers[name](label)
@@ -173,7 +179,8 @@ def _trial_scores(rng: random.Random) -> list[tuple]:
         for example in range(examples):
             label = _maybe(rng, float(rng.random() < 0.4))
             margin = _maybe(rng, round(rng.gauss(label or 0, 1), 1))
-            margins = {(50, 0.1): margin, (100, 0.001): margin, (50, 0.001): rng.choice([0.0, -0.0])}
+            zero = rng.choice([0.0, -0.0])
+            margins = {(50, 0.1): margin, (100, 0.001): margin, (50, 0.001): zero}
             for setting, value in margins.items():
                 rows.append((search_id, *setting, example % 3, example, label, value))
     one_class, failed = (3, 50, 0.1, 0, 1, 1.0, 2.0), (4, 50, 0.1, 0, 1, 0.0, None)
@@ -181,7 +188,7 @@ def _trial_scores(rng: random.Random) -> list[tuple]:
 
 
 def _cars(rng: random.Random) -> list[tuple]:
-    names = ["alder", "alder", "Alder", "alder ", "", None, 'birch, "tourer"', "Ａ", "\U0001f697"]
+    names = ["alder", "alder", "Alder", "alder ", "", None, 'birch, "tourer"', *BEYOND_ASCII]
     rows = [("no mpg", None, 12, *[None] * 9), (None,) * 12, ("back\\slash\nline", 18.0, *[4] * 10)]
     for _ in range(150):
         engine = rng.choice([12.0, 18.0, 17.9, 31.5]), rng.choice([4, 6, 8]), 120.5, 90, 3.9

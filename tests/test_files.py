@@ -81,8 +81,8 @@ def test_the_corpus_is_stored_by_split(spark, text_folder, tmp_path):
     test_alone = spark.read.parquet(str(tmp_path / "corpus" / "split=test")).select("text")
     assert rows_of(test_alone) == rows_of(expected.where("text_length % 10 >= 8").select("text"))
 
-    strict = load_corpus(spark, text_folder, strict_labels=True)
-    assert rows_of(strict.select("text", "label")) == rows_of(expected.select("text", "field_label"))
+    strict = load_corpus(spark, text_folder, strict_labels=True).select("text", "label")
+    assert rows_of(strict) == rows_of(expected.select("text", "field_label"))
 
 
 def test_an_existing_output_is_never_overwritten(spark, text_folder):
@@ -97,7 +97,8 @@ def test_validation_keeps_good_and_bad_lines_apart(spark, awkward_dir, tmp_path)
     bad = spark.read.parquet(str(output / "verdict=quarantine"))
     assert good.count() == sum(row.n_lines for row in summary if row.status == "ok")
     assert bad.count() == sum(row.n_lines for row in summary if row.status not in ("ok", "header"))
-    assert ("_headless.gz", 1, "lost_record") in rows_of(bad.select("file_name", "line_no", "status"))
+    located = rows_of(bad.select("file_name", "line_no", "status"))
+    assert ("_headless.gz", 1, "lost_record") in located
 
 
 def test_car_records_survive_loading(spark, awkward_dir, tmp_path):

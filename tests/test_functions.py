@@ -20,7 +20,8 @@ from chaffline.operators.corpus import to_records, with_line_status
 from chaffline.sources.tables import records_table
 from tests.compare import assert_rows, rows_of
 
-TRICKY_TEXTS = st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85\xa0aZİΣé,\U0001f600", max_size=8), min_size=30)
+TRICKY_LETTERS = " \t\n\x0b\x0c\r\x1c\x85\xa0aZİΣé,\U0001f600"
+TRICKY_TEXTS = st.lists(st.text(TRICKY_LETTERS, max_size=8), min_size=30)
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -96,6 +97,7 @@ def test_text_functions_agree_with_mllib_and_python(spark, texts):
     stock = Tokenizer(inputCol="text", outputCol="stock").transform(table)
     ours = stock.select("*", tokens("text"), last_field("text"), utf16_length("text"))
     for text, stock_tokens, own_tokens, field, length in ours.collect():
+        # Java decides on a final sigma by word breaks, where Unicode goes by cased letters.
         if "Σ" not in text:
             assert own_tokens == stock_tokens
         assert "".join(own_tokens) == "".join(c for c in text.lower() if c not in " \t\n\x0b\x0c\r")

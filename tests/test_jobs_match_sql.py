@@ -25,10 +25,12 @@ WITH_A_PATH_FOR_LARGE_INPUT = [
     "inbox_batch_scoring",
     "inbox_gateway_join",
     "labelled_set_union",
+    "reported_quality_by_day",
     "roc_auc",
     "roc_curve_points",
     "setting_mean_auc",
     "stored_models_test_report",
+    "threshold_at_false_alarm_rate",
     "training_vocabulary",
     "vocabulary_coverage_by_day",
 ]

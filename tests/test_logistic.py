@@ -144,7 +144,7 @@ def test_cross_validation_agrees_with_mllib_fold_by_fold(spark):
         _, y, x = zip(*examples.where(fold_of("row_id", 3) == fold).collect())
         aucs.append(pairwise_auc(y, np.array(x) @ stock.coefficients.toArray()))
 
-    assert [(row.reg_param, row.n_rows) for row in rows] == [(p, examples.count()) for p in REG_PARAMS]
+    assert [row[:2] for row in rows] == [(penalty, examples.count()) for penalty in REG_PARAMS]
     assert rows[2].mean_auc == pytest.approx(np.mean(aucs), abs=1e-4)
     assert [row for row in rows if row.chosen] == [max(rows, key=lambda row: row.mean_auc)]
 

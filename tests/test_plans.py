@@ -7,13 +7,22 @@ import re
 import pytest
 
 from chaffline.plans import cars, corpus, evaluation, features, inbox, totals, words
-from tests.compare import plan_of
+from tests.compare import assert_rows, plan_of
 
 
 def shuffles(result) -> list[str]:
     return re.findall(r"\bExchange (\w+)", plan_of(result, "simple"))
 
 
+@pytest.mark.parametrize("generated_code", [False, True])
+def test_id_sequences_sum_and_join_with_and_without_generated_code(
+    spark, awkward_dir, configure, generated_code
+):
+    configure("spark.sql.codegen.wholeStage", generated_code)
+    assert_rows(totals.id_range_sum_and_join(spark, awkward_dir, 10_000, 3), [(49_995_000, 3)])
+    assert_rows(totals.id_range_sum_and_join(spark, awkward_dir, 0, 0), [(None, 0)])
+
+
 def test_filters_and_projections_reach_the_scan(spark, awkward_dir):
     plan = plan_of(cars.cars_sql_gear_filter(spark, awkward_dir))
     assert "LessThanOrEqual(gear,5)" in plan and "ReadSchema: struct<car:string,gear:int>" in plan
@@ -48,7 +57,7 @@ def test_inbox_reports_scan_once_in_the_jvm_and_shuffle_no_text(spark, awkward_d
 
 
 def test_the_worst_mistakes_are_limited_before_the_shuffle(spark, awkward_dir):
-    assert re.search(r"row_number\(\), 20, Partial", plan_of(evaluation.confident_mistakes(spark, awkward_dir)))
+    assert "row_number(), 20, Partial" in plan_of(evaluation.confident_mistakes(spark, awkward_dir))
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -62,8 +62,9 @@ def test_the_ledger_takes_a_key_once_despite_a_crashed_write(spark, tmp_path):
     ledger.add(records_table(spark, [(1, DAY)], schema))
 
     # What a write leaves behind when it stops between its tasks' commits and its own.
-    leftover = tmp_path / "ledger" / "_temporary" / "0" / "task_1_0001_m_000000" / f"day={DAY}"
-    shutil.copytree(tmp_path / "ledger" / f"day={DAY}", leftover)
+    (week,) = (tmp_path / "ledger").glob("week=*")
+    leftover = tmp_path / "ledger" / "_temporary" / "0" / "task_1_0001_m_000000" / week.name
+    shutil.copytree(week, leftover)
     for file in leftover.glob("*.parquet"):
         shutil.copy(file, leftover / "part-crashed.parquet")
 
@@ -84,7 +85,8 @@ def test_a_later_run_finishes_the_open_week_and_keeps_newer_labels(spark, tmp_pa
     early = [(1, 10, 1.0, hours(30), hours(30))]
     later = [(2, 11, 0.0, hours(40), hours(40)), (3, 10, 0.0, hours(29), hours(400))]
     output = str(tmp_path / "labels")
-    corpus.report_label_upsert(spark, write_tables(spark, tmp_path / "a", sms_reports=early), output)
+    first = write_tables(spark, tmp_path / "a", sms_reports=early)
+    corpus.report_label_upsert(spark, first, output)
     grown = write_tables(spark, tmp_path / "b", sms_reports=early + later)
     labels = corpus.report_label_upsert(spark, grown, output)
     assert_rows(labels, [(10, 1.0, 1, hours(30)), (11, 0.0, 2, hours(40))])

@@ -115,13 +115,18 @@ def test_hourly_counts(spark, awkward_dir, replay, monkeypatch, owner, name, aft
 def test_class_recall(spark, awkward_dir, replay, monkeypatch):
     crash_on_call(monkeypatch, folders, "publish", 2, after=True)
     recalls = replay(watch.watch_class_recall, only("score_log"))
+    in_time_order = sorted(TABLES["score_log"], key=lambda row: row[2])
     latest = {
         (name, label): scored_at
-        for _, name, scored_at, label, _, prediction in sorted(TABLES["score_log"], key=lambda r: r[2])
+        for _, name, scored_at, label, _, prediction in in_time_order
         if prediction is not None
     }
-    batch = evaluation.class_recall_and_precision(spark, awkward_dir).where("n_actual > 0").collect()
-    assert_rows(recalls, [(*r[:2], r.n_actual, r.n_correct, r.recall, latest[r[:2]]) for r in batch])
+    expected = [
+        (*row[:2], row.n_actual, row.n_correct, row.recall, latest[row[:2]])
+        for row in evaluation.class_recall_and_precision(spark, awkward_dir).collect()
+        if row.n_actual
+    ]
+    assert_rows(recalls, expected)
 
 
 def test_car_means(spark, awkward_dir, replay, monkeypatch):
@@ -140,7 +145,8 @@ def test_a_running_stream_publishes_after_each_batch(spark, land, tmp_path):
     try:
         for expected in (40, 80):
             query.processAllAvailable()
-            assert sum(row.n_rows for row in aggregates.car_means(spark, output).collect()) == expected
+            published = aggregates.car_means(spark, output).collect()
+            assert sum(row.n_rows for row in published) == expected
             land("cars", TABLES["cars"][:40])
         query.processAllAvailable()
     finally:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Tokenizer, Word2Vec
 from pyspark.sql import functions as F
 
-from chaffline.functions.labels import TRAIN, fold_of
+from chaffline.functions.labels import TEST, TRAIN, fold_of
 from chaffline.operators import tuning
 from chaffline.operators.classifier import Setting, fit_classifier, labelled_sentences
 from chaffline.operators.corpus import in_split
@@ -17,10 +22,11 @@ from chaffline.operators.joins import BROADCAST_BYTES_SETTING
 from chaffline.operators.skip_gram import SkipGram, fit_word_vectors
 from chaffline.operators.tuning import Grid
 from chaffline.plans import search, training, words
-from chaffline.plans.corpus import read_records
+from chaffline.plans.corpus import assign_folds, read_records
 from chaffline.sources import models
 from chaffline.sources.tables import read_table, records_table
 from tests.compare import assert_rows, pairwise_auc, rows_of, sample_dir
+from tests.crashes import Crash, crash_on_call
 from tests.made_up import STRANGE_LINES, labelled_lines, line_rows, message, write_tables
 
 SMALL_GRID = Grid(vector_sizes=(4, 8), reg_params=(0.001, 0.1), folds=2)
@@ -63,19 +69,35 @@ def test_words_beyond_the_budget_are_placed_by_their_contexts(spark, configure):
     configure(BROADCAST_BYTES_SETTING, 2000)
     vectors = fit_word_vectors(sentences, 8)
     found = {word: np.array(vector) for word, vector in vectors.table.collect()}
-    assert not vectors.fit_broadcast()
+    assert not vectors.can_broadcast()
     assert vectors.n_words == len(found) == 25 + 40
     towards_spam = {word: found[word] @ (found["win"] - found["lunch"]) for word in rare}
     assert pairwise_auc([*rare.values()], [*towards_spam.values()]) > 0.95
 
 
-def test_the_classifier_learns_the_sample_corpus(spark, tmp_path):
+def test_the_classifier_is_as_good_as_mllibs_own_chain(spark, tmp_path):
+    records = read_records(spark, sample_dir("sf0.01"))
+    stages = [
+        Tokenizer(inputCol="text", outputCol="tokens"),
+        Word2Vec(inputCol="tokens", outputCol="features", vectorSize=50, seed=1),
+        LogisticRegression(regParam=0.001),
+    ]
+    stock = Pipeline(stages=stages).fit(in_split(records, TRAIN)).transform(in_split(records, TEST))
+
     scores = training.text_classifier_scores(spark, sample_dir("sf0.01"), str(tmp_path))
-    assert scores.count() == read_records(spark, sample_dir("sf0.01")).where("split = 'test'").count()
-    assert auc_of(scores) > 0.9
+    assert rows_of(scores.select("line_id", "label")) == rows_of(stock.select("line_id", "label"))
+    assert auc_of(scores) > max(0.9, BinaryClassificationEvaluator().evaluate(stock) - 0.02)
     assert models.load_classifier(spark, str(tmp_path)).settings["vector_size"] == 50
 
 
+def test_every_training_record_gets_one_fold(spark, awkward_dir):
+    folds = assign_folds(spark, awkward_dir)
+    records = in_split(read_records(spark, awkward_dir), TRAIN)
+    assert rows_of(folds.drop("fold")) == rows_of(records.select("line_id", "label"))
+    copies = folds.join(records.where("text = 'win a prize'"), "line_id")
+    assert {row.fold for row in copies.collect()} == set(range(5))
+
+
 def test_test_records_never_influence_the_fit(spark, tmp_path):
     lines = labelled_lines(200)
     # Made-up records of eight characters, which is a test length, with misleading labels.
@@ -88,7 +110,9 @@ def test_test_records_never_influence_the_fit(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "lines", [[], ["ham\tab", "spam\tcd"], ["ham\ta a a"] * 9], ids=["none", "no words", "one class"]
+    "lines",
+    [[], ["ham\tab", "spam\tcd"], ["ham\ta a a"] * 9],
+    ids=["none", "no words", "one class"],
 )
 def test_too_little_to_learn_from_gives_constant_scores(spark, tmp_path, lines):
     files = {"f": ["header", *lines, "ham\t12345678", "spam\ta a a aa"]}
@@ -154,10 +178,14 @@ def text_folder(parent: Path, lines: list[str]) -> str:
     return str(parent / "files")
 
 
-def test_tuning_end_to_end(spark, tmp_path):
+def test_tuning_end_to_end_across_a_crash(spark, tmp_path, monkeypatch):
     lines, output = [*STRANGE_LINES, *labelled_lines(600)], str(tmp_path / "out")
     folder = text_folder(tmp_path, lines)
-    (report,) = training.train_tune_evaluate(spark, folder, output, SMALL_GRID).collect()
+    tune = partial(training.train_tune_evaluate, spark, folder, output, SMALL_GRID)
+    crash_on_call(monkeypatch, search, "append_table", 3)
+    with pytest.raises(Crash):
+        tune()
+    (report,) = tune(resume=True).collect()
     assert report.n_train + report.n_test == len(lines)
     assert report.auc > 0.95 and report.spam_recall > 0.8 and report.ham_recall > 0.8
 
@@ -181,6 +209,7 @@ def test_only_a_better_model_takes_over(spark, awkward_dir, tmp_path):
     assert models.model_in_service(spark, promoted)[0] == retrained.model_id == stored.model_id + 1
 
     wordless = SkipGram(min_count=10**6)
-    kept, worse = training.retrain_and_promote(spark, awkward_dir, registry, options=wordless).collect()
+    second_run = training.retrain_and_promote(spark, awkward_dir, registry, options=wordless)
+    kept, worse = second_run.collect()
     assert kept[1:] == retrained[1:] and worse.auc == 0.5 and not worse.published
     assert models.newest_published(spark, registry) == promoted

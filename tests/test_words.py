@@ -39,8 +39,8 @@ def test_vocabulary_growth_is_close(spark, data_dir):
 
 def test_vocabulary_growth_ignores_repeats_and_order(spark):
     texts = dated_texts(spark, sample_dir("sf0.01"))
-    jumbled = texts.union(texts).repartition(5, "text")
-    assert rows_of(sketches.vocabulary_growth(texts)) == rows_of(sketches.vocabulary_growth(jumbled))
+    jumbled = sketches.vocabulary_growth(texts.union(texts).repartition(5, "text"))
+    assert rows_of(jumbled) == rows_of(sketches.vocabulary_growth(texts))
 
 
 @pytest.mark.parametrize("share", [0.001, 0.02])
@@ -49,7 +49,8 @@ def test_frequent_tokens_are_found(spark, data_dir, share):
     counts = Counter(token for (found,) in lists for token in found)
     bar = share * counts.total()
     rows = words.approx_frequent_tokens(spark, data_dir, share).collect()
-    assert {row.token for row in rows} >= {token for token, n in counts.items() if n >= bar} != set()
+    frequent = {token for token, count in counts.items() if count >= bar}
+    assert frequent and frequent <= {row.token for row in rows}
     for token, estimate, total in rows:
         assert total == counts.total()
         assert counts[token] >= bar / 2 and abs(estimate - counts[token]) <= bar / 8
@@ -74,7 +75,8 @@ def lumpy_dir(spark, tmp_path, monkeypatch):
 
 
 def test_neighbours_stay_exact_across_cells_and_tiles(spark, lumpy_dir):
-    assert_matches_sql(words.word_neighbours(spark, lumpy_dir), lumpy_dir, words.WORD_NEIGHBOURS_SQL)
+    found = words.word_neighbours(spark, lumpy_dir)
+    assert_matches_sql(found, lumpy_dir, words.WORD_NEIGHBOURS_SQL)
 
 
 def test_few_words_have_few_neighbours(spark):
