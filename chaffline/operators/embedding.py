@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chaffline.operators.joins import FIELD_BYTES, broadcast_budget, skew_aware_join
 from chaffline.operators.matrices import to_lists, to_matrix
+from chaffline.operators.word_counts import VocabularySize, word_counts
 from chaffline.workspace import checkpoint
 
 FLOAT_BYTES = 4
@@ -54,7 +55,7 @@ def mean_vectors(texts: DataFrame, vectors: WordVectors) -> DataFrame:
     """Replace ``tokens`` by ``features``, the double-precision mean of their vectors.
 
     Unknown tokens add zero but count in the divisor, and a text without tokens gets zeros. Vectors
-    within the broadcast budget are looked up where the texts lie; larger tables are joined.
+    within the broadcast budget are looked up where the texts lie; a larger table is partly joined.
     """
     if not vectors.can_broadcast():
         return _means_by_join(texts, vectors)
@@ -93,16 +94,25 @@ def broadcast_average(vectors: WordVectors) -> Callable[[pa.Array], np.ndarray]:
 
 
 def _means_by_join(texts: DataFrame, vectors: WordVectors) -> DataFrame:
-    carried = [name for name in texts.columns if name != "tokens"]
+    """Broadcast the vectors of as many common words as fit, and join only the rare tokens."""
     numbered = checkpoint(texts.withColumn("_text", F.monotonically_increasing_id()))
-    occurrences = numbered.select("_text", *carried, F.explode_outer("tokens").alias("word"))
-    vector = F.coalesce(
-        F.col("vector").cast("array<double>"), F.array_repeat(F.lit(0.0), vectors.width)
-    )
-    mean = vector_to_array(Summarizer.mean(array_to_vector(vector)))
-    return (
-        skew_aware_join(occurrences, vectors.table.select("word", "vector"), "word", "left")
-        .groupBy("_text", *carried)
-        .agg(mean.alias("features"))
-        .drop("_text")
+    counts = checkpoint(word_counts(numbered))
+    budget = broadcast_budget(texts.sparkSession)
+    fitting = VocabularySize.measure(counts).within(budget, FLOAT_BYTES * vectors.width)
+    common = F.broadcast(counts.where(F.col("count") >= fitting.min_count).select("word"))
+
+    occurrences = numbered.select("_text", F.explode("tokens").alias("word"))
+    if fitting.n_words:
+        occurrences = occurrences.join(common, "word", "left_anti")
+    rare_sums = (
+        skew_aware_join(occurrences, vectors.table, "word")
+        .groupBy("_text")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("_rare"))
     )
+    completed = numbered.join(rare_sums, "_text", "left").withColumn("_n", F.array_size("tokens"))
+
+    common_vectors = WordVectors.measure(vectors.table.join(common, "word"), vectors.width)
+    both = F.zip_with("features", "_rare", lambda mean, rare: mean + rare / F.col("_n"))
+    features = F.when(F.col("_rare").isNull(), F.col("features")).otherwise(both)
+    means = mean_vectors(completed, common_vectors).withColumn("features", features)
+    return means.drop("_text", "_rare", "_n")

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column triples the time that building a plan takes.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A grid search runs the same few plans again and again; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",

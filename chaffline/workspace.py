@@ -52,6 +52,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block; lost parts are rebuilt from lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from chaffline.functions.text import tokens
 from chaffline.operators.classifier import TextClassifier
 from chaffline.operators.embedding import WordVectors, mean_vectors
+from chaffline.operators.joins import BROADCAST_BYTES_SETTING
 from chaffline.operators.scoring import LinearModel
 from chaffline.plans import evaluation, inbox
 from chaffline.plans.corpus import read_records
@@ -21,17 +22,18 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import HAM_WORDS, SPAM_WORDS, START
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_path(request):
-    if request.param == "shuffled":
+@pytest.fixture(params=[None, 30, 0], ids=["broadcast", "one word broadcast", "shuffled"])
+def every_path(request, configure):
+    if request.param is not None:
         request.getfixturevalue("as_if_huge")
+        configure(BROADCAST_BYTES_SETTING, request.param)
 
 
 def vectors_of(spark, **vectors):
     return WordVectors.measure(records_table(spark, vectors.items(), SCHEMAS["token_vectors"]))
 
 
-@pytest.mark.usefixtures("either_path")
+@pytest.mark.usefixtures("every_path")
 def test_mean_vectors_by_example(spark):
     cases = [
         (["a", "b"], [0.5, 1.0]),
@@ -55,7 +57,7 @@ def test_mean_vectors_agree_with_mllib(spark, awkward_dir):
         np.testing.assert_allclose(row.features, row.stock.toArray(), atol=1e-12)
 
 
-@pytest.mark.usefixtures("either_path")
+@pytest.mark.usefixtures("every_path")
 def test_a_score_depends_on_the_tokens_alone_to_the_last_bit(spark, awkward_dir):
     rng, words = random.Random(1), (SPAM_WORDS + HAM_WORDS + ["unknown"]) * 3
     rows = [(n, " ".join(rng.sample(words, len(words))).title()) for n in range(30)]
