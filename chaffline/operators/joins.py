@@ -71,14 +71,16 @@ def skew_aware_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "i
 
 
 def narrow_to_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join, drop the rows whose integer id is not wanted, if that needs no shuffle.
+    """Ahead of a join, drop rows whose integer id is not among the wanted, without a shuffle.
 
-    When the wanted ids are too many to broadcast, all rows stay and the join drops them instead.
+    Their range reaches the scan, where it skips whole files if ids rise over time. The ids
+    themselves are broadcast if they fit the budget; if not, the join has to drop the rest.
     """
-    ids = wanted.select(key)
-    if table_bytes(ids) > broadcast_budget(rows.sparkSession):
-        return rows
-    return rows.join(F.broadcast(ids), key, "left_semi")
+    n_ids, lowest, highest = wanted.agg(F.count(key), F.min(key), F.max(key)).collect()[0]
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    if n_ids * FIELD_BYTES > broadcast_budget(rows.sparkSession):
+        return in_range
+    return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
 def _hot_key_test(facts: DataFrame, key: str) -> Column | None:

@@ -36,6 +36,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def paths_below(spark: SparkSession, folder: str, levels: int) -> list[str]:
+    """The paths that lie exactly so many levels below a folder."""
+    paths = [folder]
+    for _ in range(levels):
+        paths = [f"{path}/{name}" for path in paths for name in names_in(spark, path)]
+    return paths
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
     file_system, target = _resolve(spark, path)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaffline.functions.times import week_of
-from chaffline.sources.tables import append_table, read_if_written
+from chaffline.sources.folders import paths_below
+from chaffline.sources.tables import append_table, read_parts
 from chaffline.workspace import cached
 
 
@@ -32,11 +33,12 @@ class Ledger:
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
         """All rows, or those of the given days."""
-        rows = read_if_written(self.spark, self.path, f"{self.schema}, week date")
+        parts = paths_below(self.spark, self.path, len(self.divided_by) + 1)
         if days is not None:
-            mondays = sorted({day - dt.timedelta(day.weekday()) for day in days})
-            rows = rows.where(F.col("week").isin(mondays) & F.col("day").isin(sorted(days)))
-        return rows.drop("week")
+            weeks = tuple({f"/week={day - dt.timedelta(day.weekday())}" for day in days})
+            parts = [part for part in parts if part.endswith(weeks)]
+        rows = read_parts(self.spark, self.path, parts, f"{self.schema}, week date").drop("week")
+        return rows if days is None else rows.where(F.col("day").isin(sorted(days)))
 
     def unseen(self, rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
         """Those of the rows whose key is not stored yet. ``days`` must cover the rows."""

@@ -8,21 +8,22 @@ file says which folder holds each partition::
     <path>/commits/<number>.json
 
 Nothing is ever deleted; :meth:`StoredTable.stale_folders` lists what a retention job may remove.
-A table has one writer at a time.
+The commit files must all stay. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chaffline.sources import folders
-from chaffline.sources.tables import records_table
+from chaffline.sources.tables import read_parts
 from chaffline.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -41,12 +42,9 @@ class StoredTable:
         """The current rows of the whole table, or of the given partition values."""
         current = self._state()["partitions"]
         wanted = current if partitions is None else current.keys() & set(map(str, partitions))
-        if not wanted:
-            return records_table(self.spark, [], self.schema)
-        paths = [self._folder(current[value], value) for value in wanted]
-        reader = self.spark.read.schema(f"{self.schema}, write string")
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
-        return rows.select(*StructType.fromDDL(self.schema).names)
+        parts = [self._folder(current[value], value) for value in wanted]
+        rows = read_parts(self.spark, f"{self.path}/data", parts, f"{self.schema}, write string")
+        return rows.drop("write")
 
     def last_batch(self) -> int | None:
         """The ``batch`` number of the latest write that gave one, committed along with its rows."""
@@ -66,7 +64,7 @@ class StoredTable:
         state["number"] += 1
         if batch is not None:
             state["batch"] = batch
-        folders.write_json(self.spark, f"{self.path}/commits/{state['number']:010d}.json", state)
+        folders.write_json(self.spark, self._commit(state["number"]), state)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: int | None = None) -> None:
         """Store ``combine(stored, changes)``, reading and rewriting only the partitions touched."""
@@ -78,21 +76,25 @@ class StoredTable:
     def stale_folders(self) -> list[str]:
         """The partition folders that were replaced or never committed. Ask between writes."""
         live = {self._folder(write, value) for value, write in self._state()["partitions"].items()}
-        writes = (f"{self.path}/data/{name}" for name in self._names("data"))
-        found = {f"{w}/{name}" for w in writes for name in folders.names_in(self.spark, w)}
-        return sorted(found - live)
+        return sorted(set(folders.paths_below(self.spark, f"{self.path}/data", 2)) - live)
 
     def _folder(self, write: str, value: str) -> str:
         return f"{self.path}/data/write={write}/{self.partition}={value}"
 
-    def _names(self, part: str) -> list[str]:
-        return folders.names_in(self.spark, f"{self.path}/{part}")
+    def _commit(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
 
     def _state(self) -> dict:
-        commits = self._names("commits")
-        if not commits:
+        """The latest commit. Numbers have no gaps, so it is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not folders.exists(self.spark, self._commit(number))
+
+        bound = next(2**power for power in count() if is_unused(2**power))
+        latest = bisect_left(range(1, bound), True, key=is_unused)
+        if latest == 0:
             return {"number": 0, "batch": None, "partitions": {}}
-        return folders.read_json(self.spark, f"{self.path}/commits/{commits[-1]}")
+        return folders.read_json(self.spark, self._commit(latest))
 
 
 def upsert_on(keys: Sequence[str]) -> Combine:

@@ -79,10 +79,16 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table's rows, in the schema's column order; none before the first write."""
-    if not folders.names_in(spark, path):
+    """A Parquet table's rows; none before the first write."""
+    return read_parts(spark, path, [path] if folders.names_in(spark, path) else [], schema)
+
+
+def read_parts(spark: SparkSession, path: str, parts: Sequence[str], schema: str) -> DataFrame:
+    """Some partition folders of a table, in the schema's column order. No others are listed."""
+    if not parts:
         return records_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*parts)
+    return rows.select(*StructType.fromDDL(schema).names)
 
 
 def records_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from chaffline.functions.labels import fold_of
 from chaffline.functions.text import tokens
 from chaffline.operators import blocks as blocks_module
-from chaffline.operators.blocks import example_blocks
+from chaffline.operators.blocks import ExampleBlocks, example_blocks
 from chaffline.operators.logistic import fit_logistic, usable_examples
 from chaffline.operators.reports import reported_examples
 from chaffline.operators.tuning import REG_PARAMS
@@ -101,6 +101,21 @@ def test_block_totals_merge_in_a_tree_and_survive_failed_tasks(spark, xy, monkey
         np.testing.assert_allclose(blocks.total(column_sums), xy[0].sum(0))
 
 
+def test_a_fit_survives_losing_its_cache_after_every_pass(spark, xy, monkeypatch):
+    table, total = table_of(spark, *xy).repartition(3), ExampleBlocks.total
+    undisturbed = fit(table, [0.1])
+    context = spark.sparkContext._jsc
+
+    def total_then_lose_cache(blocks, *arguments):
+        result = total(blocks, *arguments)
+        for cached_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(cached_id, True)
+        return result
+
+    monkeypatch.setattr(ExampleBlocks, "total", total_then_lose_cache)
+    assert fit(table, [0.1]) == undisturbed
+
+
 @pytest.mark.parametrize("source", ["awkward", "sf0.001", "sf0.01"])
 def test_logistic_fit_reaches_the_minimum(spark, awkward_dir, source):
     data_dir = awkward_dir if source == "awkward" else sample_dir(source)

@@ -41,6 +41,12 @@ def test_a_partition_can_be_emptied(spark, table):
     assert_rows(table.read(), [("b", 1, 1)])
 
 
+def test_the_latest_of_many_commits_is_found(spark, table):
+    for batch in range(1, 9):
+        table.replace(records_table(spark, [], SCHEMA), batch=batch)
+        assert table.last_batch() == batch
+
+
 def test_a_write_that_is_not_committed_changes_nothing(spark, table, monkeypatch):
     crash_on_call(monkeypatch, folders, "publish", 1)
     with pytest.raises(Crash):
