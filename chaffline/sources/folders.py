@@ -36,6 +36,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_empty(spark: SparkSession, folder: str) -> None:
+    """Fail before a long computation rather than after it if its output folder is taken."""
+    if names_in(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+
+
 def paths_below(spark: SparkSession, folder: str, levels: int) -> list[str]:
     """The paths that lie exactly so many levels below a folder."""
     paths = [folder]
@@ -59,7 +65,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(f"{json.dumps(content, indent=2)}\n".encode())
     finally:
         stream.close()
     publish(spark, draft, path)

@@ -90,6 +90,11 @@ def test_the_classifier_is_as_good_as_mllibs_own_chain(spark, tmp_path):
     assert models.load_classifier(spark, str(tmp_path)).settings["vector_size"] == 50
 
 
+def test_training_into_a_used_folder_fails_at_once(spark, awkward_dir):
+    with pytest.raises(FileExistsError):
+        training.train_model(spark, "no such folder", awkward_dir)
+
+
 def test_every_training_record_gets_one_fold(spark, awkward_dir):
     folds = assign_folds(spark, awkward_dir)
     records = in_split(read_records(spark, awkward_dir), TRAIN)
