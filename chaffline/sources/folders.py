@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path as it is spelled in a URI, without scheme and host."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and its parents, unless it exists; return its path with the scheme."""
     file_system, location = _resolve(spark, path)

@@ -11,16 +11,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chaffline.operators.joins import lookup_join
+from chaffline.sources import folders
 from chaffline.workspace import checkpoint
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id, file_name, line`` for every line but the first of each file, without a shuffle."""
-    return _without_headers(spark.read.text(folder, recursiveFileLookup=True))
+    return _without_headers(_counted_lines(spark.read, folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -28,7 +30,7 @@ def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None =
     reader = spark.readStream
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return _without_headers(reader.text(folder, recursiveFileLookup=True))
+    return _without_headers(_counted_lines(reader, folder))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +39,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Only the line counts of the blocks are shuffled. Their running total in each file tells a block
     how many lines precede it.
     """
-    lines = checkpoint(_counted_lines(spark.read.text(folder, recursiveFileLookup=True)))
+    lines = checkpoint(_counted_lines(spark.read, folder))
     sizes = lines.groupBy("file_id", "block_start", "block_id").count()
     in_file = Window.partitionBy("file_id").orderBy("block_start")
     before = sizes.select("block_id", (F.sum("count").over(in_file) - F.col("count")).alias("n"))
@@ -50,16 +52,17 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _without_headers(scan: DataFrame) -> DataFrame:
-    return (
-        _counted_lines(scan)
-        .where((F.col("block_start") > 0) | (F.col("place") > 0))
-        .select(F.xxhash64("block_id", "place").alias("line_id"), "file_name", "line")
-    )
+def _without_headers(lines: DataFrame) -> DataFrame:
+    records = lines.where((F.col("block_start") > 0) | (F.col("place") > 0))
+    return records.select(F.xxhash64("block_id", "place").alias("line_id"), "file_name", "line")
 
 
-def _counted_lines(scan: DataFrame) -> DataFrame:
-    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+def _counted_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    scan = reader.text(folder, recursiveFileLookup=True)
+    uri, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    # Ids decide folds, so they come from the path within the folder and survive moving it.
+    root = folders.uri_path(scan.sparkSession, folder)
+    path = F.when(uri.contains(root), F.substr(uri, F.instr(uri, root) + len(root))).otherwise(uri)
     lines = scan.select(
         _unescaped(F.col("_metadata.file_name")).alias("file_name"),
         F.xxhash64(path).alias("file_id"),

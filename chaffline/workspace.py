@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_THREADS = 8
+MAX_THREADS = 16
 
 _FOLDER_LOCK = threading.Lock()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import shutil
 import uuid
 
 import pytest
@@ -58,6 +59,11 @@ def test_lines_are_numbered_across_blocks(spark, text_folder):
     assert_rows(read_numbered_lines(spark, text_folder).drop("line_id"), expected)
 
 
+def test_line_ids_survive_moving_the_folder(spark, text_folder, tmp_path):
+    copy = shutil.copytree(text_folder, tmp_path / "other place")
+    assert rows_of(read_lines(spark, f"{copy}/")) == rows_of(read_lines(spark, text_folder))
+
+
 def test_a_later_filter_does_not_move_the_header(spark, text_folder):
     spam = read_lines(spark, text_folder).where("line LIKE 'spam%'")
     assert spam.count() == sum(line.startswith("spam") for f in FILES.values() for line in f[1:])
@@ -68,8 +74,8 @@ def test_line_endings_compression_and_subfolders(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"head\r\none\rtwo\nthree")
     (tmp_path / "old" / "a.csv").write_bytes(b"head\nfour\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"head\nfive\n"))
-    lines = {row.line for row in read_lines(spark, str(tmp_path)).collect()}
-    assert lines == {"one", "two", "three", "four", "five"}
+    lines = {row.line_id: row.line for row in read_lines(spark, str(tmp_path)).collect()}
+    assert set(lines.values()) == {"one", "two", "three", "four", "five"}
 
 
 def test_the_corpus_is_stored_by_split(spark, text_folder, tmp_path):
