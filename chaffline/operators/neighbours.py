@@ -45,6 +45,7 @@ class Cells:
     """The words as ``word, vector, cell``, with each cell's centre and its number of strips."""
 
     members: DataFrame
+    n_words: int
     centres: Broadcast
     strips: list[int]
 
@@ -69,7 +70,7 @@ def approx_nearest_words(vectors: DataFrame, k: int, recall: float) -> DataFrame
         return _best(_matches(cells, visitors, k), k)
 
     # A few words search all cells, nearest first, to show how deep the true matches lie.
-    sample = cells.members.orderBy(F.xxhash64("word")).limit(CALIBRATION_WORDS)
+    sample = cells.members.sample(CALIBRATION_WORDS / max(cells.n_words, CALIBRATION_WORDS), SEED)
     ((depth,),) = search(sample, len(cells.strips)).agg(F.percentile("depth", recall)).collect()
     return search(cells.members, math.ceil(depth or 0) + 1).drop("depth")
 
@@ -90,7 +91,7 @@ def _cluster(vectors: DataFrame) -> Cells:
         centres = k_means.fit(units).clusterCenters()
     shared = vectors.sparkSession.sparkContext.broadcast(np.array(centres))
     members = checkpoint(words.select("word", "vector", _closest(shared, 1)[0].alias("cell")))
-    return Cells(members, shared, _strips(members, len(centres)))
+    return Cells(members, n_words, shared, _strips(members, len(centres)))
 
 
 def _closest(centres: Broadcast, n: int) -> Column:
