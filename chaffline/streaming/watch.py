@@ -1,59 +1,74 @@
-"""The streaming jobs bound to landing folders, as the command line runs them.
-
-Each catches up with its folder and returns its table. Given an ``interval`` it runs until stopped.
-"""
+"""The streaming jobs bound to landing folders, as the command line runs them."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chaffline.operators.online import Pace
 from chaffline.sources.models import load_classifier
 from chaffline.sources.tables import stream_table
 from chaffline.sources.text_files import stream_lines
 from chaffline.streaming import adaptation, aggregates, corpus, inbox, matching
 
 
+@dataclass(frozen=True)
+class Batches:
+    """When batches start and how much each may read.
+
+    Without an ``interval``, such as "1 minute", a job catches up with its folder and returns its
+    table. ``bytes_per_batch`` works a backlog off in steps, so that a crash repeats little.
+    """
+
+    interval: str | None = None
+    bytes_per_batch: int | None = None
+
+
 def watch_corpus(
-    spark: SparkSession, landing: str, output: str, interval: str | None = None
+    spark: SparkSession, landing: str, output: str, batches: Batches = Batches()
 ) -> DataFrame:
     """Add labelled text files to the corpus as they land; count its records per file."""
-    corpus.ingest_corpus(stream_lines(spark, landing), output, interval).awaitTermination()
+    lines = stream_lines(spark, landing, batches.bytes_per_batch)
+    corpus.ingest_corpus(lines, output, batches.interval).awaitTermination()
     return corpus.ingest_summary(spark, output)
 
 
 def watch_inbox(
-    spark: SparkSession, landing: str, model_dir: str, output: str, interval: str | None = None
+    spark: SparkSession, landing: str, model_dir: str, output: str, batches: Batches = Batches()
 ) -> DataFrame:
     """Score each arriving message once and file it as spam, ham or unreadable."""
-    messages, model = stream_table(spark, landing, "sms_inbox"), load_classifier(spark, model_dir)
-    inbox.route_messages(messages, model, output, interval).awaitTermination()
+    messages = stream_table(spark, landing, "sms_inbox", batches.bytes_per_batch)
+    classifier = load_classifier(spark, model_dir)
+    inbox.route_messages(messages, classifier, output, batches.interval).awaitTermination()
     return inbox.routed_messages(spark, output)
 
 
 def watch_hourly_spam(
-    spark: SparkSession, landing: str, model_dir: str, output: str, interval: str | None = None
+    spark: SparkSession, landing: str, model_dir: str, output: str, batches: Batches = Batches()
 ) -> DataFrame:
     """Count messages and flagged spam per hour of sending, correcting past hours."""
-    messages, model = stream_table(spark, landing, "sms_inbox"), load_classifier(spark, model_dir)
-    inbox.count_hourly_spam(messages, model, output, interval).awaitTermination()
+    messages = stream_table(spark, landing, "sms_inbox", batches.bytes_per_batch)
+    classifier = load_classifier(spark, model_dir)
+    inbox.count_hourly_spam(messages, classifier, output, batches.interval).awaitTermination()
     return inbox.hourly_spam_counts(spark, output)
 
 
 def watch_class_recall(
-    spark: SparkSession, landing: str, output: str, interval: str | None = None
+    spark: SparkSession, landing: str, output: str, batches: Batches = Batches()
 ) -> DataFrame:
     """Keep each classifier's recall on spam and on ham current as its log grows."""
-    scores = stream_table(spark, landing, "score_log")
-    aggregates.track_class_recall(scores, output, interval).awaitTermination()
+    scores = stream_table(spark, landing, "score_log", batches.bytes_per_batch)
+    aggregates.track_class_recall(scores, output, batches.interval).awaitTermination()
     return aggregates.class_recalls(spark, output)
 
 
 def watch_car_means(
-    spark: SparkSession, landing: str, output: str, interval: str | None = None
+    spark: SparkSession, landing: str, output: str, batches: Batches = Batches()
 ) -> DataFrame:
     """Keep the table behind the car charts current as road-test records land."""
-    cars = stream_table(spark, landing, "cars")
-    aggregates.track_car_means(cars, output, interval).awaitTermination()
+    cars = stream_table(spark, landing, "cars", batches.bytes_per_batch)
+    aggregates.track_car_means(cars, output, batches.interval).awaitTermination()
     return aggregates.car_means(spark, output)
 
 
@@ -62,19 +77,25 @@ def watch_report_matches(
     inbox_landing: str,
     report_landing: str,
     output: str,
-    interval: str | None = None,
+    batches: Batches = Batches(),
 ) -> DataFrame:
     """Match arriving reports with arriving messages into labelled examples."""
-    messages = stream_table(spark, inbox_landing, "sms_inbox")
-    reports = stream_table(spark, report_landing, "sms_reports")
-    matching.match_reports(messages, reports, output, interval).awaitTermination()
+    messages = stream_table(spark, inbox_landing, "sms_inbox", batches.bytes_per_batch)
+    reports = stream_table(spark, report_landing, "sms_reports", batches.bytes_per_batch)
+    matching.match_reports(messages, reports, output, batches.interval).awaitTermination()
     return matching.matched_examples(spark, output)
 
 
 def watch_and_adapt(
-    spark: SparkSession, landing: str, data_dir: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    data_dir: str,
+    output: str,
+    batches: Batches = Batches(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Adapt the model in service to arriving reports; list the versions saved."""
-    reports = stream_table(spark, landing, "sms_reports")
-    adaptation.adapt_classifier(reports, data_dir, output, interval).awaitTermination()
+    reports = stream_table(spark, landing, "sms_reports", batches.bytes_per_batch)
+    query = adaptation.adapt_classifier(reports, data_dir, output, batches.interval, pace)
+    query.awaitTermination()
     return adaptation.adaptation_history(spark, output)

@@ -90,7 +90,7 @@ def test_tokens_ignore_the_locale(spark):
         locales.setDefault(before)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(TRICKY_TEXTS)
 def test_text_functions_agree_with_mllib_and_python(spark, texts):
     table = records_table(spark, [(text,) for text in texts], "text string")

@@ -13,7 +13,9 @@ from chaffline.functions.text import tokens
 from chaffline.operators import blocks as blocks_module
 from chaffline.operators.blocks import ExampleBlocks, example_blocks
 from chaffline.operators.logistic import fit_logistic, usable_examples
+from chaffline.operators.online import Pace, update_model
 from chaffline.operators.reports import reported_examples
+from chaffline.operators.scoring import LinearModel
 from chaffline.operators.tuning import REG_PARAMS
 from chaffline.plans import features
 from chaffline.sources.tables import read_table, records_table
@@ -86,6 +88,21 @@ def test_one_class_gives_a_constant_model(spark):
     assert ours.model.intercept == pytest.approx(np.log(7))
 
 
+def test_updates_batch_by_batch_come_close_to_one_fit_on_everything(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(3000, 3))
+    y = (x @ [1.0, -2.0, 0.5] + rng.logistic(size=3000) > 1).astype(float)
+    (whole,) = fit(table_of(spark, x, y), [0.0])
+
+    model, evidence = LinearModel(0.0, (0.0, 0.0, 0.0)), np.zeros((4, 4))
+    for rows in np.split(np.arange(3000), [1, 1000, 2000]):
+        with example_blocks(table_of(spark, x[rows], y[rows]), 3) as blocks:
+            update = update_model(model, evidence, blocks, len(rows), 1.0, Pace(inertia=1.0))
+        assert update.loss_after < update.loss_before
+        model, evidence = update.model, update.evidence
+    assert model.weights == pytest.approx(whole.model.weights, rel=0.02)
+
+
 def test_block_totals_merge_in_a_tree_and_survive_failed_tasks(spark, xy, monkeypatch):
     monkeypatch.setattr(blocks_module, "BLOCK_BYTES", 400)
     monkeypatch.setattr(blocks_module, "TASK_BYTES", 1)

@@ -71,14 +71,16 @@ def only(*names: str) -> dict[str, list[tuple]]:
 def test_corpus_ingest(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
-    assert watch.watch_corpus(spark, str(landing), output).count() == 0
+    catch_up = partial(watch.watch_corpus, spark, str(landing), output, watch.Batches(None, 1))
+    assert catch_up().count() == 0
     for number, lines in enumerate([STRANGE_LINES, ["header only"], labelled_lines(50)]):
         (landing / f"{number}.csv").write_text("\n".join(lines))
-        watch.watch_corpus(spark, str(landing), output)
+        (landing / f"{number}-again.csv").write_text("\n".join(lines))
+        catch_up()
 
     batch = corpus.load_corpus(spark, str(landing)).drop("line_id")
     assert rows_of(ingested_corpus(spark, output).drop("line_id")) == rows_of(batch)
-    summary = watch.watch_corpus(spark, str(landing), output).collect()
+    summary = catch_up().collect()
     assert sum(row.n_records for row in summary) == batch.count()
     assert sum(row.total_length for row in summary) == sum(len(row.text) for row in batch.collect())
 

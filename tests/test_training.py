@@ -149,6 +149,12 @@ def test_a_trial_equals_a_fit_that_never_saw_its_fold(spark, awkward_dir):
         assert trial.auc == pytest.approx(auc_of(alone.score(held_out)), abs=1e-6)
 
 
+@pytest.mark.parametrize("choices", [{"folds": 1}, {"vector_sizes": (4, 4)}, {"reg_params": ()}])
+def test_a_grid_that_cannot_be_searched_is_refused(choices):
+    with pytest.raises(ValueError, match="a grid needs"):
+        Grid(**choices)
+
+
 def test_a_crashed_search_resumes_without_refitting(spark, awkward_dir, tmp_path, monkeypatch):
     records, folder = in_split(read_records(spark, awkward_dir), TRAIN), str(tmp_path)
     assert search.continue_search(records, folder, SMALL_GRID, max_fits=2) == 2
