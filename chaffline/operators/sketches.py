@@ -84,17 +84,23 @@ def frequent_tokens(texts: DataFrame, share: float) -> DataFrame:
     """Every token with at least ``share`` of all occurrences, and none with under half of that.
 
     A frequent-items sketch with ``k`` counters is off by at most ``3.5 / k`` of the total, so the
-    estimates here are within an eighth of ``share``.
+    estimates here are within an eighth of ``share``. The sketches are large, so they are merged in
+    two levels, and no task receives more than about the square root of their number.
     """
-    cut, counters = 0.75 * share, math.ceil(28 / share)
-    heaviest = F.call_function(
-        "approx_top_k", F.col("token"), F.lit(math.ceil(2 / share)), F.lit(counters)
-    )
+    cut, counters = 0.75 * share, F.lit(math.ceil(28 / share))
+    lane = F.spark_partition_id() % math.isqrt(task_count(texts.sparkSession))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("token"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
     return (
         _in_few_tasks(texts)
-        .select(F.explode(tokens("text")).alias("token"))
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("n_total"))
-        .select(F.inline("heaviest").alias("token", "n_estimate"), "n_total")
+        .select(lane.alias("lane"), F.explode(tokens("text")).alias("token"))
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
+        # Grouping by a constant gives no row for no sketches, which Spark could not combine.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
+        .select(F.inline(heaviest).alias("token", "n_estimate"), "n_total")
         .where(F.col("n_estimate") >= cut * F.col("n_total"))
     )
 
