@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,19 @@ def with_position(
     return local.select(*rows.columns, (F.col("_serial") + shift).alias(name))
 
 
+def with_total_before(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the total of a non-null integer column over all earlier rows; ``order`` has no ties.
+
+    Like :func:`with_position`, this sums inside range partitions and then shifts each of them.
+    """
+    local = checkpoint(rows.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    totals = dict(local.groupBy("_part").agg(F.sum(amount)).collect())
+    shifts = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
+    in_part = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order)) - F.col(amount)
+    shift = F.get(array_of(shifts), F.col("_part"))
+    return local.select(*rows.columns, (in_part + shift).alias(name))
+
+
 def first_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows with their ``position``. Each task passes on only its first ``n``."""
     top = rows.orderBy(*order).limit(n)

@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from chaffline.operators.joins import lookup_join
+from chaffline.operators.ranking import with_total_before
 from chaffline.sources import folders
 from chaffline.workspace import checkpoint
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_id, file_name, line`` for every line but the first of each file, without a shuffle."""
+    """``line_id, file_name, line`` for every line but the first of each file, without a shuffle.
+
+    The id is a 64-bit hash of the line's place: good for dealing folds, but among billions of lines
+    a few share one. :func:`read_numbered_lines` gives ids that never repeat.
+    """
     return _without_headers(_counted_lines(spark.read, folder))
 
 
@@ -36,18 +41,19 @@ def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None =
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line, headers too, with its number in its file: the shape of the ``sms_lines`` table.
 
-    Only the line counts of the blocks are shuffled. Their running total in each file tells a block
-    how many lines precede it.
+    Only the line counts of the blocks are shuffled. Their running totals tell a block how many
+    lines precede it in its file and in the whole folder, and the latter gives the ``line_id``.
     """
     lines = checkpoint(_counted_lines(spark.read, folder))
     sizes = lines.groupBy("file_id", "block_start", "block_id").count()
-    in_file = Window.partitionBy("file_id").orderBy("block_start")
-    before = sizes.select("block_id", (F.sum("count").over(in_file) - F.col("count")).alias("n"))
-    line_no = F.col("n") + F.col("place") + 1
+    file_start = F.min("in_folder").over(Window.partitionBy("file_id"))
+    before = with_total_before(sizes, ["file_id", "block_start"], "count", "in_folder").select(
+        "block_id", "in_folder", (F.col("in_folder") - file_start).alias("in_file")
+    )
     return lookup_join(lines, before, "block_id").select(
-        F.xxhash64("file_id", line_no).alias("line_id"),
+        (F.col("in_folder") + F.col("place")).alias("line_id"),
         "file_name",
-        line_no.alias("line_no"),
+        (F.col("in_file") + F.col("place") + 1).alias("line_no"),
         "line",
     )
 

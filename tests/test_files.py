@@ -59,6 +59,14 @@ def test_lines_are_numbered_across_blocks(spark, text_folder):
     assert_rows(read_numbered_lines(spark, text_folder).drop("line_id"), expected)
 
 
+def test_numbered_lines_have_gapless_ids_whatever_the_block_size(spark, text_folder, configure):
+    whole_files = rows_of(read_numbered_lines(spark, text_folder))
+    assert [row[0] for row in whole_files] == [*range(sum(map(len, FILES.values())))]
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert rows_of(read_numbered_lines(spark, text_folder)) == whole_files
+
+
 def test_line_ids_survive_moving_the_folder(spark, text_folder, tmp_path):
     copy = shutil.copytree(text_folder, tmp_path / "other place")
     assert rows_of(read_lines(spark, f"{copy}/")) == rows_of(read_lines(spark, text_folder))
