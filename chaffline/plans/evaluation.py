@@ -15,7 +15,7 @@ from chaffline.operators.corpus import in_split
 from chaffline.operators.scoring import LinearModel, text_margins
 from chaffline.plans.corpus import read_records
 from chaffline.plans.shared_sql import RECORDS, aucs_of, margins_of
-from chaffline.sources.models import load_vectors, stored_models
+from chaffline.sources.models import load_vectors, serving_folder, stored_models
 from chaffline.sources.tables import read_table
 from chaffline.workspace import checkpoint
 
@@ -243,7 +243,7 @@ def stored_models_test_report(
 
     Margins that agree to nine decimals count as tied.
     """
-    model_dir = model_dir or data_dir
+    model_dir = serving_folder(spark, model_dir or data_dir)
     vectors = load_vectors(spark, model_dir)
     test = in_split(read_records(spark, data_dir), TEST).select("line_id", "label", "text")
 

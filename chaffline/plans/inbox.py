@@ -20,7 +20,7 @@ from chaffline.operators.metrics import quality_report
 from chaffline.operators.reports import distinct_texts, latest_labels, readable_messages
 from chaffline.plans.corpus import REPORT_LABEL_UPSERT_SQL
 from chaffline.plans.shared_sql import INBOX_MARGINS, MESSAGES, aucs_of, margins_of
-from chaffline.sources.models import load_classifier, stored_models
+from chaffline.sources.models import load_classifier, serving_folder, stored_models
 from chaffline.sources.stored_table import StoredTable
 from chaffline.sources.tables import read_table
 from chaffline.workspace import checkpoint, new_folder
@@ -113,7 +113,8 @@ def model_disagreement(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """How many verdicts each stored model would add or release if it went into service."""
-    in_service = load_classifier(spark, model_dir or data_dir)
+    model_dir = serving_folder(spark, model_dir or data_dir)
+    in_service = load_classifier(spark, model_dir)
     messages = _messages(spark, data_dir)
     flagged_now = F.col("in_service") > 0
 
@@ -135,7 +136,7 @@ def model_disagreement(
         tallies = F.array(*map(tally, models, named)).alias("tallies")
         return margins.agg(tallies).select(F.inline("tallies"))
 
-    return reduce(DataFrame.union, map(compare, stored_models(spark, model_dir or data_dir)))
+    return reduce(DataFrame.union, map(compare, stored_models(spark, model_dir)))
 
 
 MODEL_DISAGREEMENT_SQL = f"""

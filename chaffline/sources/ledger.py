@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaffline.functions.times import week_of
+from chaffline.operators.joins import narrow_to_ids
 from chaffline.sources.folders import paths_below
 from chaffline.sources.tables import append_table, read_parts
 from chaffline.workspace import cached
@@ -17,12 +18,12 @@ from chaffline.workspace import cached
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table with one row per ``key`` and a ``day`` column that copies share.
+    """An append-only table with one row per integer ``key`` and a ``day`` that copies share.
 
     A batch is checked against the keys of its own days only. Offering a batch again adds whatever a
     crash left out and nothing else. Folders go by ``divided_by`` and then by week, so that a few
     late rows do not make a file for each of their days; within a week, Parquet's statistics skip
-    the other days. A ledger has one writer at a time.
+    the other days and keys. A ledger has one writer at a time.
     """
 
     spark: SparkSession
@@ -33,22 +34,26 @@ class Ledger:
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
         """All rows, or those of the given days."""
-        parts = paths_below(self.spark, self.path, len(self.divided_by) + 1)
-        if days is not None:
-            weeks = tuple({f"/week={day - dt.timedelta(day.weekday())}" for day in days})
-            parts = [part for part in parts if part.endswith(weeks)]
-        rows = read_parts(self.spark, self.path, parts, f"{self.schema}, week date").drop("week")
+        schema = f"{self.schema}, week date"
+        rows = read_parts(self.spark, self.path, self._parts(days), schema).drop("week")
         return rows if days is None else rows.where(F.col("day").isin(sorted(days)))
 
     def unseen(self, rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
-        """Those of the rows whose key is not stored yet. ``days`` must cover the rows."""
-        return rows.join(self.read(days).select(self.key), self.key, "left_anti")
+        """Those of the rows whose key is not stored yet. ``days`` must cover the rows.
+
+        Stored keys are narrowed to the rows' own as they are scanned, so what is shuffled grows
+        with the batch and not with the day. The rows are read several times; cache them.
+        """
+        if not self._parts(days):
+            return rows
+        seen = narrow_to_ids(self.read(days).select(self.key), rows, self.key)
+        return rows.join(seen, self.key, "left_anti")
 
     def append(self, unseen: DataFrame) -> None:
         """Store rows that came from :meth:`unseen`, one per key."""
         levels = [*self.divided_by, "week"]
         rows = unseen.withColumn("week", week_of("day")).hint("rebalance", *levels)
-        append_table(rows.sortWithinPartitions(*levels, "day"), self.path, levels)
+        append_table(rows.sortWithinPartitions(*levels, "day", self.key), self.path, levels)
 
     def add(self, rows: DataFrame) -> set[dt.date]:
         """Store those of the rows, one per key, that are not stored yet; return the rows' days."""
@@ -57,6 +62,13 @@ class Ledger:
                 self.append(self.unseen(rows, days))
         return days
 
+    def _parts(self, days: Collection[dt.date] | None) -> list[str]:
+        parts = paths_below(self.spark, self.path, len(self.divided_by) + 1)
+        if days is None:
+            return parts
+        weeks = tuple({f"/week={day - dt.timedelta(day.weekday())}" for day in days})
+        return [part for part in parts if part.endswith(weeks)]
+
 
 def days_in(rows: DataFrame) -> set[dt.date]:
     """The distinct values of the ``day`` column."""

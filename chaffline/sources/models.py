@@ -3,6 +3,9 @@
 A model folder holds a ``token_vectors`` table and a ``spam_models`` table of logistic models that
 share those vectors. The highest ``model_id`` is the one in service. A saved classifier has this
 same layout, plus ``settings.json``, so every scoring job can use it.
+
+A registry is a folder of published model folders. Wherever a model folder is read, a registry may
+be named instead and stands for its newest one.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ def save_classifier(classifier: TextClassifier, folder: str, model_id: int = 1)
 
 def load_classifier(spark: SparkSession, folder: str) -> TextClassifier:
     """The classifier in service in a model folder."""
+    folder = serving_folder(spark, folder)
     path = f"{folder}/settings.json"
     settings = folders.read_json(spark, path) if folders.exists(spark, path) else {}
     _, model = model_in_service(spark, folder)
@@ -42,12 +46,13 @@ def load_classifier(spark: SparkSession, folder: str) -> TextClassifier:
 
 def load_vectors(spark: SparkSession, folder: str, width_if_empty: int = 0) -> WordVectors:
     """The word vectors of a model folder."""
-    return WordVectors.measure(read_table(spark, folder, "token_vectors"), width_if_empty)
+    table = read_table(spark, serving_folder(spark, folder), "token_vectors")
+    return WordVectors.measure(table, width_if_empty)
 
 
 def model_in_service(spark: SparkSession, folder: str) -> tuple[int, LinearModel]:
     """The highest ``model_id`` of a model folder, with its model."""
-    newest = _newest(read_table(spark, folder, "spam_models"), 1)
+    newest = _newest(read_table(spark, serving_folder(spark, folder), "spam_models"), 1)
     if not newest:
         raise ValueError(f"no model is stored in {folder}")
     return newest.popitem()
@@ -55,7 +60,7 @@ def model_in_service(spark: SparkSession, folder: str) -> tuple[int, LinearModel
 
 def stored_models(spark: SparkSession, folder: str) -> Iterator[dict[int, LinearModel]]:
     """All models by id, newest first, in groups small enough to be scored in one pass."""
-    models = read_table(spark, folder, "spam_models")
+    models = read_table(spark, serving_folder(spark, folder), "spam_models")
     while group := _newest(models, MODELS_PER_PASS):
         yield group
         if len(group) < MODELS_PER_PASS:
@@ -80,6 +85,11 @@ def newest_published(spark: SparkSession, registry: str) -> str | None:
     return f"{registry}/{folders.read_json(spark, f'{registry}/published/{newest}')['folder']}"
 
 
+def serving_folder(spark: SparkSession, folder: str) -> str:
+    """The model folder that a path stands for. Ask once, so that a promotion cannot split a job."""
+    return newest_published(spark, folder) or folder
+
+
 def _newest(models: DataFrame, n: int) -> dict[int, LinearModel]:
     rows = models.orderBy(F.desc("model_id")).take(n)
     return {row.model_id: LinearModel(row.intercept, tuple(row.weights)) for row in rows}

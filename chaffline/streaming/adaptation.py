@@ -16,14 +16,16 @@ from chaffline.operators.reports import usable_reports, with_message_text
 from chaffline.operators.scoring import LinearModel
 from chaffline.sources import folders, models
 from chaffline.sources.ledger import Ledger, days_in
+from chaffline.sources.stored_table import StoredTable
 from chaffline.sources.tables import SCHEMAS, append_table, read_table, records_table, table_path
 from chaffline.streaming.launch import launch
-from chaffline.workspace import cached
+from chaffline.workspace import cached, checkpoint
 
 VERSIONS_SCHEMA = (
     f"{SCHEMAS['spam_models']}, evidence array<double>, batch_id bigint, n_examples bigint, "
     "loss_before double, loss_after double"
 )
+WAITING_SCHEMA = "report_id bigint, message_id bigint, label double, day date, bucket int"
 
 
 def adapt_classifier(
@@ -37,7 +39,7 @@ def adapt_classifier(
 
     That is a model folder like any other, so scoring jobs can be pointed at it. The word vectors do
     not change. A redelivered report is learned from once. Texts come from the inbox of ``data_dir``
-    as it is at each batch, and a report on a message that it lacks teaches nothing.
+    as it is at each batch, and a report on a message that it lacks waits for a later batch.
     """
     model_dir = _copy_model_once(reports.sparkSession, data_dir, output)
     vectors = models.load_classifier(reports.sparkSession, model_dir).vectors
@@ -55,11 +57,12 @@ def adapt_classifier(
     def learn_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         used = Ledger(spark, f"{output}/used_reports", "report_id bigint, day date", "report_id")
+        waiting = StoredTable(spark, f"{output}/waiting_reports", WAITING_SCHEMA, "bucket")
+        with cached(batch.unionByName(waiting.read().drop("bucket")).distinct()) as offered:
+            fresh = checkpoint(used.unseen(offered, days_in(offered)))
+
         (last,) = _versions(spark, output).orderBy(F.desc("model_id")).take(1)
-        with (
-            cached(used.unseen(batch.distinct(), days_in(batch))) as fresh,
-            cached(with_message_text(fresh, read_table(spark, data_dir, "sms_inbox"))) as examples,
-        ):
+        with cached(with_message_text(fresh, read_table(spark, data_dir, "sms_inbox"))) as examples:
             # The version is stored first, so a batch that is run again is not learned from twice.
             if last.batch_id != batch_id and (n_examples := examples.count()):
                 version = next_version(last, examples, n_examples, batch_id)
@@ -68,6 +71,8 @@ def adapt_classifier(
                     table_path(model_dir, "spam_models"),
                 )
             used.append(examples.select("report_id", "day"))
+            early = fresh.join(examples.select("report_id"), "report_id", "left_anti")
+            waiting.replace(early.withColumn("bucket", F.lit(0)), partitions=[0])
 
     verdicts = usable_reports(reports).select(
         "report_id", "message_id", "label", day_of("received_at").alias("day")

@@ -1,4 +1,8 @@
-"""Score messages as they arrive: route each to a folder, and keep hourly counts."""
+"""Score messages as they arrive: route each to a folder, and keep hourly counts.
+
+Each batch uses the model that is in service in ``model_dir`` at that moment, so a newly promoted or
+adapted model takes over without a restart. Earlier verdicts stand.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaffline.functions.labels import HAM, HAM_CLASS, SPAM, SPAM_CLASS
 from chaffline.functions.times import day_of, hour_of, week_of
-from chaffline.operators.classifier import TextClassifier
 from chaffline.operators.reports import readable_messages
 from chaffline.sources.ledger import Ledger, days_in
+from chaffline.sources.models import load_classifier
 from chaffline.sources.stored_table import StoredTable
 from chaffline.streaming.launch import launch
 from chaffline.workspace import cached
@@ -21,14 +25,14 @@ HOURLY_COUNTS = ("n_messages", "n_flagged", "n_late")
 
 
 def route_messages(
-    inbox: DataFrame, classifier: TextClassifier, output: str, interval: str | None = None
+    inbox: DataFrame, model_dir: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """File each message once under ``<output>/routed/route=spam``, ``ham`` or ``unreadable``."""
     prediction = F.col("prediction")
     route = F.when(prediction == SPAM, SPAM_CLASS).when(prediction == HAM, HAM_CLASS)
 
     def file_batch(batch: DataFrame, _batch_id: int) -> None:
-        routed = classifier.score(batch).select(
+        routed = _scored(batch, model_dir).select(
             "message_id", "probability", route.otherwise(UNREADABLE).alias("route"), "day"
         )
         _routes(batch.sparkSession, output).add(routed)
@@ -43,13 +47,13 @@ def routed_messages(spark: SparkSession, output: str) -> DataFrame:
 
 
 def count_hourly_spam(
-    inbox: DataFrame, classifier: TextClassifier, output: str, interval: str | None = None
+    inbox: DataFrame, model_dir: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add each new message to the hour in which it was sent, however long ago that was."""
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         hours, counted = _hours(batch.sparkSession, output), _counted(batch.sparkSession, output)
-        with cached(classifier.score(batch)) as scored:
+        with cached(_scored(batch, model_dir)) as scored:
             fresh = counted.unseen(scored, days_in(scored))
             # The counts commit with the batch number and the ids follow. A batch that is run again
             # skips the first step if it was done, and finishes the second.
@@ -76,6 +80,10 @@ def hourly_spam_counts(spark: SparkSession, output: str) -> DataFrame:
     return _hours(spark, output).read().drop("week")
 
 
+def _scored(batch: DataFrame, model_dir: str) -> DataFrame:
+    return load_classifier(batch.sparkSession, model_dir).score(batch)
+
+
 def _by_hour(scored: DataFrame) -> DataFrame:
     return scored.groupBy("hour_start", week_of("hour_start").alias("week")).agg(
         F.count("*").alias("n_messages"),

@@ -2,7 +2,8 @@
 
 Either side may come first, by any length of time. Spark's own stream-to-stream join could allow
 that only by keeping every text in executor state for ever. So both sides wait in tables divided by
-date, and a batch reads only the days that its own rows can match.
+date. A batch scans only the days that its own rows can match, and shuffles only the waiting rows
+that share a message with one of them.
 """
 
 from __future__ import annotations
@@ -46,34 +47,13 @@ def match_reports(
             "report_id", "message_id", "label", "reported_at", day_of("reported_at").alias("day")
         ),
     }
-    deadline = F.col("received_at") + F.make_dt_interval(F.lit(window_days))
 
     def match_batch(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        waiting = {
-            "messages": Ledger(spark, f"{output}/messages", MESSAGES_SCHEMA, "message_id"),
-            "reports": Ledger(spark, f"{output}/reports", REPORTS_SCHEMA, "report_id"),
-        }
-
-        def store(side: str) -> set[dt.date]:
-            rows = batch.where(F.col("side") == side).select(*sides[side].columns)
-            return waiting[side].add(rows.dropDuplicates([waiting[side].key]))
-
-        with cached(batch):
-            new_days = dict(concurrently(spark, store, sides))
-
-        examples = _examples(spark, output)
-        report_days = new_days["reports"] | _shifted(new_days["messages"], range(window_days + 1))
-        unmatched = examples.unseen(waiting["reports"].read(report_days), report_days)
-        with cached(unmatched):
-            message_days = _shifted(days_in(unmatched), range(-window_days, 1))
-            messages = waiting["messages"].read(message_days).drop("day")
-            messages = narrow_to_ids(messages, unmatched, "message_id")
-            examples.append(
-                skew_aware_join(unmatched, messages, "message_id")
-                .where(F.col("reported_at").between(F.col("received_at"), deadline))
-                .select("report_id", "message_id", "text", "label", "day")
-            )
+        def arrived(side: str) -> DataFrame:
+            return batch.where(F.col("side") == side).select(*sides[side].columns).distinct()
+
+        with cached(arrived("messages")) as new_messages, cached(arrived("reports")) as new_reports:
+            _store_and_match(new_messages, new_reports, output, window_days)
 
     first, second = (rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
     both = first.unionByName(second, allowMissingColumns=True)
@@ -85,6 +65,31 @@ def matched_examples(spark: SparkSession, output: str) -> DataFrame:
     return _examples(spark, output).read().drop("day")
 
 
+def _store_and_match(
+    new_messages: DataFrame, new_reports: DataFrame, output: str, window_days: int
+) -> None:
+    """Every step skips what is stored already, so a batch can be run again after any crash."""
+    spark = new_messages.sparkSession
+    messages = Ledger(spark, f"{output}/messages", MESSAGES_SCHEMA, "message_id")
+    reports = Ledger(spark, f"{output}/reports", REPORTS_SCHEMA, "report_id")
+    arrived = {messages: new_messages, reports: new_reports}
+    new_days = dict(concurrently(spark, lambda ledger: ledger.add(arrived[ledger]), arrived))
+
+    waiting = reports.read(_shifted(new_days[messages], range(window_days + 1)))
+    answered = narrow_to_ids(waiting, new_messages, "message_id")
+    deadline = F.col("received_at") + F.make_dt_interval(F.lit(window_days))
+    examples = _examples(spark, output)
+    with cached(new_reports.unionByName(answered).distinct()) as candidates:
+        days = days_in(candidates)
+        received = messages.read(_shifted(days, range(-window_days, 1))).drop("day")
+        named = narrow_to_ids(received, candidates, "message_id")
+        examples.append(
+            skew_aware_join(examples.unseen(candidates, days), named, "message_id")
+            .where(F.col("reported_at").between(F.col("received_at"), deadline))
+            .select("report_id", "message_id", "text", "label", "day")
+        )
+
+
 def _examples(spark: SparkSession, output: str) -> Ledger:
     return Ledger(spark, f"{output}/examples", EXAMPLES_SCHEMA, "report_id")
 

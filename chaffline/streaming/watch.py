@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chaffline.operators.online import Pace
-from chaffline.sources.models import load_classifier
 from chaffline.sources.tables import stream_table
 from chaffline.sources.text_files import stream_lines
 from chaffline.streaming import adaptation, aggregates, corpus, inbox, matching
@@ -39,8 +38,7 @@ def watch_inbox(
 ) -> DataFrame:
     """Score each arriving message once and file it as spam, ham or unreadable."""
     messages = stream_table(spark, landing, "sms_inbox", batches.bytes_per_batch)
-    classifier = load_classifier(spark, model_dir)
-    inbox.route_messages(messages, classifier, output, batches.interval).awaitTermination()
+    inbox.route_messages(messages, model_dir, output, batches.interval).awaitTermination()
     return inbox.routed_messages(spark, output)
 
 
@@ -49,8 +47,7 @@ def watch_hourly_spam(
 ) -> DataFrame:
     """Count messages and flagged spam per hour of sending, correcting past hours."""
     messages = stream_table(spark, landing, "sms_inbox", batches.bytes_per_batch)
-    classifier = load_classifier(spark, model_dir)
-    inbox.count_hourly_spam(messages, classifier, output, batches.interval).awaitTermination()
+    inbox.count_hourly_spam(messages, model_dir, output, batches.interval).awaitTermination()
     return inbox.hourly_spam_counts(spark, output)
 
 

@@ -11,12 +11,15 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chaffline.operators.classifier import TextClassifier
+from chaffline.operators.scoring import LinearModel
 from chaffline.plans import cars, corpus, evaluation, inbox
 from chaffline.sources import folders, models
 from chaffline.sources.ledger import Ledger
-from chaffline.sources.tables import SCHEMAS, records_table, stream_table
+from chaffline.sources.tables import SCHEMAS, records_table, stream_table, table_path
 from chaffline.streaming import aggregates, watch
 from chaffline.streaming.corpus import ingested_corpus
+from chaffline.streaming.inbox import route_messages, routed_messages
 from tests.compare import assert_rows, pairwise_auc, rows_of
 from tests.crashes import crash_on_call
 from tests.made_up import (
@@ -95,6 +98,27 @@ def test_routing(spark, awkward_dir, replay, tmp_path, monkeypatch):
     assert spam_folder.count() == sum(verdict.prediction == 1 for verdict in verdicts)
 
 
+def test_a_promoted_model_takes_over_a_running_stream(spark, awkward_dir, land, tmp_path):
+    registry, output = str(tmp_path / "registry"), str(tmp_path / "out")
+    vectors = models.load_vectors(spark, awkward_dir)
+
+    def promote_and_deliver(model_id: int, intercept: float, message_ids: list[int]) -> None:
+        model = LinearModel(intercept, (0.0,) * vectors.width)
+        models.publish_classifier(registry, model_id, TextClassifier(vectors, model))
+        land("sms_inbox", [(number, 1, 1, None, hours(0), "win") for number in message_ids])
+
+    promote_and_deliver(9, -1.0, [1])
+    stream = stream_table(spark, str(tmp_path / "sms_inbox"), "sms_inbox")
+    query = route_messages(stream, registry, output, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        promote_and_deliver(10, 1.0, [1, 2])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(routed_messages(spark, output).drop("probability"), [(1, "ham"), (2, "spam")])
+
+
 @pytest.mark.parametrize(
     "owner, name, after",
     [(folders, "publish", False), (Ledger, "append", False), (Ledger, "append", True)],
@@ -190,3 +214,21 @@ def test_adaptation_learns_from_each_report_once(spark, replay, tmp_path, monkey
     scores = inbox.inbox_batch_scoring(spark, data_dir, model_dir=str(tmp_path / "out" / "model"))
     unreported = [row[2] for row in rows_of(scores)[len(reports) :]]
     assert pairwise_auc(labels[len(reports) :], unreported) > 0.97
+
+
+def test_a_report_waits_for_a_message_that_is_not_stored_yet(spark, land, tmp_path):
+    first, second = ((n, 1, 1, None, hours(0), "win cash") for n in (1, 2))
+    stored = only("token_vectors", "spam_models")
+    data_dir = write_tables(spark, tmp_path / "data", sms_inbox=[first], **stored)
+    landing, output = str(tmp_path / "sms_reports"), str(tmp_path / "out")
+
+    def learned_after(report_id: int, message_id: int) -> list[int]:
+        land("sms_reports", [(report_id, message_id, 1.0, hours(1), hours(1))])
+        history = watch.watch_and_adapt(spark, landing, data_dir, output)
+        return [version.n_examples for version in sorted(history.collect())]
+
+    assert learned_after(report_id=1, message_id=2) == []
+    late = records_table(spark, [second], SCHEMAS["sms_inbox"])
+    late.write.parquet(table_path(data_dir, "sms_inbox"), mode="append")
+    assert learned_after(report_id=2, message_id=1) == [2]
+    assert learned_after(report_id=1, message_id=2) == [2]
