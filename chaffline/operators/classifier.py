@@ -45,6 +45,10 @@ class TextClassifier:
         margins = text_margins(texts, self.vectors, {"margin": self.model})
         return margins.withColumns(verdict_columns())
 
+    def score_each(self, texts: DataFrame) -> DataFrame:
+        """Like :meth:`score` for a table without a sure key: every row comes out, equal or not."""
+        return self.score(texts.withColumn("_row", F.monotonically_increasing_id())).drop("_row")
+
 
 def fit_classifier(
     examples: DataFrame, setting: Setting, options: SkipGram = SkipGram()

@@ -15,19 +15,29 @@ from pyspark.ml.feature import Tokenizer, Word2Vec
 from pyspark.sql import functions as F
 
 from chaffline.functions.labels import TEST, TRAIN, fold_of
-from chaffline.operators import tuning
+from chaffline.operators import aliases, tuning
 from chaffline.operators.classifier import Setting, fit_classifier, labelled_sentences
 from chaffline.operators.corpus import in_split
 from chaffline.operators.joins import BROADCAST_BYTES_SETTING
 from chaffline.operators.skip_gram import SkipGram, fit_word_vectors
 from chaffline.operators.tuning import Grid
-from chaffline.plans import search, training, words
+from chaffline.operators.word_counts import word_counts
+from chaffline.plans import evaluation, inbox, search, training, words
 from chaffline.plans.corpus import assign_folds, read_records
 from chaffline.sources import models
 from chaffline.sources.tables import read_table, records_table
+from chaffline.sources.text_files import read_lines
 from tests.compare import assert_rows, pairwise_auc, rows_of, sample_dir
 from tests.crashes import Crash, crash_on_call
-from tests.made_up import STRANGE_LINES, labelled_lines, line_rows, message, write_tables
+from tests.made_up import (
+    HAM_WORDS,
+    SPAM_WORDS,
+    STRANGE_LINES,
+    labelled_lines,
+    line_rows,
+    message,
+    write_tables,
+)
 
 SMALL_GRID = Grid(vector_sizes=(4, 8), reg_params=(0.001, 0.1), folds=2)
 
@@ -75,6 +85,30 @@ def test_words_beyond_the_budget_are_placed_by_their_contexts(spark, configure):
     assert pairwise_auc([*rare.values()], [*towards_spam.values()]) > 0.95
 
 
+def test_words_too_common_to_count_are_trained_under_aliases(spark, monkeypatch):
+    monkeypatch.setattr(aliases, "MAX_OCCURRENCES", 600)
+    rng = random.Random(3)
+    texts = [message(rng, number % 2 == 0) for number in range(4000)] + ["you  too"] * 2000
+    rng.shuffle(texts)
+    rows = [(text.split(" "),) for text in [*texts, "once", *["seldom"] * 5]]
+    sentences = records_table(spark, rows, "tokens array<string>")
+    counts = dict(word_counts(sentences).collect())
+
+    needed = aliases.aliases_needed(word_counts(sentences), sum(counts.values()), 5)
+    dealt = dict(word_counts(aliases.with_aliases(sentences, needed)).collect())
+    assert max(dealt.values()) < 700 < max(counts.values())
+    assert sum(dealt.values()) == sum(counts.values())
+
+    fitted = fit_word_vectors(sentences, 8).table.collect()
+    assert sorted(row.word for row in fitted) == sorted(counts.keys() - {"once"})
+    found = {word: np.array(vector) for word, vector in fitted}
+    towards_spam = [found[word] @ (found["win"] - found["lunch"]) for word in SPAM_WORDS + HAM_WORDS]
+    assert pairwise_auc([1] * len(SPAM_WORDS) + [0] * len(HAM_WORDS), towards_spam) > 0.95
+
+    with pytest.raises(ValueError, match="no alias would occur"):
+        fit_word_vectors(sentences, 8, SkipGram(min_count=500))
+
+
 def test_the_classifier_is_as_good_as_mllibs_own_chain(spark, tmp_path):
     records = read_records(spark, sample_dir("sf0.01"))
     stages = [
@@ -129,9 +163,9 @@ def test_too_little_to_learn_from_gives_constant_scores(spark, tmp_path, lines):
 def test_a_saved_model_scores_each_inbox_message(spark):
     data_dir = sample_dir("sf0.01")
     scores = training.spam_model_save_and_apply(spark, data_dir)
-    inbox = read_table(spark, data_dir, "sms_inbox")
+    messages = read_table(spark, data_dir, "sms_inbox")
     assert rows_of(scores.select("message_id", F.isnull("probability"))) == rows_of(
-        inbox.select("message_id", F.isnull("text")).distinct()
+        messages.select("message_id", F.isnull("text")).distinct()
     )
     reported = scores.dropna().join(read_table(spark, data_dir, "sms_reports"), "message_id")
     assert auc_of(reported.where("label IN (0, 1)"), "probability") > 0.8
@@ -207,6 +241,24 @@ def test_tuning_end_to_end_across_a_crash(spark, tmp_path, monkeypatch):
     assert models.load_classifier(spark, f"{output}/model").vectors.width == report.vector_size
 
 
+def test_tuned_scores_are_those_of_the_winning_setting(spark, awkward_dir, tmp_path):
+    scores = training.tuned_scores(spark, awkward_dir, str(tmp_path), SMALL_GRID)
+    trials = search.search_results(spark, f"{tmp_path}/search").toPandas()
+    size, penalty = trials.groupby(["vector_size", "reg_param"]).auc.mean().round(9).idxmax()
+    winner = Setting(int(size), float(penalty))
+    assert_rows(scores, rows_of(training.text_classifier_scores(spark, awkward_dir, None, winner)))
+
+
+def test_tuning_keeps_lines_apart_whose_ids_collide(spark, tmp_path, monkeypatch):
+    def colliding_lines(*arguments):
+        return read_lines(*arguments).withColumn("line_id", F.col("line_id") % 4)
+
+    monkeypatch.setattr("chaffline.plans.corpus.read_lines", colliding_lines)
+    folder = text_folder(tmp_path, labelled_lines(200))
+    (report,) = training.train_tune_evaluate(spark, folder, grid=Grid([4], [0.1], 2)).collect()
+    assert report.n_train + report.n_test == 200
+
+
 def test_tuning_without_records_reports_nulls(spark, tmp_path):
     report = training.train_tune_evaluate(spark, text_folder(tmp_path, []), grid=SMALL_GRID)
     assert_rows(report, [(4, 0.001, 0, 0, None, None, None)])
@@ -218,6 +270,8 @@ def test_only_a_better_model_takes_over(spark, awkward_dir, tmp_path):
     assert retrained.auc > stored.auc and retrained.published and not stored.published
     promoted = models.newest_published(spark, registry)
     assert models.model_in_service(spark, promoted)[0] == retrained.model_id == stored.model_id + 1
+    for job in (inbox.sender_spam_rates, evaluation.stored_models_test_report):
+        assert_rows(job(spark, awkward_dir, registry), rows_of(job(spark, awkward_dir, promoted)))
 
     wordless = SkipGram(min_count=10**6)
     second_run = training.retrain_and_promote(spark, awkward_dir, registry, options=wordless)
