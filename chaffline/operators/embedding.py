@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaffline.operators.joins import FIELD_BYTES, broadcast_budget, skew_aware_join
-from chaffline.operators.matrices import to_lists, to_matrix
+from chaffline.operators.matrices import summed_rows, to_lists, to_matrix
 from chaffline.operators.word_counts import VocabularySize, word_counts
 from chaffline.workspace import checkpoint
 
@@ -73,22 +73,16 @@ def broadcast_average(vectors: WordVectors) -> Callable[[pa.Array], np.ndarray]:
     if not vectors.can_broadcast():
         raise ValueError(f"{vectors.n_words} word vectors are over the broadcast budget")
     stored = vectors.table.select("word", "vector").toArrow()
-    # One row per vector position, with a last column of zeros that stands for unknown tokens.
-    positions = np.pad(to_matrix(stored["vector"], vectors.width).T, ((0, 0), (0, 1))).copy()
+    # A last row of zeros stands for unknown tokens.
+    padded = np.pad(to_matrix(stored["vector"], vectors.width), ((0, 1), (0, 0)))
     context = vectors.table.sparkSession.sparkContext
-    shared = context.broadcast((stored["word"].combine_chunks(), positions))
+    shared = context.broadcast((stored["word"].combine_chunks(), padded))
 
     def average(tokens: pa.Array) -> np.ndarray:
-        words, positions = shared.value
-        found = pc.index_in(tokens.flatten(), value_set=words).fill_null(len(words))
-        found = found.to_numpy().astype(np.intp)
+        words, matrix = shared.value
+        found = pc.index_in(tokens.flatten(), value_set=words).fill_null(len(words)).to_numpy()
         lengths = tokens.value_lengths().fill_null(0).to_numpy()
-        filled = np.flatnonzero(lengths)
-        starts = (np.cumsum(lengths) - lengths)[filled]
-        sums = np.zeros((len(positions), len(tokens)))
-        for total, values in zip(sums, positions):
-            total[filled] = np.add.reduceat(values.take(found), starts, dtype=np.float64)
-        return (sums / np.maximum(lengths, 1)).T
+        return summed_rows(matrix, found, lengths) / np.maximum(lengths, 1)[:, None]
 
     return average
 

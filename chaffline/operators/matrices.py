@@ -1,11 +1,15 @@
-"""Conversions between Arrow columns of equally long lists and numpy matrices, for use in tasks."""
+"""Arrow list columns as numpy matrices and back, and sums of matrix rows, for use in tasks."""
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+ROWS_AT_ONCE = 2048
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One matrix row per list, in the precision of the column."""
@@ -16,3 +20,22 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list per matrix row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def summed_rows(matrix: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Cut the row numbers in ``picks`` into runs of the given lengths, and sum each run's rows.
+
+    Runs of equal length are added side by side, in double precision. At most ``ROWS_AT_ONCE`` rows
+    are fetched at a time, so memory stays small however long a run is.
+    """
+    sums, starts = np.zeros((len(lengths), matrix.shape[1])), np.cumsum(lengths) - lengths
+    for length in np.unique(lengths[lengths > 0]):
+        groups = _pieces(np.flatnonzero(lengths == length), max(1, ROWS_AT_ONCE // length))
+        for runs, places in product(groups, _pieces(np.arange(length), ROWS_AT_ONCE)):
+            fetched = matrix.take(picks[starts[runs] + places[:, None]], axis=0)
+            sums[runs] += fetched.sum(0, dtype=np.float64)
+    return sums
+
+
+def _pieces(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return [values[start : start + size] for start in range(0, len(values), size)]

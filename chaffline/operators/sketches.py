@@ -87,11 +87,11 @@ def frequent_tokens(texts: DataFrame, share: float) -> DataFrame:
     estimates here are within an eighth of ``share``. The sketches are large, so they are merged in
     two levels, and no task receives more than about the square root of their number.
     """
-    cut, counters = 0.75 * share, F.lit(math.ceil(28 / share))
+    cut, counters, listed = 0.75 * share, F.lit(math.ceil(28 / share)), F.lit(math.ceil(2 / share))
     lane = F.spark_partition_id() % math.isqrt(task_count(texts.sparkSession))
     sketch = F.call_function("approx_top_k_accumulate", F.col("token"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
         _in_few_tasks(texts)
         .select(lane.alias("lane"), F.explode(tokens("text")).alias("token"))

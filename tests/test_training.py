@@ -102,7 +102,8 @@ def test_words_too_common_to_count_are_trained_under_aliases(spark, monkeypatch)
     fitted = fit_word_vectors(sentences, 8).table.collect()
     assert sorted(row.word for row in fitted) == sorted(counts.keys() - {"once"})
     found = {word: np.array(vector) for word, vector in fitted}
-    towards_spam = [found[word] @ (found["win"] - found["lunch"]) for word in SPAM_WORDS + HAM_WORDS]
+    direction = found["win"] - found["lunch"]
+    towards_spam = [found[word] @ direction for word in SPAM_WORDS + HAM_WORDS]
     assert pairwise_auc([1] * len(SPAM_WORDS) + [0] * len(HAM_WORDS), towards_spam) > 0.95
 
     with pytest.raises(ValueError, match="no alias would occur"):
