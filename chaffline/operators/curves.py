@@ -65,6 +65,35 @@ def roc_auc(
     return groups.select(*by, *counts, auc.alias("auc"))
 
 
+def roc_auc_with_error(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's ROC area and its standard error (DeLong, DeLong and Clarke-Pearson, 1988).
+
+    A row's placement is the share of the other class that it is rightly ordered against. In either
+    class the placements average to the area, and their spread gives its error, which is null unless
+    each class has two rows.
+    """
+    at_threshold = ["lane", *by, "band", "threshold", "tp", "fp", "all_pos", "all_neg"]
+    ties = _running_counts(scored, score, by).groupBy(*at_threshold).agg(*_sums("n_pos", "n_neg"))
+    pos, neg = F.col("n_pos"), F.col("n_neg")
+    spam_placement = 1 - F.try_divide(F.col("fp") - neg / 2, "all_neg")
+    ham_placement = F.try_divide(F.col("tp") - pos / 2, "all_pos")
+
+    def mean(value: Column, rows: Column) -> Column:
+        return F.try_divide(F.sum(rows * value), F.sum(rows))
+
+    def variance_of_mean(value: Column, rows: Column) -> Column:
+        # Rounding can leave a spread of zero just below it.
+        spread = F.abs(mean(value * value, rows) - mean(value, rows) ** 2)
+        return F.try_divide(spread, F.sum(rows) - 1)
+
+    variance = variance_of_mean(spam_placement, pos) + variance_of_mean(ham_placement, neg)
+    return ties.groupBy(*by).agg(
+        *_sums("n_pos", "n_neg"),
+        mean(spam_placement, pos).alias("auc"),
+        F.sqrt(variance).alias("std_error"),
+    )
+
+
 def roc_points(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ROC curve, with one point per distinct score. No end points are added."""
     return (

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaffline.functions.text import tokens
 from chaffline.functions.vectors import dot, is_finite_vector, verdict_columns
 from chaffline.operators.embedding import WordVectors
 from chaffline.operators.joins import FIELD_BYTES, lookup_join
+from chaffline.operators.ranking import first_rows_per_group
 
 COARSE_STEP = 2.0**-20
 FINE_STEP = 2.0**-50
@@ -107,6 +108,29 @@ def word_influence(texts: DataFrame, vectors: WordVectors, model: LinearModel) -
     )
 
 
+def flagging_words(
+    texts: DataFrame, key: str, vectors: WordVectors, model: LinearModel, n: int
+) -> DataFrame:
+    """The ``n`` words that add most to the margin of each flagged text; one text per ``key``.
+
+    A word's ``push`` is its weight times its share of the text's tokens, so a text's pushes and the
+    intercept add up to its ``margin``. Only words that push towards spam are listed.
+    """
+    occurrences = texts.select(key, tokens("text").alias("tokens")).select(
+        key, F.array_size("tokens").alias("n_tokens"), F.explode_outer("tokens").alias("word")
+    )
+    weights = word_weights(vectors, {"weight": model})
+    pushes = (
+        lookup_join(occurrences, weights, "word", "inner", vectors.bytes_with(FIELD_BYTES))
+        .groupBy(key, "word")
+        .agg(F.sum(F.col("weight") / F.col("n_tokens")).alias("push"))
+        .withColumn("margin", F.sum("push").over(Window.partitionBy(key)) + model.intercept)
+        .where((F.col("margin") > 0) & (F.col("push") > 0))
+    )
+    strongest = first_rows_per_group(pushes, [key], [F.round("push", 9).desc(), "word"], n)
+    return strongest.select(key, "margin", "position", "word", "push")
+
+
 def _exactly_summable(weight: Column) -> tuple[Column, Column]:
     """Split a weight into two parts on fixed binary grids, which add up without rounding error.
 

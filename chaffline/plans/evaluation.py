@@ -38,6 +38,31 @@ FROM (SELECT DISTINCT classifier FROM score_log) LEFT JOIN aucs USING (classifie
 """
 
 
+def roc_auc_standard_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's ROC area with its standard error, to tell a real lead from chance."""
+    return curves.roc_auc_with_error(_log(spark, data_dir), "probability", BY_CLASSIFIER)
+
+
+ROC_AUC_STANDARD_ERROR_SQL = f"""
+WITH {_RANKED},
+placed AS (
+    SELECT classifier, label,
+           (sum(1 - label) OVER upwards - sum(1 - label) OVER tied / 2)
+               / nullif(sum(1 - label) OVER whole, 0) AS ham_below,
+           (sum(label) OVER upwards - sum(label) OVER tied / 2)
+               / nullif(sum(label) OVER whole, 0) AS spam_below
+    FROM ranked
+    WINDOW whole AS (PARTITION BY classifier), tied AS (PARTITION BY classifier, probability),
+           upwards AS (PARTITION BY classifier ORDER BY probability)
+)
+SELECT classifier, count(*) FILTER (label = 1) AS n_pos, count(*) FILTER (label = 0) AS n_neg,
+       avg(ham_below) FILTER (label = 1) AS auc,
+       sqrt(var_samp(ham_below) FILTER (label = 1) / n_pos
+            + var_samp(spam_below) FILTER (label = 0) / n_neg) AS std_error
+FROM placed GROUP BY classifier
+"""
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's ROC area to about three decimals, in one pass that shuffles no scores."""
     return sketches.approx_roc_auc(_log(spark, data_dir), "probability", BY_CLASSIFIER)
@@ -207,6 +232,28 @@ FROM dated JOIN aucs USING (classifier, day) GROUP BY classifier, day, auc
 """
 
 
+def score_drift_by_day(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """How unusual each classifier's scores are on each day: a warning that waits for no labels."""
+    dated = _log(spark, data_dir).withColumn("day", day_of("scored_at"))
+    return metrics.score_drift(dated, BY_CLASSIFIER, "day", bins)
+
+
+SCORE_DRIFT_BY_DAY_SQL = """
+WITH binned AS (
+    SELECT classifier, scored_at::DATE AS day, least(floor(probability * 10), 9) AS bin
+    FROM score_log WHERE probability IS NOT NULL
+),
+usual AS (
+    SELECT classifier, bin, count(*) / sum(count(*)) OVER (PARTITION BY classifier) AS share
+    FROM binned GROUP BY classifier, bin
+),
+days AS (SELECT classifier, day, count(*) AS n_rows FROM binned GROUP BY ALL),
+cells AS (SELECT classifier, day, bin, count(*) AS n FROM binned GROUP BY ALL)
+SELECT classifier, day, n_rows, sum(abs(coalesce(n, 0) / n_rows - share)) / 2 AS drift
+FROM days JOIN usual USING (classifier) LEFT JOIN cells USING (classifier, day, bin) GROUP BY ALL
+"""
+
+
 def setting_mean_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated ROC area of every setting of every past search, from logged scores."""
     return tuning.setting_summary(_logged_fold_aucs(spark, data_dir), ["search_id"])
@@ -236,6 +283,22 @@ QUALIFY row_number() OVER (
 """
 
 
+def setting_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each setting has fared over all past searches, to see which the next grid can spare."""
+    return tuning.track_record(_logged_fold_aucs(spark, data_dir), "search_id")
+
+
+SETTING_TRACK_RECORD_SQL = f"""
+SELECT vector_size, reg_param, count(*) AS n_searches, count(winners.mean_auc) AS n_wins,
+       avg(shortfall) AS mean_shortfall, max(shortfall) AS max_shortfall
+FROM (
+    SELECT *, max(mean_auc) OVER (PARTITION BY search_id) - mean_auc AS shortfall
+    FROM ({SETTING_MEAN_AUC_SQL}) WHERE n_folds > 0
+)
+LEFT JOIN ({BEST_PARAMS_SQL}) winners USING (search_id, vector_size, reg_param) GROUP BY ALL
+"""
+
+
 def stored_models_test_report(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:

@@ -195,6 +195,28 @@ FROM word_weights LEFT JOIN tokens USING (word) GROUP BY word, weight
 """
 
 
+def flagged_message_reasons(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 3
+) -> DataFrame:
+    """The words that did most to get each flagged message flagged, to answer a sender's appeal."""
+    classifier = load_classifier(spark, model_dir or data_dir)
+    texts = distinct_texts(read_table(spark, data_dir, "sms_inbox"))
+    return scoring.flagging_words(texts, "message_id", classifier.vectors, classifier.model, n)
+
+
+FLAGGED_MESSAGE_REASONS_SQL = f"""
+WITH {INBOX_MARGINS},
+shares AS (
+    SELECT message_id, word, count(*) / any_value(n_tokens) AS share FROM tokens GROUP BY ALL
+)
+SELECT message_id, margin,
+       row_number() OVER (PARTITION BY message_id ORDER BY round(weight * share, 9) DESC, word)::INT
+       AS position, word, weight * share AS push
+FROM margins JOIN shares USING (message_id) JOIN word_weights USING (word)
+WHERE margin > 0 AND weight > 0 QUALIFY position <= 3
+"""
+
+
 def _messages(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     inbox = read_table(spark, data_dir, "sms_inbox")
     return readable_messages(inbox).select("message_id", *columns, "text")

@@ -22,11 +22,13 @@ WITH_A_PATH_FOR_LARGE_INPUT = [
     "chart_car_cloud",
     "daily_classifier_report",
     "document_vectors",
+    "flagged_message_reasons",
     "inbox_batch_scoring",
     "inbox_gateway_join",
     "labelled_set_union",
     "reported_quality_by_day",
     "roc_auc",
+    "roc_auc_standard_error",
     "roc_curve_points",
     "setting_mean_auc",
     "stored_models_test_report",
