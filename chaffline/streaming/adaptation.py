@@ -18,7 +18,7 @@ from chaffline.sources import folders, models
 from chaffline.sources.ledger import Ledger, days_in
 from chaffline.sources.stored_table import StoredTable
 from chaffline.sources.tables import SCHEMAS, append_table, read_table, records_table, table_path
-from chaffline.streaming.launch import launch
+from chaffline.streaming.launch import launch_batches
 from chaffline.workspace import cached, checkpoint
 
 VERSIONS_SCHEMA = (
@@ -77,7 +77,7 @@ def adapt_classifier(
     verdicts = usable_reports(reports).select(
         "report_id", "message_id", "label", day_of("received_at").alias("day")
     )
-    return launch(verdicts.writeStream.foreachBatch(learn_batch), output, interval)
+    return launch_batches(verdicts, learn_batch, output, interval)
 
 
 def adaptation_history(spark: SparkSession, output: str) -> DataFrame:

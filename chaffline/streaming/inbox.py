@@ -16,7 +16,7 @@ from chaffline.operators.reports import readable_messages
 from chaffline.sources.ledger import Ledger, days_in
 from chaffline.sources.models import load_classifier
 from chaffline.sources.stored_table import StoredTable
-from chaffline.streaming.launch import launch
+from chaffline.streaming.launch import launch_batches
 from chaffline.workspace import cached
 
 UNREADABLE = "unreadable"
@@ -38,7 +38,7 @@ def route_messages(
         _routes(batch.sparkSession, output).add(routed)
 
     messages = inbox.select("message_id", day_of("received_at").alias("day"), "text")
-    return launch(messages.writeStream.foreachBatch(file_batch), output, interval)
+    return launch_batches(messages, file_batch, output, interval)
 
 
 def routed_messages(spark: SparkSession, output: str) -> DataFrame:
@@ -72,7 +72,7 @@ def count_hourly_spam(
             "text",
         )
     )
-    return launch(messages.writeStream.foreachBatch(count_batch), output, interval)
+    return launch_batches(messages, count_batch, output, interval)
 
 
 def hourly_spam_counts(spark: SparkSession, output: str) -> DataFrame:

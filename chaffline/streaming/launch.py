@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+RESIZE_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def launch(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a batch every ``interval``, such as "1 minute"; without one, catch up and stop.
@@ -13,3 +18,17 @@ def launch(writer: DataStreamWriter, output: str, interval: str | None) -> Strea
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return writer.trigger(**trigger).start(checkpointLocation=f"{output}/progress")
+
+
+def launch_batches(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, interval: str | None
+) -> StreamingQuery:
+    """:func:`launch` a stream that hands each batch, with its number, to a function."""
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        # Otherwise even a tiny batch is cached in all the shuffle partitions, and each later step
+        # runs that many tasks. The session is the stream's own copy, not the caller's.
+        batch.sparkSession.conf.set(RESIZE_CACHES_SETTING, "true")
+        handle(batch, batch_id)
+
+    return launch(rows.writeStream.foreachBatch(handle_batch), output, interval)

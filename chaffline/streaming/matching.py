@@ -19,7 +19,7 @@ from chaffline.functions.times import day_of
 from chaffline.operators.joins import narrow_to_ids, skew_aware_join
 from chaffline.operators.reports import readable_messages, usable_reports
 from chaffline.sources.ledger import Ledger, days_in
-from chaffline.streaming.launch import launch
+from chaffline.streaming.launch import launch_batches
 from chaffline.workspace import cached, concurrently
 
 REPORT_WINDOW_DAYS = 7
@@ -57,7 +57,7 @@ def match_reports(
 
     first, second = (rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
     both = first.unionByName(second, allowMissingColumns=True)
-    return launch(both.writeStream.foreachBatch(match_batch), output, interval)
+    return launch_batches(both, match_batch, output, interval)
 
 
 def matched_examples(spark: SparkSession, output: str) -> DataFrame:

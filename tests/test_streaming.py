@@ -20,6 +20,8 @@ from chaffline.sources.tables import SCHEMAS, records_table, stream_table, table
 from chaffline.streaming import aggregates, watch
 from chaffline.streaming.corpus import ingested_corpus
 from chaffline.streaming.inbox import route_messages, routed_messages
+from chaffline.streaming.launch import RESIZE_CACHES_SETTING, launch_batches
+from chaffline.workspace import cached
 from tests.compare import assert_rows, pairwise_auc, rows_of
 from tests.crashes import crash_on_call
 from tests.made_up import (
@@ -71,6 +73,21 @@ def only(*names: str) -> dict[str, list[tuple]]:
     return {name: TABLES[name] for name in names}
 
 
+def test_a_small_batch_is_cached_in_few_partitions(spark, land, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 200)
+    configure(RESIZE_CACHES_SETTING, "false")
+    partitions = []
+
+    def measure(batch, _batch_id):
+        with cached(batch.distinct()) as rows:
+            partitions.append(rows.rdd.getNumPartitions())
+
+    land("cars", TABLES["cars"])
+    stream = stream_table(spark, str(tmp_path / "cars"), "cars")
+    launch_batches(stream, measure, str(tmp_path / "out"), None).awaitTermination()
+    assert partitions == [1] and spark.conf.get(RESIZE_CACHES_SETTING) == "false"
+
+
 def test_corpus_ingest(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
