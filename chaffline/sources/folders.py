@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -65,18 +67,25 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not publish {draft} as {path}")
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new JSON file that readers see either whole or not at all."""
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden place to write to, which becomes ``path`` if the block ends without an error."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, draft)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(f"{json.dumps(content, indent=2)}\n".encode())
-    finally:
-        stream.close()
+    yield draft
     publish(spark, draft, path)
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON file that readers see either whole or not at all."""
+    with drafting(spark, path) as draft:
+        file_system, location = _resolve(spark, draft)
+        stream = file_system.create(location, False)
+        try:
+            stream.write(f"{json.dumps(content, indent=2)}\n".encode())
+        finally:
+            stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     file_system, location = _resolve(spark, path)
