@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -60,20 +61,24 @@ def bounded_slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slic
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, min_rows: int
+    batches: Iterable[pa.RecordBatch], key: str, min_rows: int, max_group: float = math.inf
 ) -> Iterator[pa.RecordBatch]:
-    """Re-cut batches that are sorted by a non-null integer so that no key spans two of them."""
-    held, n_held = [], 0
+    """Re-cut batches that are sorted by a non-null integer so that no key spans two of them.
+
+    Only a key with more than ``max_group`` rows may still be cut.
+    """
+    held = None
     for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group and n_held + last_group >= min_rows:
-            yield pa.concat_batches([*held, batch[:last_group]])
-            held, n_held, batch = [], 0, batch[last_group:]
-        held.append(batch)
-        n_held += len(batch)
-    if held:
-        yield pa.concat_batches(held)
+        held = batch if held is None else pa.concat_batches([held, batch])
+        if len(held) >= min_rows:
+            keys = held[key].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            cut = len(held) if len(held) - cut > max_group else cut
+            if cut:
+                yield held[:cut]
+                held = held[cut:]
+    if held is not None and len(held):
+        yield held
 
 
 def spare_name() -> str:

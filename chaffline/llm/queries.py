@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaffline.llm import byte_bpe, packing, simhash, token_files
+from chaffline.llm import (
+    byte_bpe,
+    embedding_dedup,
+    packing,
+    quality,
+    simhash,
+    substrings,
+    token_files,
+    top_k,
+    toxicity,
+)
+from chaffline.llm.examples import is_held_out
 from chaffline.llm.tables import read_table
 from chaffline.llm.tokenizing import vocabulary_file
 from chaffline.workspace import new_folder
@@ -15,6 +26,15 @@ STORAGE_TOKENIZER, STORAGE_END_ID = "byte_bpe_50k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# Whose labels each classifier never sees: a modulus and a remainder for the checksum of the id.
+QUALITY_HELD_OUT = (4, 2)
+TOXICITY_HELD_OUT = (3, 1)
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near copies within its label, its group, and whether it stays."""
+    return embedding_dedup.embedding_groups(read_table(spark, data_dir, "embeddings"))
+
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the first document of its group of near copies."""
@@ -22,6 +42,59 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what good text compresses like, and score every document."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(*QUALITY_HELD_OUT)
+    model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= quality.CUTOFF).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the toxicity classifier, and score every document.
+
+    ``predicted`` holds the score against one cutoff, ``flagged`` against that of the language.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(*TOXICITY_HELD_OUT)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.fit_toxicity_model(docs, labels).score(docs)
+    predicted = (F.col("score") >= toxicity.CUTOFF).cast("int").alias("predicted")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged"
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of those it keeps."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept_text = F.coalesce("kept_text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(kept_text, r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return substrings.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+SUBSTRING_DEDUP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), windows AS (
+    SELECT *, count(*) OVER ahead = 35 AS is_whole, md5(string_agg(word, ' ') OVER ahead) AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), marked AS (
+    SELECT *, is_whole AND count(*) OVER (PARTITION BY passage) > 1 AS is_repeat FROM windows
+), covered AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
+    FROM marked
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def token_id_files(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -61,3 +134,27 @@ def byte_bpe_round_trip(
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def exact_top_matches(
+    spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20, scale: int = 64
+) -> DataFrame:
+    """For the embeddings whose id is a multiple of ``query_every``, the best of all the others."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", top_k.quantized("embedding", scale).alias("vector")
+    )
+    return top_k.top_matches(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+EXACT_TOP_MATCHES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 20
+"""

@@ -34,7 +34,7 @@ MAX_DISTANCE = 4
 BUCKET_LIMIT = 1024
 
 SHINGLES_AT_ONCE = 65_535
-VARIANTS_AT_ONCE = 200_000
+VARIANTS_AT_ONCE = 50_000
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
