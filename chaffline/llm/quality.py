@@ -95,7 +95,8 @@ def _segments(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     n_parts = -(-lengths // SEGMENT_BYTES)
     owners, parts = places_in_runs(n_parts)
     starts = offsets[owners] + lengths[owners] * parts // n_parts[owners]
-    return binary_rows(data, np.r_[starts, len(data)]).to_pylist(), owners, lengths
+    segments = binary_rows(data, np.r_[starts, len(data)]).to_numpy(zero_copy_only=False)
+    return segments.tolist(), owners, lengths
 
 
 def _trained(texts: pa.Array) -> bytes:

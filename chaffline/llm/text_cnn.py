@@ -12,6 +12,7 @@ Li and others (2017) suggest, and all filters start out listening to it.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -31,6 +32,7 @@ PREFIX_BYTES = (4, 5, 6, 7, 8)
 
 PLACES_AT_ONCE = 32_768
 PRIOR_DOCUMENTS = 8
+CENTRING_TEXTS = 256
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,7 @@ class Architecture:
     channels: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    epochs: int = 4
-    min_steps: int = 150
+    epochs: int = 2
     batch_texts: int = 32
     step_size: float = 0.05
     table_step_size: float = 0.05
@@ -99,8 +100,17 @@ class TextCnn:
 
     @classmethod
     def fit(cls, sentences: Sentences, labels: np.ndarray, shape: Architecture) -> TextCnn:
-        """Minimise the log loss with AdaGrad."""
+        """Minimise the log loss with AdaGrad.
+
+        The output weights stay positive, so harmless words can never excuse the rest of a text.
+        """
         network = cls(shape, _evidence(sentences, labels, 1 << shape.table_bits))
+        if not len(labels):
+            return network
+        prior = np.log((labels.sum() + 1) / ((~labels).sum() + 1))
+        first_texts = sentences.take(np.arange(len(labels))[:CENTRING_TEXTS])
+        network.output_bias += prior - network.margins(first_texts).mean()
+
         dense = (network.filters, network.filter_bias, network.output, network.output_bias)
         squares = [np.full_like(weights, 1e-6) for weights in dense]
         table_squares = np.full(len(network.table), 1e-6, np.float32)
@@ -109,6 +119,7 @@ class TextCnn:
             for weights, square, gradient in zip(dense, squares, gradients):
                 square += gradient**2
                 weights -= shape.step_size * gradient / np.sqrt(square)
+            np.maximum(network.output, 0, out=network.output)
             table_squares[rows] += (row_gradients**2).mean(axis=1)
             scales = shape.table_step_size / np.sqrt(table_squares[rows])
             network.table[rows] -= scales[:, None] * row_gradients
@@ -174,9 +185,7 @@ def _evidence(sentences: Sentences, labels: np.ndarray, n_rows: int) -> np.ndarr
     return np.maximum(ones - zeros, 0)
 
 
-def _batches(n_texts: int, shape: Architecture) -> list[np.ndarray]:
-    random, batches = np.random.default_rng(shape.seed), []
-    per_epoch = -(-n_texts // shape.batch_texts)
-    while n_texts and len(batches) < max(shape.min_steps, shape.epochs * per_epoch):
-        batches += np.array_split(random.permutation(n_texts), per_epoch)
-    return batches
+def _batches(n_texts: int, shape: Architecture) -> Iterator[np.ndarray]:
+    random = np.random.default_rng(shape.seed)
+    for _ in range(shape.epochs):
+        yield from np.array_split(random.permutation(n_texts), -(-n_texts // shape.batch_texts))
