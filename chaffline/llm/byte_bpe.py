@@ -54,11 +54,8 @@ def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> TextE
     """An encoder that runs each match of the pattern through the transducer."""
     transduce, matches = Transducer(ranks).encode, regex.compile(pattern).finditer
 
-    def encode(fragments: list[str]) -> list[list[int]]:
-        return [
-            [token for match in matches(fragment) for token in transduce(match[0].encode())]
-            for fragment in fragments
-        ]
+    def encode(fragment: str) -> list[int]:
+        return [token for match in matches(fragment) for token in transduce(match[0].encode())]
 
     return TextEncoder(encode, cut=pattern == SPLIT_PATTERN)
 

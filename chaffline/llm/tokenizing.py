@@ -8,9 +8,10 @@ fragments are mostly single words, which repeat, so a bounded memo answers nearl
 from __future__ import annotations
 
 import os
+import re
 import string
-from array import array
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,45 +19,37 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from chaffline.llm.batches import binary_rows, flat_bytes, per_worker
+from chaffline.llm.batches import binary_rows, flat_bytes, offsets_of, per_worker
+from chaffline.llm.memo import Memo
 from chaffline.llm.words import WHITE_SPACE, is_one_of
 
 ID_TYPE = np.dtype("<u4")
-TOKENIZE_BYTES = 1 << 21
-
-MEMO_FRAGMENTS = 690_000
-MEMO_FRAGMENT_BYTES = 48
-FRAGMENTS_AT_ONCE = 2048
+TOKENIZE_BYTES = 1 << 20
 
 # Bytes that may begin a white-space character: controls, the space and four UTF-8 lead bytes.
 MAYBE_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 CLAUSE_ENDS = b".,;:!?"
+ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+ACCENTED_LEAD, ACCENTED_TAILS = ACCENTED.encode()[0], ACCENTED.encode()[1::2]
+LETTERS = string.ascii_letters + ACCENTED
 
 # Holds every kind of cut, to try out whether a tokenizer ignores them.
-PROBE = "One, two:three.\nIt's  4 o'clock!\n\n\tÉté  \n x?y;z... of the end.\r\n(No) 12 345 "
-
-EncodeFragments = Callable[[list[str]], list[list[int]]]
+PROBE = "One, two:three.\nIt's  4 o'clock!\n\n\tÉté,  \n x?y;z... of the end.\r\n(No) 12 345 "
 
 
 class TextEncoder:
-    """Encodes columns of text, given a function that encodes a list of fragments."""
-
-    def __init__(self, encode_fragments: EncodeFragments, cut: bool = True) -> None:
-        self._encode_fragments, self._cut = encode_fragments, cut
-        self._memo: dict[bytes, bytes] = {}
+    """Encodes columns of text, given a function that encodes one fragment."""
 
-    @classmethod
-    def checked(cls, encode_fragments: EncodeFragments) -> TextEncoder:
-        """An encoder that cuts texts only if that leaves the ids of a probe unchanged."""
-        ids, _ = cls(encode_fragments).encode(pa.array([PROBE]))
-        return cls(encode_fragments, cut=[ids.tolist()] == encode_fragments([PROBE]))
+    def __init__(self, encode_fragment: Callable[[str], list[int]], cut: bool = True) -> None:
+        self._encode_fragment, self._cut = encode_fragment, cut
+        self._memo = Memo(self._encode_new)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by any ``end_id``, and their offsets. Null is empty."""
         data, offsets = flat_bytes(texts)
         cuts = _sure_splits(data, offsets) if self._cut else np.unique(offsets)
         fragments = binary_rows(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(fragments.dictionary.to_pylist()), pa.large_binary())
+        encoded = self._memo.look_up(fragments.dictionary)
         packed, starts = flat_bytes(encoded.take(fragments.indices))
         ids = packed.view(ID_TYPE)
         bounds = starts[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
@@ -64,22 +57,11 @@ class TextEncoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        memo = self._memo
-        packed = list(map(memo.get, fragments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), FRAGMENTS_AT_ONCE):
-            places = missing[start : start + FRAGMENTS_AT_ONCE]
-            if len(memo) > MEMO_FRAGMENTS:
-                # Common words are met early, so the latest entries are the least useful.
-                for _ in range(len(memo) // 4):
-                    memo.popitem()
-            texts = [fragments[place].decode(errors="replace") for place in places]
-            for place, ids in zip(places, self._encode_fragments(texts)):
-                packed[place] = array("I", ids).tobytes()
-                if len(fragments[place]) <= MEMO_FRAGMENT_BYTES:
-                    memo[fragments[place]] = packed[place]
-        return packed
+    def _encode_new(self, fragments: pa.Array) -> pa.Array:
+        raw = fragments.to_numpy(zero_copy_only=False)
+        lists = [self._encode_fragment(fragment.decode(errors="replace")) for fragment in raw]
+        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        return binary_rows(ids, offsets_of(list(map(len, lists))))
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -93,7 +75,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 def library_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], TextEncoder]:
     """A task's way to the encoder for a ``tokenizers`` file, which executors need not have.
 
-    No special tokens are added, and their names in a text are ordinary text.
+    No special tokens are added, and their names in a text are ordinary text. A tokenizer that does
+    not split where texts are cut is given whole texts, which is right but several times slower.
     """
     return per_worker(spark, _from_definition, Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -106,18 +89,42 @@ def _from_definition(definition: str) -> TextEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(fragments: list[str]) -> list[list[int]]:
-        encodings = tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def spelled(text: str) -> str:
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer:
+            text = "".join(word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return text
+
+    # Normalising and splitting cost thrice as much as merging. On a plain word they only respell
+    # each letter, so they are run once per letter and the word goes straight to the model.
+    spelling = {ord(letter): spelled(letter) for letter in LETTERS}
+    spelling[ord(" ")] = spelled(" a").removesuffix(spelled("a"))
+    is_plain, merge = re.compile(f" ?[{LETTERS}]+").fullmatch, tokenizer.model.tokenize
+
+    def encode_fragment(text: str) -> list[int]:
+        if is_plain(text):
+            return [token.id for token in merge(text.translate(spelling))]
+        return encode(text)
 
-    return TextEncoder.checked(encode)
+    by_fragment = TextEncoder(encode_fragment)
+    only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    if only_special and by_fragment.encode(pa.array([PROBE]))[0].tolist() == encode(PROBE):
+        return by_fragment
+    return TextEncoder(encode, cut=False)
 
 
 def _sure_splits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Before the last character of a run of white space, and between a letter and a clause end."""
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = is_one_of(data[:-1], WHITE_SPACE) & ~is_one_of(data[1:], MAYBE_SPACE)
-    letters = string.ascii_letters.encode()
-    cut[1:-1] |= is_one_of(data[:-1], letters) & is_one_of(data[1:], CLAUSE_ENDS)
+    # What follows a text's last byte belongs to another text.
+    cut[offsets - 1] = False
+    ends = 2 + np.flatnonzero(is_one_of(data[2:], CLAUSE_ENDS))
+    accented = (data[ends - 2] == ACCENTED_LEAD) & is_one_of(data[ends - 1], ACCENTED_TAILS)
+    cut[ends[accented | is_one_of(data[ends - 1], string.ascii_letters.encode())]] = True
     cut[offsets] = True
     return np.flatnonzero(cut)
