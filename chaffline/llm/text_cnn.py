@@ -148,19 +148,18 @@ class TextCnn:
 
     def _forward(self, sentences: Sentences, locate: bool) -> tuple:
         """The padded words, their windows, and each text's pooled responses and their places."""
-        # Blanks follow each text, so no window holds words of two. A blank is word -1, all zeros.
-        words = np.insert(sentences.words, np.repeat(sentences.bounds[1:], self.reach), -1)
+        # Blanks surround each text, so no window holds words of two. A blank is word -1, all zeros.
+        words = np.insert(sentences.words, np.repeat(sentences.bounds, self.reach), -1)[1:]
         starts = sentences.bounds[:-1] + self.reach * np.arange(len(sentences.bounds) - 1)
         embeddings = sum(self.table.take(rows, axis=0) for rows in sentences.rows)
         embeddings = np.pad(embeddings / len(sentences.rows), ((0, 1), (0, 0)))
-        flat = embeddings.take(np.r_[words, [-1] * self.reach], axis=0).ravel()
+        flat = embeddings.take(words, axis=0).ravel()
         windows = sliding_window_view(flat, self.filters.shape[1])[:: self.shape.channels]
 
         pooled = np.full((len(starts), len(self.filters)), -np.inf, np.float32)
         peaks = np.zeros(pooled.shape, np.int64)
-        n_places = len(words) - self.reach + 1
-        for low in range(0, n_places, PLACES_AT_ONCE):
-            high = min(low + PLACES_AT_ONCE, n_places)
+        for low in range(0, len(windows), PLACES_AT_ONCE):
+            high = min(low + PLACES_AT_ONCE, len(windows))
             responses = self.filters @ windows[low:high].copy().T
             texts = np.arange(starts.searchsorted(low, "right") - 1, starts.searchsorted(high))
             cuts = np.maximum(starts[texts] - low, 0)
