@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from itertools import pairwise
 
-MAX_ARCS = 250_000
+MAX_ARCS = 400_000
 
 Tokens = tuple[int, ...]
 # The bytes not yet emitted, and the last token in the encoding of each of their prefixes.
