@@ -20,18 +20,18 @@ BANDS_IN_ANY_SESSION = 512
 SAMPLED_PER_BAND = 32
 
 
-def with_bands(rows: DataFrame, score: str, by: Sequence[str]) -> tuple[DataFrame, list[float]]:
-    """Add ``band``, which rises with the score within a group; also list the most common scores.
+def with_bands(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """Add ``band``, which rises with the score within a group.
 
     A sample of fixed size finds the groups that are larger than a band, and the quantiles of their
-    scores. A smaller group stays in one band. Equal scores cannot be parted, so those that would
-    fill a band alone are returned for the caller to merge. ``score`` must not be null or NaN.
+    scores. A smaller group stays in one band. Equal scores cannot be parted, so the caller should
+    have merged them. ``score`` must not be null or NaN.
     """
     n_rows = rows.count()
     most = max(BANDS_IN_ANY_SESSION, BANDS_PER_TASK * task_count(rows.sparkSession))
     bands = min(n_rows // ROWS_PER_BAND, most)
     if bands < 2:
-        return rows.withColumn("band", F.lit(0)), []
+        return rows.withColumn("band", F.lit(0))
 
     hashed = rows.withColumn("_group", F.xxhash64(F.lit(SEED), *by))
     share = min(1.0, bands * SAMPLED_PER_BAND / n_rows)
@@ -43,7 +43,7 @@ def with_bands(rows: DataFrame, score: str, by: Sequence[str]) -> tuple[DataFram
     cuts = sorted({-math.inf, 0.0, math.inf, *scores[::SAMPLED_PER_BAND].tolist()})
     cut = Bucketizer(splits=cuts, inputCol=score, outputCol="_bucket").transform(hashed)
     band = F.when(is_among("_group", large), F.col("_bucket").cast("int")).otherwise(0)
-    return cut.select(*rows.columns, band.alias("band")), _frequent(scores)
+    return cut.select(*rows.columns, band.alias("band"))
 
 
 def _frequent(sampled: np.ndarray) -> list:

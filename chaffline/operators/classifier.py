@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -14,8 +16,9 @@ from chaffline.functions.labels import is_binary
 from chaffline.functions.text import tokens
 from chaffline.functions.vectors import verdict_columns
 from chaffline.operators.blocks import ExampleBlocks, example_blocks
-from chaffline.operators.embedding import WordVectors, broadcast_average, mean_vectors
+from chaffline.operators.embedding import BroadcastAverage, WordVectors, mean_vectors
 from chaffline.operators.logistic import fit_logistic
+from chaffline.operators.matrices import to_matrix
 from chaffline.operators.scoring import LinearModel, text_margins
 from chaffline.operators.skip_gram import SkipGram, fit_word_vectors
 from chaffline.workspace import cached, checkpoint
@@ -69,13 +72,19 @@ def labelled_sentences(examples: DataFrame) -> DataFrame:
     return usable.withColumn("tokens", tokens("text")).drop("text")
 
 
+@contextmanager
 def sentence_blocks(
     sentences: DataFrame, vectors: WordVectors, precision: type = np.float32
-) -> AbstractContextManager[ExampleBlocks]:
+) -> Iterator[ExampleBlocks]:
     """The sentences' mean vectors, packed for fitting. Single precision halves their cache."""
-    if not vectors.can_broadcast():
-        return example_blocks(mean_vectors(sentences, vectors), vectors.width)
-    average = broadcast_average(vectors)
-    return example_blocks(
-        sentences, vectors.width, "tokens", lambda tokens: average(tokens).astype(precision, "C")
-    )
+    with ExitStack() as held:
+        if vectors.can_broadcast():
+            column, means = "tokens", held.enter_context(closing(BroadcastAverage(vectors)))
+        else:
+            sentences = mean_vectors(sentences, vectors)
+            column, means = "features", partial(to_matrix, width=vectors.width)
+        yield held.enter_context(
+            example_blocks(
+                sentences, vectors.width, column, lambda lists: means(lists).astype(precision, "C")
+            )
+        )

@@ -1,10 +1,10 @@
 """Exact threshold metrics: ROC area, ROC points, average precision and the best F-measure.
 
-All of them need running counts in score order. A window over a whole classifier would put its log
-in one task, so scores are cut into bands at their quantiles. The window runs inside each band, and
-a second one over the band totals supplies the counts of the bands above. A score so common that it
-would swamp its band is merged into one row beforehand. Bands only balance the work: any cuts give
-the same result, and the scores are shuffled once.
+All of them need running counts in score order. The input is read once and reduced to counts per
+group and distinct score, so no score can be common enough to swamp a task. A window over a whole
+classifier would still be one task, so scores are cut into bands at their quantiles. The window runs
+inside each band, and a second one over the band totals supplies the counts of the bands above.
+Bands only balance the work: any cuts give the same result.
 
 A row counts if its ``label`` is 0 or 1 and it has a score. Higher scores mean label 1.
 """
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaffline.functions.labels import HAM, SPAM, is_binary
-from chaffline.functions.literals import is_among
 from chaffline.operators.bands import with_bands
 from chaffline.operators.ranking import first_rows_per_group
+from chaffline.workspace import checkpoint
 
 
 def is_ranked(score: str) -> Column:
@@ -41,14 +41,10 @@ def roc_auc(
     ``once_per`` names an id whose repeats within a group are copies, to be counted once.
     """
     counts = ["n_pos", "n_neg", *(also_count or ())]
-    rows, common = _in_bands(scored, score, by, also_count, once_per)
-    rows = _with_lane(_merge_common(rows, common, by, counts, once_per), by)
-    if once_per:
-        # Copies share a band, so the window's shuffle can serve to drop them too.
-        rows = rows.repartition("lane").distinct()
+    rows = _with_lane(_in_bands(scored, score, by, also_count, once_per), by)
 
-    # The lead is the number of pairs in the right order minus the number in the wrong order. Tied
-    # rows are in each other's frames, so they cancel out.
+    # The lead is the number of pairs in the right order minus the number in the wrong order. A score
+    # is in its own frame, so tied pairs cancel out.
     pos, neg = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
     at_or_above = Window.partitionBy("lane", *by, "band").orderBy(F.desc("threshold"))
     lead_in_band = neg * F.sum("n_pos").over(at_or_above) - pos * F.sum("n_neg").over(at_or_above)
@@ -72,8 +68,7 @@ def roc_auc_with_error(scored: DataFrame, score: str, by: Sequence[str] = ()) ->
     class the placements average to the area, and their spread gives its error, which is null unless
     each class has two rows.
     """
-    at_threshold = ["lane", *by, "band", "threshold", "tp", "fp", "all_pos", "all_neg"]
-    ties = _running_counts(scored, score, by).groupBy(*at_threshold).agg(*_sums("n_pos", "n_neg"))
+    ties = _running_counts(scored, score, by)
     pos, neg = F.col("n_pos"), F.col("n_neg")
     spam_placement = 1 - F.try_divide(F.col("fp") - neg / 2, "all_neg")
     ham_placement = F.try_divide(F.col("tp") - pos / 2, "all_pos")
@@ -96,18 +91,7 @@ def roc_auc_with_error(scored: DataFrame, score: str, by: Sequence[str] = ()) ->
 
 def roc_points(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ROC curve, with one point per distinct score. No end points are added."""
-    return (
-        _running_counts(scored, score, by)
-        .where("ends_tie")
-        .select(
-            *by,
-            "threshold",
-            "tp",
-            "fp",
-            F.try_divide("tp", "all_pos").alias("tpr"),
-            F.try_divide("fp", "all_neg").alias("fpr"),
-        )
-    )
+    return _running_counts(scored, score, by).select(*by, "threshold", "tp", "fp", *_rates())
 
 
 def average_precision(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -149,20 +133,34 @@ def threshold_at_false_alarm_rate(
 ) -> DataFrame:
     """Each group's ROC point that catches the most spam while flagging at most ``rate`` of the ham.
 
-    Of equals, the highest threshold wins. A group that lacks a class or such a point has no row.
+    Of equals, the highest threshold wins. A group that lacks a class or such a point is best left
+    to flag nothing, which shows as a null threshold with ``tp`` and ``fp`` of 0.
     """
-    allowed = roc_points(scored, score, by).where((F.col("fpr") <= rate) & (F.col("tp") > 0))
-    best = first_rows_per_group(allowed, by, [F.desc("tp"), F.desc("threshold")], 1)
-    return best.drop("position")
+    allowed = (F.try_divide("fp", "all_neg") <= rate) & (F.col("n_pos") > 0)
+    points = _running_counts(scored, score, by, every_group=True).withColumns(
+        {
+            "threshold": F.when(allowed, F.col("threshold")),
+            "tp": F.when(allowed, F.col("tp")).otherwise(0),
+            "fp": F.when(allowed, F.col("fp")).otherwise(0),
+        }
+    )
+    best = first_rows_per_group(points, by, [F.desc("tp")], 1)
+    return best.select(*by, "threshold", "tp", "fp", *_rates())
+
+
+def _rates() -> list[Column]:
+    return [F.try_divide("tp", "all_pos").alias("tpr"), F.try_divide("fp", "all_neg").alias("fpr")]
 
 
-def _running_counts(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
-    """The counted rows, each with its score as ``threshold`` and its own ``n_pos`` and ``n_neg``.
+def _running_counts(
+    scored: DataFrame, score: str, by: Sequence[str], every_group: bool = False
+) -> DataFrame:
+    """Each group's distinct scores as ``threshold``, with their own ``n_pos`` and ``n_neg``.
 
     ``tp`` and ``fp`` count the group's rows at or above the threshold, and ``all_pos`` and
-    ``all_neg`` all its rows. ``ends_tie`` marks one row for each distinct threshold.
+    ``all_neg`` all its rows. With ``every_group``, rows that don't count leave a row of zeros.
     """
-    rows, common = _in_bands(scored.where(is_ranked(score)), score, by)
+    rows = _in_bands(scored if every_group else scored.where(is_ranked(score)), score, by)
     # What a band needs to know about the other bands reaches it as an extra row that sorts first.
     whole_group = Window.partitionBy(*by)
     openers = (
@@ -178,7 +176,6 @@ def _running_counts(scored: DataFrame, score: str, by: Sequence[str]) -> DataFra
         )
     )
     downwards = Window.partitionBy("lane", *by, "band").orderBy(F.desc_nulls_first("threshold"))
-    rows = _merge_common(rows, common, by, ["n_pos", "n_neg"])
     return (
         _with_lane(rows.unionByName(openers, allowMissingColumns=True), by)
         .withColumns(
@@ -187,7 +184,6 @@ def _running_counts(scored: DataFrame, score: str, by: Sequence[str]) -> DataFra
                 "fp": F.sum("n_neg").over(downwards),
                 "all_pos": F.max("all_pos").over(downwards),
                 "all_neg": F.max("all_neg").over(downwards),
-                "ends_tie": ~F.lead("threshold").over(downwards).eqNullSafe(F.col("threshold")),
             }
         )
         .where(F.col("threshold").isNotNull())
@@ -200,8 +196,8 @@ def _in_bands(
     by: Sequence[str],
     also_count: Mapping[str, Column] | None = None,
     once_per: str | None = None,
-) -> tuple[DataFrame, list[float]]:
-    """Rows with ``threshold``, ``band`` and counts of 0 or 1, and the scores that fill a band."""
+) -> DataFrame:
+    """The counts of each group and ``threshold``, with their ``band``."""
     ranked = is_ranked(score)
     conditions = {"n_pos": F.col("label") == SPAM, "n_neg": F.col("label") == HAM}
     conditions.update(also_count or {})
@@ -212,7 +208,10 @@ def _in_bands(
         F.when(ranked, F.col(score) + 0.0).otherwise(0.0).alias("threshold"),
         *(F.when(ranked & met, 1).otherwise(0).alias(name) for name, met in conditions.items()),
     )
-    return with_bands(rows, "threshold", by)
+    if once_per:
+        rows = rows.distinct()
+    counts = rows.groupBy(*by, "threshold").agg(*_sums(*conditions))
+    return with_bands(checkpoint(counts), "threshold", by)
 
 
 def _with_lane(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -220,21 +219,6 @@ def _with_lane(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.withColumn("lane", F.xxhash64(*by, "band"))
 
 
-def _merge_common(
-    rows: DataFrame,
-    common: Sequence[float],
-    by: Sequence[str],
-    counts: Sequence[str],
-    once_per: str | None = None,
-) -> DataFrame:
-    if not common:
-        return rows
-    is_common = is_among("threshold", common)
-    tied = rows.where(is_common).distinct() if once_per else rows.where(is_common)
-    merged = tied.groupBy(*by, "band", "threshold").agg(*_sums(*counts))
-    return rows.where(~is_common).unionByName(merged, allowMissingColumns=True)
-
-
 def _in_higher_bands(count: str, by: Sequence[str]) -> Column:
     return F.sum(count).over(Window.partitionBy(*by).orderBy(F.desc("band"))) - F.col(count)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,7 +58,7 @@ def mean_vectors(texts: DataFrame, vectors: WordVectors) -> DataFrame:
     """
     if not vectors.can_broadcast():
         return _means_by_join(texts, vectors)
-    average = broadcast_average(vectors)
+    average = BroadcastAverage(vectors)
 
     @F.arrow_udf("array<double>")
     def mean_vector(tokens: pa.Array) -> pa.Array:
@@ -68,23 +67,27 @@ def mean_vectors(texts: DataFrame, vectors: WordVectors) -> DataFrame:
     return texts.withColumn("features", mean_vector("tokens")).drop("tokens")
 
 
-def broadcast_average(vectors: WordVectors) -> Callable[[pa.Array], np.ndarray]:
-    """Broadcast the vectors, and return a task's function from token lists to their means."""
-    if not vectors.can_broadcast():
-        raise ValueError(f"{vectors.n_words} word vectors are over the broadcast budget")
-    stored = vectors.table.select("word", "vector").toArrow()
-    # A last row of zeros stands for unknown tokens.
-    padded = np.pad(to_matrix(stored["vector"], vectors.width), ((0, 1), (0, 0)))
-    context = vectors.table.sparkSession.sparkContext
-    shared = context.broadcast((stored["word"].combine_chunks(), padded))
-
-    def average(tokens: pa.Array) -> np.ndarray:
-        words, matrix = shared.value
+class BroadcastAverage:
+    """Broadcasts the vectors, and is a task's function from token lists to their means."""
+
+    def __init__(self, vectors: WordVectors) -> None:
+        if not vectors.can_broadcast():
+            raise ValueError(f"{vectors.n_words} word vectors are over the broadcast budget")
+        stored = vectors.table.select("word", "vector").toArrow()
+        # A last row of zeros stands for unknown tokens.
+        padded = np.pad(to_matrix(stored["vector"], vectors.width), ((0, 1), (0, 0)))
+        context = vectors.table.sparkSession.sparkContext
+        self._shared = context.broadcast((stored["word"].combine_chunks(), padded))
+
+    def __call__(self, tokens: pa.Array) -> np.ndarray:
+        words, matrix = self._shared.value
         found = pc.index_in(tokens.flatten(), value_set=words).fill_null(len(words)).to_numpy()
         lengths = tokens.value_lengths().fill_null(0).to_numpy()
         return summed_rows(matrix, found, lengths) / np.maximum(lengths, 1)[:, None]
 
-    return average
+    def close(self) -> None:
+        """Free the vectors everywhere, once no plan needs them."""
+        self._shared.destroy()
 
 
 def _means_by_join(texts: DataFrame, vectors: WordVectors) -> DataFrame:

@@ -132,8 +132,13 @@ def threshold_at_false_alarm_rate(
 
 
 THRESHOLD_AT_FALSE_ALARM_RATE_SQL = f"""
-SELECT * FROM ({ROC_CURVE_POINTS_SQL}) WHERE fpr <= 0.01 AND tp > 0
-QUALIFY row_number() OVER (PARTITION BY classifier ORDER BY tp DESC, fp) = 1
+WITH best AS (
+    SELECT * FROM ({ROC_CURVE_POINTS_SQL}) WHERE fpr <= 0.01 AND tp > 0
+    QUALIFY row_number() OVER (PARTITION BY classifier ORDER BY tp DESC, fp) = 1
+)
+SELECT classifier, threshold, coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp,
+       coalesce(tpr, 0 / nullif(n_pos, 0)) AS tpr, coalesce(fpr, 0 / nullif(n_neg, 0)) AS fpr
+FROM ({ROC_AUC_SQL}) LEFT JOIN best USING (classifier)
 """
 
 

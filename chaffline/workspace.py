@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -68,6 +69,16 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def memory_limits(spark: SparkSession) -> tuple[int, float]:
+    """The smallest heap among the session's processes, and the most that an action may return."""
+    context = spark.sparkContext
+    heap_bytes = context._jvm.Runtime.getRuntime().maxMemory()
+    if not context._jsc.isLocal():
+        heap_bytes = min(heap_bytes, context._jsc.sc().executorMemory() << 20)
+    result_bytes = context._jsc.getConf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
+    return heap_bytes, result_bytes or math.inf
+
+
 def concurrently(
     spark: SparkSession,
     work: Callable[[Item], Result],

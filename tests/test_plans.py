@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from chaffline.operators import curves
 from chaffline.plans import cars, corpus, evaluation, features, inbox, totals, words
+from chaffline.sources.tables import read_table
 from tests.compare import assert_rows, plan_of
 
 
@@ -75,3 +77,17 @@ def test_the_worst_mistakes_are_limited_before_the_shuffle(spark, awkward_dir):
 )
 def test_large_input_meets_no_single_task_broadcast_or_cross_join(spark, awkward_dir, job):
     assert not re.search("SinglePartition|Broadcast|Cartesian", plan_of(job(spark, awkward_dir)))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("measure", [curves.roc_auc, curves.roc_points])
+def test_exact_curves_read_their_scores_once(spark, awkward_dir, measure):
+    log, n_read = read_table(spark, awkward_dir, "score_log"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    measure(log.mapInArrow(counted, log.schema), "probability", ["classifier"]).collect()
+    assert n_read.value == log.count()
