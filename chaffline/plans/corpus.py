@@ -11,17 +11,12 @@ from chaffline.functions.times import week_of, within_days
 from chaffline.operators import corpus
 from chaffline.operators.reports import latest_labels, reported_examples, usable_reports
 from chaffline.plans.shared_sql import MESSAGES, RECORDS
-from chaffline.sources.stored_table import StoredTable
 from chaffline.sources.tables import read_table, table_path, write_table
-from chaffline.sources.text_files import read_lines, read_numbered_lines
+from chaffline.sources.text_files import read_lines, read_numbered_lines, steady_blocks
+from chaffline.sources.upserts import UpsertTable
 from chaffline.workspace import new_folder
 
-LABELS_SCHEMA = (
-    "message_id bigint, label double, report_id bigint, reported_at timestamp_ntz, bucket int"
-)
-# Runs of neighbouring message ids share a bucket, so a week's reports rewrite only some buckets.
-LABEL_BUCKETS = 1024
-IDS_PER_RUN_BITS = 30
+LABELS_SCHEMA = "message_id bigint, label double, report_id bigint, reported_at timestamp_ntz"
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +27,8 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every line of a folder of text files, numbered, as ``output``'s ``sms_lines`` table."""
     path = table_path(output or new_folder(spark, "lines"), "sms_lines")
-    return write_table(read_numbered_lines(spark, folder), path)
+    with steady_blocks(spark):
+        return write_table(read_numbered_lines(spark, folder), path)
 
 
 def load_corpus(
@@ -44,8 +40,9 @@ def load_corpus(
     with ``strict_labels``, only if that is its class field.
     """
     rule = field_label if strict_labels else substring_label
-    records = corpus.to_records(read_lines(spark, folder), rule).drop("line")
-    return write_table(records, output or new_folder(spark, "corpus"), ["split"])
+    with steady_blocks(spark):
+        records = corpus.to_records(read_lines(spark, folder), rule).drop("line")
+        return write_table(records, output or new_folder(spark, "corpus"), ["split"])
 
 
 def label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,19 +151,14 @@ def report_label_upsert(spark: SparkSession, data_dir: str, output: str | None =
     The table remembers its last week. A later run starts with that week again, since it may have
     been incomplete; merging a report twice changes nothing.
     """
-    table = StoredTable(spark, output or new_folder(spark, "labels"), LABELS_SCHEMA, "bucket")
+    table = UpsertTable(spark, output or new_folder(spark, "labels"), LABELS_SCHEMA, latest_labels)
     reports = usable_reports(read_table(spark, data_dir, "sms_reports"))
-    bucket = F.pmod(F.shiftright("message_id", IDS_PER_RUN_BITS), F.lit(LABEL_BUCKETS)).cast("int")
-
-    def winners(candidates: DataFrame) -> DataFrame:
-        return latest_labels(candidates).withColumn("bucket", bucket)
-
-    resume_from = table.last_batch() or 0
+    resume_from = table.runs.last_batch() or 0
     for (monday,) in sorted(reports.select(week_of("received_at")).distinct().collect()):
         if monday.toordinal() >= resume_from:
-            arrivals = winners(reports.where(within_days("received_at", monday, 7)))
-            table.merge(arrivals, lambda old, new: winners(old.union(new)), monday.toordinal())
-    return table.read().drop("bucket")
+            arrivals = reports.where(within_days("received_at", monday, 7))
+            table.upsert(latest_labels(arrivals), monday.toordinal())
+    return table.read()
 
 
 REPORT_LABEL_UPSERT_SQL = """

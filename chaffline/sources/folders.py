@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -44,6 +44,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_empty(spark: SparkSession, folder: str) -> None:
     """Fail before a long computation rather than after it if its output folder is taken."""
     if names_in(spark, folder):
@@ -75,6 +81,13 @@ def drafting(spark: SparkSession, path: str) -> Iterator[str]:
     publish(spark, draft, path)
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Unless an earlier run finished ``path``, have a draft written and publish that."""
+    if not exists(spark, path):
+        with drafting(spark, path) as draft:
+            write(draft)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON file that readers see either whole or not at all."""
     with drafting(spark, path) as draft:

@@ -15,12 +15,11 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chaffline.sources import folders
 from chaffline.sources.tables import read_parts
@@ -46,6 +45,11 @@ class StoredTable:
         rows = read_parts(self.spark, f"{self.path}/data", parts, f"{self.schema}, write string")
         return rows.drop("write")
 
+    def partitions(self) -> dict[str, str]:
+        """The current partition values, as text, with their folders."""
+        current = self._state()["partitions"]
+        return {value: self._folder(write, value) for value, write in current.items()}
+
     def last_batch(self) -> int | None:
         """The ``batch`` number of the latest write that gave one, committed along with its rows."""
         return self._state()["batch"]
@@ -75,7 +79,7 @@ class StoredTable:
 
     def stale_folders(self) -> list[str]:
         """The partition folders that were replaced or never committed. Ask between writes."""
-        live = {self._folder(write, value) for value, write in self._state()["partitions"].items()}
+        live = set(self.partitions().values())
         return sorted(set(folders.paths_below(self.spark, f"{self.path}/data", 2)) - live)
 
     def _folder(self, write: str, value: str) -> str:
@@ -95,14 +99,3 @@ class StoredTable:
         if latest == 0:
             return {"number": 0, "batch": None, "partitions": {}}
         return folders.read_json(self.spark, self._commit(latest))
-
-
-def upsert_on(keys: Sequence[str]) -> Combine:
-    """For :meth:`StoredTable.merge`: a changed row replaces the stored one. Null keys match."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changes.{key}")) for key in keys]
-        kept = stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti")
-        return kept.unionByName(changes)
-
-    return combine

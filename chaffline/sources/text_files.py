@@ -8,6 +8,7 @@ range, called a block here, and the header is the first line of the block that s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,63 +21,89 @@ from chaffline.operators.ranking import with_total_before
 from chaffline.sources import folders
 from chaffline.workspace import checkpoint
 
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_id, file_name, line`` for every line but the first of each file, without a shuffle.
+    """``line_id, file_name, line`` for every line but the first of each file. No text is shuffled.
 
-    The id is a 64-bit hash of the line's place: good for dealing folds, but among billions of lines
-    a few share one. :func:`read_numbered_lines` gives ids that never repeat.
+    The id is a 64-bit hash of the file and the line's number in it, whatever the block size: good
+    for dealing folds, but among billions of lines a few share one. :func:`read_numbered_lines`
+    gives ids that never repeat.
     """
-    return _without_headers(_counted_lines(spark.read, folder))
+    scan = _scan(spark.read, folder)
+    lines = _numbered(scan, _block_sizes(scan)).where(F.col("line_no") > 1)
+    return lines.select(F.xxhash64("file_id", "line_no").alias("line_id"), "file_name", "line")
 
 
 def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_lines` for the files that land in a folder. Files must land whole."""
+    """:func:`read_lines` for the files that land in a folder. Files must land whole.
+
+    A stream reads a file only once, so its ids come from a line's place in its block.
+    """
     reader = spark.readStream
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return _without_headers(_counted_lines(reader, folder))
+    lines = _with_place(_scan(reader, folder))
+    records = lines.where((F.col("block_start") > 0) | (F.col("place") > 0))
+    return records.select(F.xxhash64("block_id", "place").alias("line_id"), "file_name", "line")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line, headers too, with its number in its file: the shape of the ``sms_lines`` table.
 
-    Only the line counts of the blocks are shuffled. Their running totals tell a block how many
+    A first pass only counts the lines of each block. Running totals then tell a block how many
     lines precede it in its file and in the whole folder, and the latter gives the ``line_id``.
     """
-    lines = checkpoint(_counted_lines(spark.read, folder))
-    sizes = lines.groupBy("file_id", "block_start", "block_id").count()
-    file_start = F.min("in_folder").over(Window.partitionBy("file_id"))
-    before = with_total_before(sizes, ["file_id", "block_start"], "count", "in_folder").select(
-        "block_id", "in_folder", (F.col("in_folder") - file_start).alias("in_file")
-    )
-    return lookup_join(lines, before, "block_id").select(
-        (F.col("in_folder") + F.col("place")).alias("line_id"),
-        "file_name",
-        (F.col("in_file") + F.col("place") + 1).alias("line_no"),
-        "line",
-    )
+    scan = _scan(spark.read, folder)
+    sizes = with_total_before(_block_sizes(scan), ["file_id", "block_start"], "count", "in_folder")
+    line_id = (F.col("in_folder") + F.col("place")).alias("line_id")
+    return _numbered(scan, sizes).select(line_id, "file_name", "line_no", "line")
 
 
-def _without_headers(lines: DataFrame) -> DataFrame:
-    records = lines.where((F.col("block_start") > 0) | (F.col("place") > 0))
-    return records.select(F.xxhash64("block_id", "place").alias("line_id"), "file_name", "line")
+@contextmanager
+def steady_blocks(spark: SparkSession) -> Iterator[None]:
+    """Have both passes over a folder cut it alike, even if executors come or go in between."""
+    if spark.conf.get(SPLITS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SPLITS_SETTING)
+
+
+def _block_sizes(scan: DataFrame) -> DataFrame:
+    """Each block's ``count`` of lines, and how many precede it ``in_file``."""
+    so_far = F.sum("count").over(Window.partitionBy("file_id").orderBy("block_start"))
+    sizes = scan.groupBy("file_id", "block_start", "block_id").count()
+    return checkpoint(sizes.withColumn("in_file", so_far - F.col("count")))
+
+
+def _numbered(scan: DataFrame, sizes: DataFrame) -> DataFrame:
+    lines = lookup_join(_with_place(scan), sizes.drop("file_id", "block_start"), "block_id", "left")
+    recut = F.raise_error("the files were cut into other blocks than when their lines were counted")
+    return lines.withColumn("line_no", F.coalesce("in_file", recut) + F.col("place") + 1)
+
+
+def _with_place(scan: DataFrame) -> DataFrame:
+    return scan.mapInArrow(_add_place_in_block, f"{scan.schema.toDDL()}, place bigint")
 
 
-def _counted_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     scan = reader.text(folder, recursiveFileLookup=True)
     uri, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     # Ids decide folds, so they come from the path within the folder and survive moving it.
     root = folders.uri_path(scan.sparkSession, folder)
     path = F.when(uri.contains(root), F.substr(uri, F.instr(uri, root) + len(root))).otherwise(uri)
-    lines = scan.select(
+    return scan.select(
         _unescaped(F.col("_metadata.file_name")).alias("file_name"),
         F.xxhash64(path).alias("file_id"),
         start.alias("block_start"),
-        F.xxhash64(path, start).alias("block_id"),
+        F.xxhash64(path, start, "_metadata.file_block_length").alias("block_id"),
         F.col("value").alias("line"),
     )
-    return lines.mapInArrow(_add_place_in_block, f"{lines.schema.toDDL()}, place bigint")
 
 
 def _unescaped(name: Column) -> Column:

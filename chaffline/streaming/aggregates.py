@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaffline.operators.metrics import is_correct, is_decided
-from chaffline.sources.stored_table import StoredTable, upsert_on
+from chaffline.sources.upserts import UpsertTable, newest_per
 from chaffline.streaming.launch import launch
 
 RECALL_SCHEMA = (
     "classifier string, label double, n_rows bigint, n_correct bigint, recall double, "
-    "last_scored_at timestamp_ntz, bucket int"
+    "last_scored_at timestamp_ntz"
 )
-CAR_MEANS_SCHEMA = "car string, cyl int, n_rows bigint, avg_mpg double, avg_wt double, bucket int"
-
-RECALL_BUCKETS = 1
-CAR_BUCKETS = 8
+CAR_MEANS_SCHEMA = "car string, cyl int, n_rows bigint, avg_mpg double, avg_wt double"
 
 
 def track_class_recall(
@@ -37,12 +34,12 @@ def track_class_recall(
             F.max("scored_at").alias("last_scored_at"),
         )
     )
-    return _publish(recalls, ["classifier", "label"], RECALL_BUCKETS, _recalls, output, interval)
+    return _publish(recalls, _recalls, output, interval)
 
 
 def class_recalls(spark: SparkSession, output: str) -> DataFrame:
     """The figures that :func:`track_class_recall` last published."""
-    return _recalls(spark, output).read().drop("bucket")
+    return _recalls(spark, output).read()
 
 
 def track_car_means(cars: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -50,34 +47,32 @@ def track_car_means(cars: DataFrame, output: str, interval: str | None = None) -
     means = cars.groupBy("car", "cyl").agg(
         F.count("*").alias("n_rows"), F.avg("mpg").alias("avg_mpg"), F.avg("wt").alias("avg_wt")
     )
-    return _publish(means, ["car", "cyl"], CAR_BUCKETS, _car_means, output, interval)
+    return _publish(means, _car_means, output, interval)
 
 
 def car_means(spark: SparkSession, output: str) -> DataFrame:
     """The figures that :func:`track_car_means` last published."""
-    return _car_means(spark, output).read().drop("bucket")
+    return _car_means(spark, output).read()
 
 
 def _publish(
     groups: DataFrame,
-    keys: Sequence[str],
-    buckets: int,
-    table: Callable[[SparkSession, str], StoredTable],
+    table: Callable[[SparkSession, str], UpsertTable],
     output: str,
     interval: str | None,
 ) -> StreamingQuery:
     """Changed groups arrive with their new totals, so upserting a batch twice is harmless."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table(changed.sparkSession, output).merge(changed, upsert_on(keys), batch_id)
+        table(changed.sparkSession, output).upsert(changed, batch_id)
 
-    bucketed = groups.withColumn("bucket", F.pmod(F.hash(*keys), F.lit(buckets)))
-    return launch(bucketed.writeStream.outputMode("update").foreachBatch(upsert), output, interval)
+    return launch(groups.writeStream.outputMode("update").foreachBatch(upsert), output, interval)
 
 
-def _recalls(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/recalls", RECALL_SCHEMA, "bucket")
+def _recalls(spark: SparkSession, output: str) -> UpsertTable:
+    newest = newest_per(["classifier", "label"])
+    return UpsertTable(spark, f"{output}/recalls", RECALL_SCHEMA, newest)
 
 
-def _car_means(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/means", CAR_MEANS_SCHEMA, "bucket")
+def _car_means(spark: SparkSession, output: str) -> UpsertTable:
+    return UpsertTable(spark, f"{output}/means", CAR_MEANS_SCHEMA, newest_per(["car", "cyl"]))

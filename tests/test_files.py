@@ -9,7 +9,7 @@ import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from chaffline.plans.cars import load_cars
 from chaffline.plans.corpus import import_lines, label_lines, load_corpus, sms_line_validation
@@ -67,6 +67,14 @@ def test_numbered_lines_have_gapless_ids_whatever_the_block_size(spark, text_fol
     assert rows_of(read_numbered_lines(spark, text_folder)) == whole_files
 
 
+def test_line_ids_and_so_folds_ignore_the_block_size(spark, text_folder, configure):
+    whole_files, unread = rows_of(load_corpus(spark, text_folder)), read_lines(spark, text_folder)
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    assert rows_of(load_corpus(spark, text_folder)) == whole_files
+    with pytest.raises(PySparkException, match="cut into other blocks"):
+        unread.collect()
+
+
 def test_line_ids_survive_moving_the_folder(spark, text_folder, tmp_path):
     copy = shutil.copytree(text_folder, tmp_path / "other place")
     assert rows_of(read_lines(spark, f"{copy}/")) == rows_of(read_lines(spark, text_folder))

@@ -6,12 +6,14 @@ import datetime as dt
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from chaffline.plans import corpus
 from chaffline.sources import folders
 from chaffline.sources.ledger import Ledger
-from chaffline.sources.stored_table import StoredTable, upsert_on
+from chaffline.sources.stored_table import StoredTable
 from chaffline.sources.tables import records_table
+from chaffline.sources.upserts import RUNS_PER_MERGE, UpsertTable, newest_per
 from tests.compare import assert_matches_sql, assert_rows
 from tests.crashes import Crash, crash_on_call
 from tests.made_up import hours, write_tables
@@ -29,13 +31,33 @@ def table(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_what_it_touches(spark, table):
+    def summed(stored, changes):
+        totals = stored.union(changes).groupBy("name", "part")
+        return totals.agg(F.sum("n").cast("int").alias("n"))
+
     untouched = table.read([1]).inputFiles()
-    table.merge(records_table(spark, [(None, 0, 2), ("c", 2, 2)], SCHEMA), upsert_on(["name"]), 1)
-    assert_rows(table.read(), [("a", 0, 1), (None, 0, 2), ("b", 1, 1), ("c", 2, 2)])
+    table.merge(records_table(spark, [(None, 0, 2), ("c", 2, 2)], SCHEMA), summed, 1)
+    assert_rows(table.read(), [("a", 0, 1), (None, 0, 3), ("b", 1, 1), ("c", 2, 2)])
     assert table.read([1]).inputFiles() == untouched and table.last_batch() == 1
     assert [folder.rpartition("/")[2] for folder in table.stale_folders()] == ["part=0"]
 
 
+def test_scattered_upserts_never_rewrite_the_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key bigint, batch int", newest_per(["key"]))
+    keys = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    table.upsert(keys.withColumn("batch", F.lit(0)))
+    n_batches = RUNS_PER_MERGE + 1
+    for batch in range(1, n_batches + 1):
+        scattered = keys.where(F.coalesce("key", F.lit(0)) % 1000 == batch % 2)
+        table.upsert(scattered.withColumn("batch", F.lit(batch)), batch)
+
+    ever_written = spark.read.parquet(str(tmp_path / "data")).count()
+    assert ever_written <= 100_000 + 2 * 100 * n_batches
+    assert len(table.runs.partitions()) == 3 and table.runs.last_batch() == n_batches
+    current = table.read().groupBy("batch").count()
+    assert_rows(current, [(0, 99_800), (n_batches - 1, 100), (n_batches, 100)])
+
+
 def test_a_partition_can_be_emptied(spark, table):
     table.replace(records_table(spark, [], SCHEMA), [0])
     assert_rows(table.read(), [("b", 1, 1)])
