@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chaffline.functions.times import day_of
+from chaffline.functions.times import day_of, week_of
 from chaffline.operators.classifier import labelled_sentences, sentence_blocks
+from chaffline.operators.joins import narrow_to_ids, skew_aware_join
 from chaffline.operators.online import Pace, update_model
-from chaffline.operators.reports import usable_reports, with_message_text
+from chaffline.operators.reports import usable_reports
 from chaffline.operators.scoring import LinearModel
 from chaffline.sources import folders, models
 from chaffline.sources.ledger import Ledger, days_in
+from chaffline.sources.message_index import MessageIndex, read_buckets
 from chaffline.sources.stored_table import StoredTable
 from chaffline.sources.tables import SCHEMAS, append_table, read_table, records_table, table_path
 from chaffline.streaming.launch import launch_batches
@@ -25,7 +27,11 @@ VERSIONS_SCHEMA = (
     f"{SCHEMAS['spam_models']}, evidence array<double>, batch_id bigint, n_examples bigint, "
     "loss_before double, loss_after double"
 )
-WAITING_SCHEMA = "report_id bigint, message_id bigint, label double, day date, bucket int"
+WAITING_SCHEMA = "report_id bigint, message_id bigint, label double, day date, week date"
+SETTLED_SCHEMA = "report_id bigint, message_id bigint, day date, outcome string"
+
+LEARNED, UNREADABLE, UNKNOWN_MESSAGE = "learned", "unreadable", "unknown_message"
+PATIENCE_DAYS = 14
 
 
 def adapt_classifier(
@@ -34,15 +40,21 @@ def adapt_classifier(
     output: str,
     interval: str | None = None,
     pace: Pace = Pace(),
+    patience_days: int = PATIENCE_DAYS,
 ) -> StreamingQuery:
     """Start from the model in service in ``data_dir`` and add versions to ``<output>/model``.
 
     That is a model folder like any other, so scoring jobs can be pointed at it. The word vectors do
     not change. A redelivered report is learned from once. Texts come from the inbox of ``data_dir``
-    as it is at each batch, and a report on a message that it lacks waits for a later batch.
+    as it is at each batch, through an index that reads each of its files once.
+
+    A report on a message that the inbox lacks waits, and is tried on newly stored messages only. It
+    is given up once reports arrive that are ``patience_days`` younger. A report on a message without
+    a text is given up at once. :func:`settled_reports` tells what became of each.
     """
     model_dir = _copy_model_once(reports.sparkSession, data_dir, output)
     vectors = models.load_classifier(reports.sparkSession, model_dir).vectors
+    index = MessageIndex(reports.sparkSession, f"{output}/message_index")
     values = vectors.table.select(F.explode("vector").alias("value"))
     mean_square = values.agg(F.avg(F.pow("value", 2))).collect()[0][0] or 1.0
 
@@ -56,23 +68,33 @@ def adapt_classifier(
 
     def learn_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        used = Ledger(spark, f"{output}/used_reports", "report_id bigint, day date", "report_id")
-        waiting = StoredTable(spark, f"{output}/waiting_reports", WAITING_SCHEMA, "bucket")
-        with cached(batch.unionByName(waiting.read().drop("bucket")).distinct()) as offered:
-            fresh = checkpoint(used.unseen(offered, days_in(offered)))
+        settled = _settled(spark, output)
+        waiting = StoredTable(spark, f"{output}/waiting_reports", WAITING_SCHEMA, "week")
+        earlier = waiting.read().drop("week")
+        index.catch_up(read_table(spark, data_dir, "sms_inbox"))
+        with cached(batch.unionByName(earlier).distinct()) as offered:
+            if not (days := days_in(offered)):
+                return
+            # The waiting reports were stored with the number of loads that they were tried on.
+            untried = index.buckets_for(earlier, waiting.last_batch() or 0)
+            messages = read_buckets(spark, index.buckets_for(batch) | untried)
+            with cached(settled.unseen(offered, days)) as fresh:
+                give_up_before = max(days) - dt.timedelta(patience_days)
+                judged = checkpoint(_with_outcome(fresh, messages, give_up_before))
 
         (last,) = _versions(spark, output).orderBy(F.desc("model_id")).take(1)
-        with cached(with_message_text(fresh, read_table(spark, data_dir, "sms_inbox"))) as examples:
-            # The version is stored first, so a batch that is run again is not learned from twice.
-            if last.batch_id != batch_id and (n_examples := examples.count()):
-                version = next_version(last, examples, n_examples, batch_id)
-                append_table(
-                    records_table(spark, [version], VERSIONS_SCHEMA),
-                    table_path(model_dir, "spam_models"),
-                )
-            used.append(examples.select("report_id", "day"))
-            early = fresh.join(examples.select("report_id"), "report_id", "left_anti")
-            waiting.replace(early.withColumn("bucket", F.lit(0)), partitions=[0])
+        examples = judged.where(F.col("outcome") == LEARNED)
+        # The version is stored first, so a batch that is run again is not learned from twice.
+        if last.batch_id != batch_id and (n_examples := examples.count()):
+            version = next_version(last, examples, n_examples, batch_id)
+            append_table(
+                records_table(spark, [version], VERSIONS_SCHEMA),
+                table_path(model_dir, "spam_models"),
+            )
+        is_open = F.col("outcome").isNull()
+        settled.append(judged.where(~is_open).drop("label", "text"))
+        early = judged.where(is_open).drop("text", "outcome").withColumn("week", week_of("day"))
+        waiting.replace(early, waiting.partitions(), index.n_loads)
 
     verdicts = usable_reports(reports).select(
         "report_id", "message_id", "label", day_of("received_at").alias("day")
@@ -89,14 +111,32 @@ def adaptation_history(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def settled_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The reports that wait no more, as ``learned``, ``unreadable`` or ``unknown_message``."""
+    return _settled(spark, output).read()
+
+
+def _settled(spark: SparkSession, output: str) -> Ledger:
+    return Ledger(spark, f"{output}/settled_reports", SETTLED_SCHEMA, "report_id", ["outcome"])
+
+
+def _with_outcome(reports: DataFrame, messages: DataFrame, give_up_before: dt.date) -> DataFrame:
+    """Add ``text`` and ``outcome``, which is null for a report that should wait."""
+    named = narrow_to_ids(messages, reports, "message_id").dropDuplicates(["message_id"])
+    found = F.when(F.col("text").isNull(), UNREADABLE).otherwise(LEARNED)
+    matched = skew_aware_join(reports, named.withColumn("outcome", found), "message_id", "left")
+    overdue = F.when(F.col("day") < give_up_before, UNKNOWN_MESSAGE)
+    return matched.withColumn("outcome", F.coalesce("outcome", overdue))
+
+
 def _versions(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(VERSIONS_SCHEMA).parquet(table_path(f"{output}/model", "spam_models"))
 
 
 def _copy_model_once(spark: SparkSession, source: str, output: str) -> str:
-    if not folders.exists(spark, f"{output}/model"):
-        draft = f"{output}/draft-{uuid.uuid4().hex}"
+    def copy(folder: str) -> None:
         model_id, _ = models.model_in_service(spark, source)
-        models.save_classifier(models.load_classifier(spark, source), draft, model_id)
-        folders.publish(spark, draft, f"{output}/model")
+        models.save_classifier(models.load_classifier(spark, source), folder, model_id)
+
+    folders.write_once(spark, f"{output}/model", copy)
     return f"{output}/model"

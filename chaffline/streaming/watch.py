@@ -90,9 +90,12 @@ def watch_and_adapt(
     output: str,
     batches: Batches = Batches(),
     pace: Pace = Pace(),
+    patience_days: int = adaptation.PATIENCE_DAYS,
 ) -> DataFrame:
     """Adapt the model in service to arriving reports; list the versions saved."""
     reports = stream_table(spark, landing, "sms_reports", batches.bytes_per_batch)
-    query = adaptation.adapt_classifier(reports, data_dir, output, batches.interval, pace)
+    query = adaptation.adapt_classifier(
+        reports, data_dir, output, batches.interval, pace, patience_days
+    )
     query.awaitTermination()
     return adaptation.adaptation_history(spark, output)

@@ -14,10 +14,10 @@ from pyspark.errors import StreamingQueryException
 from chaffline.operators.classifier import TextClassifier
 from chaffline.operators.scoring import LinearModel
 from chaffline.plans import cars, corpus, evaluation, inbox
-from chaffline.sources import folders, models
+from chaffline.sources import folders, message_index, models
 from chaffline.sources.ledger import Ledger
 from chaffline.sources.tables import SCHEMAS, records_table, stream_table, table_path
-from chaffline.streaming import aggregates, watch
+from chaffline.streaming import adaptation, aggregates, watch
 from chaffline.streaming.corpus import ingested_corpus
 from chaffline.streaming.inbox import route_messages, routed_messages
 from chaffline.streaming.launch import RESIZE_CACHES_SETTING, launch_batches
@@ -249,3 +249,25 @@ def test_a_report_waits_for_a_message_that_is_not_stored_yet(spark, land, tmp_pa
     late.write.parquet(table_path(data_dir, "sms_inbox"), mode="append")
     assert learned_after(report_id=2, message_id=1) == [2]
     assert learned_after(report_id=1, message_id=2) == [2]
+
+
+def test_hopeless_reports_are_settled_and_widen_no_later_scan(spark, land, tmp_path, monkeypatch):
+    monkeypatch.setattr(message_index, "BUCKET_MESSAGES", 10)
+    messages = [(2 * n, 1, 1, None, hours(0), "win cash" if n else None) for n in range(100)]
+    stored = only("token_vectors", "spam_models")
+    data_dir = write_tables(spark, tmp_path / "the data", sms_inbox=messages, **stored)
+    landing, output, scanned = str(tmp_path / "sms_reports"), str(tmp_path / "out"), []
+
+    def read_and_count(session, buckets):
+        scanned.append(message_index.read_buckets(session, buckets).count())
+        return message_index.read_buckets(session, buckets)
+
+    def outcomes_after(day: int, *message_ids: int) -> dict[int, str]:
+        land("sms_reports", [(n, n, 1.0, hours(0), hours(24 * day)) for n in message_ids])
+        watch.watch_and_adapt(spark, landing, data_dir, output, patience_days=3)
+        return {row[0]: row.outcome for row in adaptation.settled_reports(spark, output).collect()}
+
+    monkeypatch.setattr(adaptation, "read_buckets", read_and_count)
+    assert outcomes_after(1, 0, 1) == {0: "unreadable"}
+    assert outcomes_after(5, 198) == {0: "unreadable", 1: "unknown_message", 198: "learned"}
+    assert scanned == [10, 10] and folders.names_in(spark, f"{output}/message_index") == ["0"]
