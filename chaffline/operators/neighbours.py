@@ -1,17 +1,16 @@
 """Nearest words by cosine, exactly or approximately, without listing all pairs.
 
-Words are clustered into cells. A word is compared with a cell by one matrix product per tile, and
-only its best few matches leave the task. Large cells are cut into tiles on both sides, so a task's
-work is bounded even if most words crowd into one cell.
+Words are compared by one matrix product per tile, and only their best few matches leave a task.
+Tiles are bounded on both sides, so a task's work is too, even if most words are alike.
 
-The exact search visits every cell that could still hold a better match. The approximate search
-visits a word's nearest cells only, as many as a sample shows to be needed.
+The exact search is one pass over all tiles. The approximate search clusters ``n`` words into about
+``√n`` cells, and a word visits only its nearest cells, as many as a sample shows to be needed. Its
+work grows like ``n√n``, so the share of pairs compared falls as the vocabulary grows.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,70 +27,60 @@ from chaffline.operators.matrices import to_lists, to_matrix
 from chaffline.operators.ranking import first_rows_per_group
 from chaffline.workspace import checkpoint
 
-CELL_WORDS = 256
-MAX_CELLS = 1024
 TRAINING_WORDS_PER_CELL = 64
 TILE_WORDS = 2048
 CALIBRATION_WORDS = 500
+DISTANCES_AT_ONCE = 1 << 22
 
 # Cosines are ranked after rounding to this many decimals; ties go by the neighbour's spelling.
 DECIMALS = 9
-# Room for rounding error when a bound is used to skip a cell or a match.
-SLACK = 1e-6
-
-
-@dataclass(frozen=True)
-class Cells:
-    """The words as ``word, vector, cell``, with each cell's centre and its number of strips."""
-
-    members: DataFrame
-    n_words: int
-    centres: Broadcast
-    strips: list[int]
 
 
 def nearest_words(vectors: DataFrame, k: int) -> DataFrame:
     """``word, position, neighbour, cosine``: the ``k`` best matches of every non-zero vector."""
-    cells = _cluster(vectors)
-    at_home = _matches(cells, cells.members.withColumn("visit", F.array("cell")), k)
-    at_home = checkpoint(_best(at_home, k))
-    to_beat = at_home.where(F.col("position") == k).select("word", F.col("cosine").alias("floor"))
-    words = cells.members.join(to_beat, "word", "left").fillna({"floor": -1.0})
-    elsewhere = _matches(cells, checkpoint(words.withColumn("visit", _promising(cells.centres))), k)
-    return _best(at_home.drop("position").unionByName(elsewhere), k).drop("depth")
+    words = _non_zero(vectors).withColumn("cell", F.lit(0))
+    strips = _strips(words, 1)
+    matches = _matches(words.withColumn("depth", F.lit(0)), strips, words, strips, k)
+    return _best(matches, k).drop("depth")
 
 
 def approx_nearest_words(vectors: DataFrame, k: int, recall: float) -> DataFrame:
     """Like :func:`nearest_words`, but aiming to find only the share ``recall`` of the matches."""
-    cells = _cluster(vectors)
+    words = _non_zero(vectors)
+    n_words = words.count()
+    centres = vectors.sparkSession.sparkContext.broadcast(_centres(words, n_words))
+    n_cells = len(centres.value)
+    members = checkpoint(words.withColumn("cell", _closest(centres, 1)[0]))
+    member_strips = _strips(members, n_cells)
 
-    def search(words: DataFrame, n_cells: int) -> DataFrame:
-        visitors = checkpoint(words.withColumn("visit", _closest(cells.centres, n_cells)))
-        return _best(_matches(cells, visitors, k), k)
+    def search(visitors: DataFrame, n_visits: int) -> DataFrame:
+        visited = F.posexplode(_closest(centres, n_visits)).alias("depth", "cell")
+        visits = visitors.select("word", "vector", visited)
+        return _best(_matches(visits, _strips(visits, n_cells), members, member_strips, k), k)
 
     # A few words search all cells, nearest first, to show how deep the true matches lie.
-    sample = cells.members.sample(CALIBRATION_WORDS / max(cells.n_words, CALIBRATION_WORDS), SEED)
-    ((depth,),) = search(sample, len(cells.strips)).agg(F.percentile("depth", recall)).collect()
-    return search(cells.members, math.ceil(depth or 0) + 1).drop("depth")
+    sample = members.sample(CALIBRATION_WORDS / max(n_words, CALIBRATION_WORDS), SEED)
+    ((depth,),) = search(sample, n_cells).agg(F.percentile("depth", recall)).collect()
+    return search(members, math.ceil(depth or 0) + 1).drop("depth")
 
 
-def _cluster(vectors: DataFrame) -> Cells:
-    words = vectors.where((F.array_min("vector") != 0) | (F.array_max("vector") != 0))
-    n_words = words.count()
-    n_cells = min(math.ceil(n_words / CELL_WORDS), MAX_CELLS)
+def _non_zero(vectors: DataFrame) -> DataFrame:
+    words = vectors.select("word", "vector")
+    return words.where((F.array_min("vector") != 0) | (F.array_max("vector") != 0))
+
+
+def _centres(words: DataFrame, n_words: int) -> np.ndarray:
+    """At most ``√n`` rows: some 50 MB for a billion words of width 200."""
+    n_cells = math.isqrt(n_words)
     if n_cells < 2:
-        centres = [row.vector for row in words.take(1)] or [[1.0]]
-    else:
-        # The centres only steer the search, so a sample is enough to place them.
-        sample = words.sample(min(1.0, n_cells * TRAINING_WORDS_PER_CELL / n_words), SEED)
-        units = Normalizer(inputCol="vector", outputCol="features").transform(
-            sample.select(array_to_vector("vector").alias("vector"))
-        )
-        k_means = KMeans(k=n_cells, maxIter=5, initMode="random", seed=SEED)
-        centres = k_means.fit(units).clusterCenters()
-    shared = vectors.sparkSession.sparkContext.broadcast(np.array(centres))
-    members = checkpoint(words.select("word", "vector", _closest(shared, 1)[0].alias("cell")))
-    return Cells(members, n_words, shared, _strips(members, len(centres)))
+        return np.array([row.vector for row in words.take(1)] or [[1.0]])
+    # The centres only steer the search, so a sample is enough to place them.
+    sample = words.sample(min(1.0, n_cells * TRAINING_WORDS_PER_CELL / n_words), SEED)
+    units = Normalizer(inputCol="vector", outputCol="features").transform(
+        sample.select(array_to_vector("vector").alias("vector"))
+    )
+    k_means = KMeans(k=n_cells, maxIter=5, initMode="random", seed=SEED)
+    return np.array(k_means.fit(units).clusterCenters())
 
 
 def _closest(centres: Broadcast, n: int) -> Column:
@@ -99,42 +88,23 @@ def _closest(centres: Broadcast, n: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def closest(vectors: pa.Array) -> pa.Array:
-        order = np.argsort(_squared_distances(_units(vectors), centres.value), kind="stable")
-        return to_lists(order[:, :n].astype(np.int32))
+        n_parts = math.ceil(len(vectors) * len(centres.value) / DISTANCES_AT_ONCE)
+        nearest = []
+        for part in np.array_split(_units(vectors), n_parts):
+            order = np.argsort(_squared_distances(part, centres.value), kind="stable")
+            nearest.append(order[:, :n].astype(np.int32))
+        return to_lists(np.vstack(nearest))
 
     return closest("vector")
 
 
-def _promising(centres: Broadcast) -> Column:
-    """The other cells that reach close enough to a word to beat its ``floor``.
-
-    All members of another cell lie beyond the plane halfway between that cell's centre and the
-    centre of the word's own, so none of them is nearer to the word than that plane is.
-    """
-
-    @F.arrow_udf("array<int>")
-    def promising(vectors: pa.Array, cells: pa.Array, floors: pa.Array) -> pa.Array:
-        rows, home = np.arange(len(vectors)), cells.to_numpy()
-        squared = _squared_distances(_units(vectors), centres.value)
-        apart = np.sqrt(_squared_distances(centres.value, centres.value) + SLACK)
-        to_plane = (squared - squared[rows, home, None]) / (2 * apart[home])
-        visit = to_plane <= np.sqrt(2 - 2 * floors.to_numpy() + SLACK)[:, None]
-        visit[rows, home] = False
-        offsets = np.r_[0, visit.sum(1).cumsum()].astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.nonzero(visit)[1].astype(np.int32))
-
-    return promising("vector", "cell", "floor")
-
-
-def _matches(cells: Cells, visitors: DataFrame, k: int) -> DataFrame:
-    """Each word's best matches in every tile of the cells that its ``visit`` column lists.
-
-    ``depth`` is the cell's place in that list. Matches below a word's ``floor`` are left out.
-    """
-    floor = F.col("floor") if "floor" in visitors.columns else F.lit(-1.0).alias("floor")
-    visits = visitors.select("word", "vector", floor, F.posexplode("visit").alias("depth", "cell"))
-    members = cells.members.toDF("neighbour", "vector", "cell")
-    strips = {"row": _strips(visits, len(cells.strips)), "column": cells.strips}
+def _matches(
+    visits: DataFrame, visit_strips: list[int], members: DataFrame, member_strips: list[int], k: int
+) -> DataFrame:
+    """Each visiting word's best matches in every tile of its ``cell``, with the visit's ``depth``."""
+    # Spark confuses the columns of a cogroup's sides unless one side's are all named afresh.
+    members = members.toDF("neighbour", "vector", "cell")
+    strips = {"row": visit_strips, "column": member_strips}
 
     def tiled(words: DataFrame, key: str, dealt: str, copied: str) -> GroupedData:
         n_dealt, n_copied = (F.get(array_of(strips[axis]), "cell") for axis in (dealt, copied))
@@ -166,7 +136,7 @@ def _search_tile(visitors: pa.Table, members: pa.Table, n: int) -> pa.Table:
             found[:, rank] = remaining.argmax(1)
             remaining[np.arange(len(visitors)), found[:, rank]] = -np.inf
         found_cosines = np.take_along_axis(cosines, found, axis=1)
-    rows, ranks = np.nonzero(found_cosines >= visitors["floor"].to_numpy()[:, None] - SLACK)
+    rows, ranks = np.indices(found.shape).reshape(2, -1)
     return pa.table(
         {
             "word": visitors["word"].take(rows),

@@ -65,7 +65,6 @@ def test_sketches_of_nothing_are_empty(spark, empty_dir):
 @pytest.fixture
 def lumpy_dir(spark, tmp_path, monkeypatch):
     """Tight clusters, scattered words, and a third of all words with one and the same vector."""
-    monkeypatch.setattr(neighbours, "CELL_WORDS", 30)
     monkeypatch.setattr(neighbours, "TILE_WORDS", 70)
     rng = np.random.default_rng(5)
     clustered = rng.normal(size=(10, 50)).repeat(25, axis=0) + 0.1 * rng.normal(size=(250, 50))
@@ -74,7 +73,7 @@ def lumpy_dir(spark, tmp_path, monkeypatch):
     return write_tables(spark, tmp_path, token_vectors=rows)
 
 
-def test_neighbours_stay_exact_across_cells_and_tiles(spark, lumpy_dir):
+def test_neighbours_stay_exact_across_tiles(spark, lumpy_dir):
     found = words.word_neighbours(spark, lumpy_dir)
     assert_matches_sql(found, lumpy_dir, words.WORD_NEIGHBOURS_SQL)
 
@@ -99,3 +98,24 @@ def test_approximate_neighbours_find_most_true_ones(spark, request, source):
         assert word != neighbour and 1 <= position <= 5
         assert abs(cosine - units[word] @ units[neighbour]) < 1e-12
     assert sum(row.cosine >= fifth_best[row.word] - 1e-9 for row in found) >= 0.93 * 5 * len(units)
+
+
+def test_larger_vocabularies_compare_a_smaller_share_of_their_pairs(spark, monkeypatch):
+    rng, original, shares = np.random.default_rng(6), neighbours._matches, {}
+
+    def measure(visits, visit_strips, members, *others):
+        sizes = dict(members.groupBy("cell").count().collect())
+        pairs = sum(n * sizes.get(cell, 0) for cell, n in visits.groupBy("cell").count().collect())
+        shares[sum(sizes.values())] = pairs / sum(sizes.values()) ** 2
+        return original(visits, visit_strips, members, *others)
+
+    monkeypatch.setattr(neighbours, "_matches", measure)
+    for n_words in (1000, 4000, 16_000):
+        units = rng.normal(size=(n_words, 8))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        rows = [(str(number), vector) for number, vector in enumerate(units.tolist())]
+        vectors = records_table(spark, rows, SCHEMAS["token_vectors"])
+        found = neighbours.approx_nearest_words(vectors, 5, 0.95).where("word < 300").collect()
+        fifth_best = np.sort(units[:300] @ units.T)[:, -6]
+        assert sum(row.cosine >= fifth_best[int(row.word)] - 1e-6 for row in found) >= 0.9 * 1500
+    assert shares[16_000] < 0.7 * shares[4000] < 0.5 * shares[1000]
