@@ -5,16 +5,19 @@ Null keys form groups of their own. Means and sums skip nulls, and are null with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaffline.operators.ranking import with_position
 
 
 def category_series(rows: DataFrame, category: str, measure: str, name: str) -> DataFrame:
-    """Bar and line chart: the measure's mean per category, with its position from the largest."""
-    series = rows.groupBy(category).agg(F.avg(measure).alias(name))
-    return with_position(series, _largest_first(name, category))
+    """Bar and line chart: the measure's mean per category, with its position from the largest.
+
+    The categories are the bars of one chart, so they are few enough to be ranked in one task.
+    """
+    position = F.row_number().over(Window.orderBy(*_largest_first(name, category)))
+    return rows.groupBy(category).agg(F.avg(measure).alias(name)).withColumn("position", position)
 
 
 def weighted_terms(rows: DataFrame, term: str, size: str, color: str) -> DataFrame:

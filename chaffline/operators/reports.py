@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chaffline.functions.labels import is_binary
 from chaffline.operators.joins import narrow_to_ids, skew_aware_join
+from chaffline.workspace import checkpoint
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:
@@ -48,4 +49,4 @@ def with_message_text(labels: DataFrame, inbox: DataFrame) -> DataFrame:
 def reported_examples(reports: DataFrame, inbox: DataFrame) -> DataFrame:
     """One ``message_id, report_id, label, text`` row per usable report on a readable message."""
     verdicts = usable_reports(reports).select("message_id", "report_id", "label").distinct()
-    return with_message_text(verdicts, inbox)
+    return with_message_text(checkpoint(verdicts), inbox)

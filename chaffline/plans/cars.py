@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaffline.operators import charts
-from chaffline.operators.ranking import first_rows, with_position
+from chaffline.operators.ranking import first_rows
 from chaffline.sources.car_records import read_car_records
 from chaffline.sources.tables import read_table, write_table
 from chaffline.workspace import concurrently, new_folder
@@ -107,7 +107,8 @@ def cylinder_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cylinder counts ranked by how many weighed records have them; ties go to fewer cylinders."""
     weighed = F.count("wt").alias("n_weighed")
     counts = read_table(spark, data_dir, "cars").groupBy("cyl").agg(weighed)
-    return _int_position(with_position(counts, [F.desc("n_weighed"), F.asc_nulls_last("cyl")]))
+    most_first = Window.orderBy(F.desc("n_weighed"), F.asc_nulls_last("cyl"))
+    return counts.withColumn("position", F.row_number().over(most_first))
 
 
 CYLINDER_POPULARITY_SQL = """
@@ -136,7 +137,7 @@ FROM cars GROUP BY ALL
 def chart_weight_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar and line chart of weight by cylinders, heaviest first. Each car counts once."""
     means = car_cylinder_means(spark, data_dir)
-    return _int_position(charts.category_series(means, "cyl", "avg_wt", "weight"))
+    return charts.category_series(means, "cyl", "avg_wt", "weight")
 
 
 CHART_WEIGHT_SERIES_SQL = f"""
@@ -219,7 +220,3 @@ UNION ALL SELECT 'weight_tons', count(*), sum(wt_ton) FROM ({CARS_WEIGHT_IN_TONS
 UNION ALL SELECT 'gear_cars', count(*), sum(gear) FROM ({CARS_SQL_GEAR_FILTER_SQL})
 UNION ALL SELECT 'car_means', count(*), sum(avg_mpg) FROM ({CAR_CYLINDER_MEANS_SQL})
 """
-
-
-def _int_position(ranked: DataFrame) -> DataFrame:
-    return ranked.withColumn("position", F.col("position").cast("int"))

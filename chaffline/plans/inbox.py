@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chaffline.functions.labels import SPAM
+from chaffline.functions.labels import HAM, SPAM
 from chaffline.functions.times import day_of, within_days
 from chaffline.operators import scoring
 from chaffline.operators.joins import lookup_join, narrow_to_ids
@@ -20,6 +20,7 @@ from chaffline.operators.metrics import quality_report
 from chaffline.operators.reports import distinct_texts, latest_labels, readable_messages
 from chaffline.plans.corpus import REPORT_LABEL_UPSERT_SQL
 from chaffline.plans.shared_sql import INBOX_MARGINS, MESSAGES, aucs_of, margins_of
+from chaffline.sources import folders
 from chaffline.sources.models import load_classifier, serving_folder, stored_models
 from chaffline.sources.stored_table import StoredTable
 from chaffline.sources.tables import read_table
@@ -58,6 +59,52 @@ LEFT JOIN margins USING (message_id)
 """
 
 
+def stored_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The current verdicts that :func:`inbox_batch_scoring` stored; nothing is scored or changed.
+
+    The folder also keeps the verdicts that reruns replaced, so it must not be read as plain Parquet.
+    """
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return StoredTable(spark, folder, VERDICTS_SCHEMA, "day").read()
+
+
+def verdict_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's totals of the :func:`stored_verdicts`."""
+    prediction = F.col("prediction")
+    return (
+        stored_verdicts(spark, folder)
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(prediction.isNull()).alias("n_unreadable"),
+            F.count_if(prediction == SPAM).alias("n_spam"),
+            F.count_if(prediction == HAM).alias("n_ham"),
+            F.avg("probability").alias("mean_probability"),
+        )
+    )
+
+
+def stored_verdicts_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score the inbox, score its latest and still open day again, and give the daily totals."""
+    output = output or new_folder(spark, "verdicts")
+    verdicts = inbox_batch_scoring(spark, data_dir, output, model_dir)
+    ((latest_day,),) = verdicts.agg(F.max("day")).collect()
+    if latest_day is not None:
+        inbox_batch_scoring(spark, data_dir, output, model_dir, latest_day)
+    return verdict_totals(spark, output)
+
+
+STORED_VERDICTS_REPORT_SQL = f"""
+SELECT day, count(*) AS n_messages, count(*) - count(prediction) AS n_unreadable,
+       count(*) FILTER (prediction = 1) AS n_spam, count(*) FILTER (prediction = 0) AS n_ham,
+       avg(probability) AS mean_probability
+FROM ({INBOX_BATCH_SCORING_SQL}) GROUP BY day
+"""
+
+
 def sender_spam_rates(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:

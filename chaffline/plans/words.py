@@ -1,4 +1,7 @@
-"""Looking at the words: tokens, vocabularies, contexts, text vectors and similar words."""
+"""Looking at the words: tokens, vocabularies, contexts, text vectors and similar words.
+
+A job that needs word vectors reads them from ``model_dir``, or from ``data_dir`` without one.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ from chaffline.operators.reports import distinct_texts, readable_messages
 from chaffline.operators.skip_gram import SkipGram
 from chaffline.plans.corpus import read_records
 from chaffline.plans.shared_sql import MESSAGES, RECORDS, tokens_of
-from chaffline.sources.models import load_vectors
+from chaffline.sources.models import load_vectors, serving_folder
 from chaffline.sources.tables import VECTOR_WIDTH, read_table
 
 
@@ -80,10 +83,10 @@ FROM tokens WHERE word <> '' GROUP BY word HAVING size > 0 QUALIFY position <= 1
 """
 
 
-def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each record's features under the stored word vectors, one row per vector position."""
     sentences = read_records(spark, data_dir).select("line_id", tokens("text").alias("tokens"))
-    features = mean_vectors(sentences, load_vectors(spark, data_dir, VECTOR_WIDTH))
+    features = mean_vectors(sentences, load_vectors(spark, model_dir or data_dir, VECTOR_WIDTH))
     return features.select("line_id", F.posexplode_outer("features").alias("pos", "value"))
 
 
@@ -102,10 +105,22 @@ FROM (SELECT line_id, unnest(range(50)) AS pos FROM records) LEFT JOIN means USI
 """
 
 
-def vocabulary_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_features(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """A saved model's vector for each word and for each record, one row per vector position."""
+    model_dir = serving_folder(spark, model_dir)
+    entries = F.posexplode(F.col("vector").cast("array<double>")).alias("pos", "value")
+    of_words = read_table(spark, model_dir, "token_vectors").select("word", entries)
+    of_records = document_vectors(spark, data_dir, model_dir)
+    both = of_records.unionByName(of_words, allowMissingColumns=True)
+    return both.select("line_id", "word", "pos", "value")
+
+
+def vocabulary_coverage_by_day(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How much of each day's inbox the stored vectors don't know. A rise calls for retraining."""
-    messages = _dated_messages(spark, data_dir)
-    return vocabulary.coverage(messages, load_vectors(spark, data_dir), "message_id", ["day"])
+    messages, vectors = _dated_messages(spark, data_dir), load_vectors(spark, model_dir or data_dir)
+    return vocabulary.coverage(messages, vectors, "message_id", ["day"])
 
 
 VOCABULARY_COVERAGE_BY_DAY_SQL = f"""
@@ -129,9 +144,11 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str, share: float = 0.
     return sketches.frequent_tokens(read_table(spark, data_dir, "sms_inbox"), share)
 
 
-def word_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def word_neighbours(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 5
+) -> DataFrame:
     """The most similar words of every stored word, to see what the vectors have learned."""
-    return neighbours.nearest_words(read_table(spark, data_dir, "token_vectors"), k)
+    return neighbours.nearest_words(_stored_vectors(spark, model_dir or data_dir), k)
 
 
 WORD_NEIGHBOURS_SQL = """
@@ -151,10 +168,18 @@ FROM pairs QUALIFY position <= 5
 
 
 def approx_word_neighbours(
-    spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.97
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    k: int = 5,
+    recall: float = 0.97,
 ) -> DataFrame:
     """:func:`word_neighbours` for a large vocabulary, missing a few matches to save most work."""
-    return neighbours.approx_nearest_words(read_table(spark, data_dir, "token_vectors"), k, recall)
+    return neighbours.approx_nearest_words(_stored_vectors(spark, model_dir or data_dir), k, recall)
+
+
+def _stored_vectors(spark: SparkSession, model_dir: str) -> DataFrame:
+    return read_table(spark, serving_folder(spark, model_dir), "token_vectors")
 
 
 def _dated_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Tokenizer, Word2Vec
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chaffline.functions.labels import TEST, TRAIN, fold_of
-from chaffline.operators import aliases, tuning
+from chaffline.operators import aliases, skip_gram, tuning
 from chaffline.operators.classifier import Setting, fit_classifier, labelled_sentences
 from chaffline.operators.corpus import in_split
 from chaffline.operators.joins import BROADCAST_BYTES_SETTING
@@ -24,7 +26,7 @@ from chaffline.operators.tuning import Grid
 from chaffline.operators.word_counts import word_counts
 from chaffline.plans import evaluation, inbox, search, training, words
 from chaffline.plans.corpus import assign_folds, read_records
-from chaffline.sources import models
+from chaffline.sources import folders, models
 from chaffline.sources.tables import read_table, records_table
 from chaffline.sources.text_files import read_lines
 from tests.compare import assert_rows, pairwise_auc, rows_of, sample_dir
@@ -68,25 +70,40 @@ def test_spam_words_end_up_next_to_spam_words(spark):
     assert common.spammy.to_numpy()[nearest][common.spammy].mean() > 0.7
 
 
-def test_words_beyond_the_budget_are_placed_by_their_contexts(spark, configure):
-    rng = random.Random(2)
-    rare = {f"rare{number}": number % 2 == 0 for number in range(40)}
-    texts = [f"{message(rng, spam)} {word}" for word, spam in rare.items() for _ in range(8)]
-    texts += [message(rng, number % 2 == 0) for number in range(3000)] + ["once"]
-    rng.shuffle(texts)
-    sentences = records_table(spark, [(text.split(),) for text in texts], "tokens array<string>")
+def test_the_broadcast_budget_does_not_change_the_model(spark, awkward_dir, configure):
+    examples = in_split(read_records(spark, awkward_dir), TRAIN)
+    usual = fit_classifier(examples, Setting(8, 0.001))
+    configure(BROADCAST_BYTES_SETTING, 0)
+    joined = fit_classifier(examples.repartition(5), Setting(8, 0.001))
+    assert rows_of(joined.vectors.table) == rows_of(usual.vectors.table)
+    assert all(any(row.vector) for row in joined.vectors.table.collect())
+    # The solver sums in another order, and stops within its own tolerance of the optimum.
+    assert joined.model.weights == pytest.approx(usual.model.weights, abs=1e-4)
+
+
+def test_a_vocabulary_that_cannot_be_held_is_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skip_gram, "memory_limits", lambda _: (10_000, 10_000))
+    with pytest.raises(skip_gram.VocabularyTooLarge, match="more memory or raise min_count"):
+        training.word_vectors_fit(spark, awkward_dir)
+
 
-    configure(BROADCAST_BYTES_SETTING, 2000)
-    vectors = fit_word_vectors(sentences, 8)
-    found = {word: np.array(vector) for word, vector in vectors.table.collect()}
-    assert not vectors.can_broadcast()
-    assert vectors.n_words == len(found) == 25 + 40
-    towards_spam = {word: found[word] @ (found["win"] - found["lunch"]) for word in rare}
-    assert pairwise_auc([*rare.values()], [*towards_spam.values()]) > 0.95
+def test_several_tasks_are_handed_exactly_the_texts_of_the_other_folds(spark, monkeypatch):
+    rng, handed, fit = random.Random(2), [], Word2Vec.fit
+    rows = [(f"{message(rng, n % 3 == 0)} text{n}", float(n % 3 == 0), n % 2) for n in range(200)]
+    rows += [("win a prize", 1.0, 0)] * 100
 
+    def watched_fit(estimator, sentences):
+        assert estimator.getNumPartitions() == 3
+        handed.extend(sentences.select(F.array_join("tokens", " ")).collect())
+        return fit(estimator, sentences)
 
-def test_words_too_common_to_count_are_trained_under_aliases(spark, monkeypatch):
-    monkeypatch.setattr(aliases, "MAX_OCCURRENCES", 600)
+    monkeypatch.setattr(Word2Vec, "fit", watched_fit)
+    examples = records_table(spark, rows, "text string, label double, fold int")
+    list(tuning.run_trials(examples, SMALL_GRID, SkipGram(partitions=3), {(8, 0)}, max_fits=1))
+    assert sorted(text for (text,) in handed) == sorted(text for text, _, f in rows if f == 0)
+
+
+def test_words_too_common_to_count_are_trained_under_aliases(spark):
     rng = random.Random(3)
     texts = [message(rng, number % 2 == 0) for number in range(4000)] + ["you  too"] * 2000
     rng.shuffle(texts)
@@ -94,12 +111,12 @@ def test_words_too_common_to_count_are_trained_under_aliases(spark, monkeypatch)
     sentences = records_table(spark, rows, "tokens array<string>")
     counts = dict(word_counts(sentences).collect())
 
-    needed = aliases.aliases_needed(word_counts(sentences), sum(counts.values()), 5)
+    needed = aliases.aliases_needed(word_counts(sentences), sum(counts.values()), 5, 600)
     dealt = dict(word_counts(aliases.with_aliases(sentences, needed)).collect())
     assert max(dealt.values()) < 700 < max(counts.values())
     assert sum(dealt.values()) == sum(counts.values())
 
-    fitted = fit_word_vectors(sentences, 8).table.collect()
+    fitted = fit_word_vectors(sentences, 8, SkipGram(alias_occurrences=600)).table.collect()
     assert sorted(row.word for row in fitted) == sorted(counts.keys() - {"once"})
     found = {word: np.array(vector) for word, vector in fitted}
     direction = found["win"] - found["lunch"]
@@ -107,7 +124,7 @@ def test_words_too_common_to_count_are_trained_under_aliases(spark, monkeypatch)
     assert pairwise_auc([1] * len(SPAM_WORDS) + [0] * len(HAM_WORDS), towards_spam) > 0.95
 
     with pytest.raises(ValueError, match="no alias would occur"):
-        fit_word_vectors(sentences, 8, SkipGram(min_count=500))
+        fit_word_vectors(sentences, 8, SkipGram(min_count=500, alias_occurrences=600))
 
 
 def test_the_classifier_is_as_good_as_mllibs_own_chain(spark, tmp_path):
@@ -218,18 +235,66 @@ def test_a_crashed_search_resumes_without_refitting(spark, awkward_dir, tmp_path
         search.continue_search(records.withColumn("label", 1 - F.col("label")), folder, SMALL_GRID)
 
 
+def test_the_default_search_reaches_its_bar_on_thirty_thousand_records(spark, tmp_path):
+    summary = search.search_setting_summary(spark, sample_dir("sf0.1"), str(tmp_path)).toPandas()
+    trials = search.search_results(spark, str(tmp_path)).toPandas()
+    assert sorted(zip(trials.grid_index, trials.fold)) == [*product(range(9), range(5))]
+
+    setting = ["vector_size", "reg_param"]
+    summary = summary.set_index(setting).sort_index()
+    expected = trials.groupby(setting).auc.agg(["count", "mean", "min", "max"])
+    np.testing.assert_allclose(summary[["n_folds", "mean_auc", "min_auc", "max_auc"]], expected)
+    assert summary.n_train.equals(trials.groupby(setting).n_held_out.sum())
+    assert summary.mean_auc[summary.chosen].tolist() == [summary.mean_auc.max()]
+    assert summary.n_train.min() >= 30_000 and summary.mean_auc.max() > 0.88
+
+
+def test_single_fits_reach_their_bars_on_thirty_thousand_records(spark):
+    data_dir = sample_dir("sf0.1")
+    assert auc_of(training.text_classifier_scores(spark, data_dir)) > 0.88
+    reports = read_table(spark, data_dir, "sms_reports").where("label IN (0, 1)")
+    scores = training.spam_model_save_and_apply(spark, data_dir).dropna()
+    assert auc_of(scores.join(reports, "message_id"), "probability") > 0.83
+
+
+def test_a_trained_model_serves_the_word_jobs(spark, tmp_path):
+    files = {"f": ["header", *["ham\ta b"] * 5, "spam\tA a c", "ham\ta b cdef", "ham\t "]}
+    data_dir, model_dir = write_tables(spark, tmp_path, sms_lines=line_rows(files)), f"{tmp_path}/m"
+    rows = training.trained_model_features(spark, data_dir, model_dir).toPandas()
+    of_words, of_records = (
+        rows.dropna(subset=key).pivot(index=key, columns="pos", values="value")
+        for key in ("word", "line_id")
+    )
+    assert of_words.shape == (2, 100) and len(rows) == 1000
+    a, b = of_words.to_numpy()
+    np.testing.assert_allclose(of_records, [*[(a + b) / 2] * 5, 2 * a / 3, (a + b) / 3, 0 * a])
+    for job in (words.word_neighbours, words.approx_word_neighbours):
+        assert_rows(job(spark, data_dir, model_dir).drop("cosine"), [("a", 1, "b"), ("b", 1, "a")])
+
+
 def text_folder(parent: Path, lines: list[str]) -> str:
     (parent / "files").mkdir()
     (parent / "files" / "sms.csv").write_text("\n".join(["kind\tbody", *lines]))
     return str(parent / "files")
 
 
-def test_tuning_end_to_end_across_a_crash(spark, tmp_path, monkeypatch):
+def test_tuning_end_to_end_across_a_crash_in_every_stage(spark, tmp_path, monkeypatch):
     lines, output = [*STRANGE_LINES, *labelled_lines(600)], str(tmp_path / "out")
     folder = text_folder(tmp_path, lines)
     tune = partial(training.train_tune_evaluate, spark, folder, output, SMALL_GRID)
-    crash_on_call(monkeypatch, search, "append_table", 3)
-    with pytest.raises(Crash):
+    crashes = {
+        (training, "load_corpus", 1): [],
+        (search, "append_table", 2): ["corpus", "search"],
+        (models, "save_classifier", 1): ["corpus", "search"],
+        (training, "_test_scores", 1): ["corpus", "model", "search"],
+        (DataFrameWriter, "parquet", 1): ["corpus", "model", "search"],
+    }
+    for crash, finished in crashes.items():
+        crash_on_call(monkeypatch, *crash, after=True)
+        with pytest.raises(Crash):
+            tune(resume=True)
+        assert folders.names_in(spark, output) == finished
+    with pytest.raises(FileExistsError):
         tune()
     (report,) = tune(resume=True).collect()
     assert report.n_train + report.n_test == len(lines)
