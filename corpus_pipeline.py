@@ -89,8 +89,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = f"{output}/{name}"
-        if not folders.exists(spark, path):
-            with folders.drafting(spark, path) as draft:
-                stage(spark, docs, sf_dir).write.parquet(draft)
+        folders.write_once(spark, path, lambda to: stage(spark, docs, sf_dir).write.parquet(to))
         docs = spark.read.parquet(path)
     return docs
