@@ -7,6 +7,7 @@ import dataclasses
 import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -28,11 +29,11 @@ from chaffline.streaming import watch
 JOB_MODULES = (training, search, corpus, inbox, evaluation, features, words, cars, totals, watch)
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """Every public function of the job modules that starts from a session, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -41,10 +42,10 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, then print the first rows of its result or save all of them."""
-    given = vars(_parser().parse_args(argv))
-    job, arguments = jobs()[given["job"]], {}
+    given = vars(_parser(modules).parse_args(argv))
+    job, arguments = jobs(modules)[given["job"]], {}
     for name, default in _defaults(job).items():
         if dataclasses.is_dataclass(default):
             arguments[name] = type(default)(**{field: given[field] for field in vars(default)})
@@ -60,10 +61,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=80)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chaffline", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for job_name, job in jobs().items():
+    for job_name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(job_name, help=about.splitlines()[0], description=about)
         for name, default in _defaults(job).items():

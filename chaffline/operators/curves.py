@@ -43,8 +43,8 @@ def roc_auc(
     counts = ["n_pos", "n_neg", *(also_count or ())]
     rows = _with_lane(_in_bands(scored, score, by, also_count, once_per), by)
 
-    # The lead is the number of pairs in the right order minus the number in the wrong order. A score
-    # is in its own frame, so tied pairs cancel out.
+    # The lead is the number of pairs in the right order minus the number in the wrong order. A
+    # score is in its own frame, so tied pairs cancel out.
     pos, neg = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
     at_or_above = Window.partitionBy("lane", *by, "band").orderBy(F.desc("threshold"))
     lead_in_band = neg * F.sum("n_pos").over(at_or_above) - pos * F.sum("n_neg").over(at_or_above)

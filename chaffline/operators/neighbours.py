@@ -4,8 +4,8 @@ Words are compared by one matrix product per tile, and only their best few match
 Tiles are bounded on both sides, so a task's work is too, even if most words are alike.
 
 The exact search is one pass over all tiles. The approximate search clusters ``n`` words into about
-``√n`` cells, and a word visits only its nearest cells, as many as a sample shows to be needed. Its
-work grows like ``n√n``, so the share of pairs compared falls as the vocabulary grows.
+``√n`` cells, and a word visits only its nearest cells, as many as a sample shows to be needed.
+Its work grows like ``n√n``, so the share of pairs compared falls as the vocabulary grows.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _closest(centres: Broadcast, n: int) -> Column:
 def _matches(
     visits: DataFrame, visit_strips: list[int], members: DataFrame, member_strips: list[int], k: int
 ) -> DataFrame:
-    """Each visiting word's best matches in every tile of its ``cell``, with the visit's ``depth``."""
+    """Each visiting word's best matches in every tile of its ``cell``, with its ``depth``."""
     # Spark confuses the columns of a cogroup's sides unless one side's are all named afresh.
     members = members.toDF("neighbour", "vector", "cell")
     strips = {"row": visit_strips, "column": member_strips}

@@ -62,7 +62,7 @@ LEFT JOIN margins USING (message_id)
 def stored_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The current verdicts that :func:`inbox_batch_scoring` stored; nothing is scored or changed.
 
-    The folder also keeps the verdicts that reruns replaced, so it must not be read as plain Parquet.
+    The folder also keeps the verdicts that reruns replaced, so do not read it as plain Parquet.
     """
     if not folders.exists(spark, folder):
         raise FileNotFoundError(folder)

@@ -49,8 +49,8 @@ def adapt_classifier(
     as it is at each batch, through an index that reads each of its files once.
 
     A report on a message that the inbox lacks waits, and is tried on newly stored messages only. It
-    is given up once reports arrive that are ``patience_days`` younger. A report on a message without
-    a text is given up at once. :func:`settled_reports` tells what became of each.
+    is given up once reports arrive that are ``patience_days`` younger. A report on a message
+    without a text is given up at once. :func:`settled_reports` tells what became of each.
     """
     model_dir = _copy_model_once(reports.sparkSession, data_dir, output)
     vectors = models.load_classifier(reports.sparkSession, model_dir).vectors
