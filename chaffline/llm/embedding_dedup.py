@@ -33,7 +33,8 @@ def embedding_groups(vectors: DataFrame, search: GraphSearch = GraphSearch()) ->
     tell how it was searched.
 
     A row with a null id or label, or whose vector is null, zero, incomplete or not finite, links
-    with nothing and is kept. Repeated rows link with each other like any copies.
+    with nothing and is kept. Repeated rows link with each other like any copies, and are kept or
+    not alike. Other columns are ignored, and no rows give no rows.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     usable = (

@@ -32,7 +32,8 @@ class Graph:
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int, bunch_cosine: float) -> Graph:
         """Insert all the vectors, with at most ``degree`` neighbours each in a layer."""
-        layers = [np.full((n, degree), NOWHERE, np.int32) for n in layer_sizes(len(vectors), degree)]
+        sizes = _layer_sizes(len(vectors), degree)
+        layers = [np.full((size, degree), NOWHERE, np.int32) for size in sizes]
         graph = cls(vectors.astype(np.float32), np.arange(len(vectors), dtype=np.int32), layers)
         for start in range(0, len(vectors), INSERTED_AT_ONCE):
             stop = min(start + INSERTED_AT_ONCE, len(vectors))
@@ -132,7 +133,7 @@ class Graph:
         return np.where(nodes == NOWHERE, -np.inf, cosines)
 
 
-def layer_sizes(n_vectors: int, degree: int) -> list[int]:
+def _layer_sizes(n_vectors: int, degree: int) -> list[int]:
     """How many of the vectors each layer holds, from the bottom up."""
     sizes, thinning = [n_vectors], max(2, degree // 2)
     while sizes[-1] > thinning:

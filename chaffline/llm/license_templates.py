@@ -18,8 +18,10 @@ BSD_TERMS = (
 )
 
 GNU_LICENSES = {
+    "GPL-1.0": ("General", "1"),
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
@@ -69,7 +71,7 @@ WORDINGS = {
         "copy of the MPL was not distributed with this file, You can obtain one at",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
     PROPRIETARY: ("All rights reserved.",),
     **{
         identifier: (

@@ -7,7 +7,7 @@ above it that has a licence file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaffline.llm.license_templates import PROPRIETARY, TEMPLATES
@@ -19,7 +19,7 @@ MIN_SIMILARITY = 0.5
 UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(md|txt|rst))?$"
-CUE = "(?i)licen[cs]|copyright|rights reserved|public domain"
+CUE = "(?i)licen[cs]|copyright|rights reserved|public domain|cc0"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)?"
 
 # A text is cut in three ways: into paragraphs, into blocks of comment lines, and into sentences.
@@ -37,8 +37,9 @@ def scan_licenses(
     yields to any grant. Remaining ties go by name. A licence file that matches nothing is
     ``NOASSERTION``, and hides the licences above it unless a recognised one lies beside it.
 
-    A null text states nothing, and a null path inherits nothing. Every row comes out, repeated or
-    not. Empty path segments are ignored.
+    A null or empty text states nothing, a long one is searched to its end, and a null path inherits
+    nothing. Every row comes out, also one that repeats or has no id, and no rows give no rows.
+    Empty path segments and other columns are ignored.
     """
     if templates is None:
         templates = records_table(files.sparkSession, TEMPLATES, "license string, text string")
@@ -81,6 +82,13 @@ def scan_licenses(
     )
 
 
+def read_file_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible, non-empty files below a folder as input for the scan, named by their URIs."""
+    path = F.col("_metadata.file_path")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.xxhash64(path), path, "value").toDF("doc_id", "path", "text")
+
+
 def _directory(path: str) -> Column:
     """A file's folder as ``/a/b``; the top of the tree is the empty string."""
     tidy = F.regexp_replace(F.concat(F.lit("/"), path), "/+", "/")

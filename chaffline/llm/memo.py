@@ -1,4 +1,4 @@
-"""A cache from bytes to bytes that is asked a whole column at a time, in a fixed amount of memory."""
+"""A cache from bytes to bytes that is asked a whole column at a time, in fixed memory."""
 
 from __future__ import annotations
 

@@ -1,8 +1,8 @@
 """Pack tokenised documents into training sequences by the sum-of-squares rule.
 
 Let ``N(g)`` count the open sequences with room for exactly ``g`` more tokens. A piece goes wherever
-it leaves the sum of all ``N(g)²`` smallest (Csirik and others, 2006). That keeps gaps of every size
-in stock, so that later pieces can close them exactly.
+it leaves the sum of all ``N(g)²`` smallest (Csirik and others, 2006). That keeps gaps of every
+size in stock, so that later pieces can close them exactly.
 
 Pieces are dealt by hash into shards that all see the same mix of lengths. A task streams through a
 shard from the longest piece to the shortest, and remembers only the gaps.
@@ -70,10 +70,13 @@ def pack_documents(
     keep_ids: bool = True,
     shard_documents: int = SHARD_DOCUMENTS,
 ) -> DataFrame:
-    """The :func:`cut_pieces` of ``doc_id, text`` with ``ids_crc32``, ``sequence_id`` and ``offset``.
+    """The :func:`cut_pieces` of ``doc_id, text``, plus ``ids_crc32, sequence_id, offset``.
 
-    Every row is packed, also one that repeats or has no id; a null or empty text is the end id
-    alone. Without ``keep_ids`` the result is only the layout, and no token is shuffled.
+    Without ``keep_ids`` the result is only the layout, and no token is shuffled.
+
+    Every row is packed, also one that repeats or has no id. A null or empty text is the end id
+    alone, and a very long one gives as many pieces as it needs. Pieces of equal length are placed
+    in the order of their ids. Other columns are ignored, and no rows give no pieces.
     """
     n_shards = max(1, math.ceil(docs.count() / shard_documents))
     pieces = cut_pieces(docs, tokenizer_file, end_id, capacity)

@@ -66,7 +66,11 @@ class QualityModel:
         return sigmoid(np.mean(log_odds, axis=0))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` to every row, from its whole ``text`` alone. Null scores like empty."""
+        """Add ``score`` to every row, from its whole ``text`` alone, however long.
+
+        A null text scores like an empty one, on which the dictionaries tie. Equal texts score
+        alike. A column of that name is replaced, others stay, and no rows give no rows.
+        """
         return with_computed(
             docs, ["text"], "score double", lambda texts: [self.probabilities(texts)]
         )

@@ -24,7 +24,6 @@ from chaffline.functions.literals import array_of
 from chaffline.llm.batches import spare_name, whole_groups, with_computed
 from chaffline.llm.components import LINK_SCHEMA, Forest, with_component_id
 from chaffline.operators.joins import lookup_join
-from chaffline.operators.ranking import first_rows_per_group
 from chaffline.workspace import checkpoint
 
 BITS = 64
@@ -61,8 +60,10 @@ def near_duplicate_groups(
     """``doc_id, fingerprint, component_id`` for every row of ``doc_id, text``.
 
     ``component_id`` is the smallest id that links of at most ``max_distance`` bits lead to. Texts
-    without words link like any others. A repeated row comes out as often as it went in. A row
-    without an id joins its group but cannot name it, so a group of only such rows has a null id.
+    without words, null or not, link like any others, and every shingle of a long one votes. A
+    repeated row comes out as often as it went in. A row without an id joins its group but cannot
+    name it, so a group of only such rows has a null id. Other columns are ignored, and no rows give
+    no rows.
     """
     prints = with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text")
     return group_fingerprints(checkpoint(prints), max_distance, bucket_limit)
@@ -76,31 +77,28 @@ def drop_near_duplicates(
     Among rows that share this id, the one with the smallest hash of its text stays, once. A row
     without an id stays only if its group has no other kind.
     """
-    key, copies, whole = spare_name(), spare_name(), spare_name()
+    row, copies = spare_name(), spare_name()
     identity = F.struct(
         F.col("doc_id").isNull().alias("unnamed"),
         F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
     )
-    prints = checkpoint(
-        with_fingerprint(docs.select(identity.alias("row"), "text"), shingle_words).select(
-            "row", "fingerprint", F.col("fingerprint").alias("doc_id")
-        )
-    )
+    prints = with_fingerprint(docs.select(identity.alias(row), "text"), shingle_words).drop("text")
+    # Ids may be null or shared, so here the fingerprints themselves name the groups.
+    named = checkpoint(prints).withColumn("doc_id", F.col("fingerprint"))
     winners = checkpoint(
-        group_fingerprints(prints, max_distance)
-        .groupBy("component_id", "row")
+        group_fingerprints(named, max_distance)
+        .groupBy("component_id", row)
         .count()
         .groupBy("component_id")
-        .agg(F.min("row").alias(key), F.min_by("count", "row").alias(copies))
+        .agg(F.min(row).alias(row), F.min_by("count", row).alias(copies))
         .drop("component_id")
     )
-    kept = docs.withColumn(key, identity).join(winners, key)
-    if winners.where(F.col(copies) > 1).isEmpty():
-        return kept.drop(key, copies)
-    repeated = kept.where(F.col(copies) > 1).select(key, F.struct("*").alias(whole))
-    once = first_rows_per_group(repeated, [key], [F.to_json(whole)], 1).select(f"{whole}.*")
-    return kept.where(F.col(copies) == 1).union(once).drop(key, copies)
+    kept = docs.withColumn(row, identity).join(winners, row)
+    is_repeated = F.col(copies) > 1
+    if winners.where(is_repeated).count():
+        kept = kept.where(~is_repeated).union(kept.where(is_repeated).dropDuplicates([row]))
+    return kept.drop(row, copies)
 
 
 def group_fingerprints(

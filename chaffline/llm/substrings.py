@@ -73,8 +73,10 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     any other place of the input, be it in the same text; no occurrence is spared. ``repeats`` lists
     the removed ranges of words, and ``kept_text`` is the rest with its original spacing.
 
-    A null text has no words and stays null. Rows that repeat are copies of each other, so all lose
-    their windows. Ids may be null or shared. Words are compared by 64-bit hashes.
+    A null or empty text has no words and stays as it is; a long one is searched to its end. Rows
+    that repeat are copies of each other, so all lose their windows. Ids may be null or shared.
+    Other columns stay unless a result column replaces them, and no rows give no rows. Words are
+    compared by 64-bit hashes.
     """
     key = {name: spare_name() for name in ROW_KEY}
     row_id = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))

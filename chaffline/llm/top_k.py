@@ -2,9 +2,9 @@
 
 Cut two vectors into segments of length ``l``. Their squared distance is at least the sum, over the
 segments, of ``l`` times the squared differences of the means and of the deviations (Hwang, Han and
-Ahn, 2012). As ``2 x·y = |x|² + |y|² - distance²``, that caps the inner product. A pair is dropped at
-the first resolution, from coarse to fine, whose cap cannot beat the query's k-th best so far, and
-only the survivors are scored.
+Ahn, 2012). As ``2 x·y = |x|² + |y|² - distance²``, that caps the inner product. A pair is dropped
+at the first resolution, from coarse to fine, whose cap cannot beat the query's k-th best so far,
+and only the survivors are scored.
 
 Queries and candidates are dealt into blocks of bounded size. Each pair of blocks is searched on its
 own and passes on ``k`` rows per query.
@@ -62,7 +62,8 @@ def top_matches(
     Both tables hold ``vec_id`` and an integer ``vector``. Ties go to the smaller id. A query meets
     the candidates of its own length and another id, and gets them all if they are fewer than ``k``.
     Rows with a null id or vector take no part. A repeated candidate can be listed repeatedly; a
-    repeated query is answered once, and different vectors under one id each on their own.
+    repeated query is answered once, and different vectors under one id each on their own. Other
+    columns are ignored, and the result is empty if either table is.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -70,7 +70,7 @@ class Transducer:
         return arc
 
     def _last_token(self, pending: bytes, last_tokens: Tokens) -> int:
-        """The one token at the end of the bytes that may follow the encoding of what precedes it."""
+        """The one token that ends the bytes and may follow the encoding of what precedes it."""
         for start in range(len(pending) - 1):
             token = self._ranks.get(pending[start:])
             if token is not None and self._follows(last_tokens[start - 1] if start else -1, token):

@@ -33,7 +33,8 @@ def kept_words(texts: Sequence[str | None], window: int) -> list[list[bytes]]:
     windows = [[tuple(w[i : i + window]) for i in range(len(w) - window + 1)] for w in split]
     counts, kept = Counter(passage for own in windows for passage in own), []
     for words, own in zip(split, windows):
-        gone = {i + j for i, passage in enumerate(own) if counts[passage] > 1 for j in range(window)}
+        starts = [start for start, passage in enumerate(own) if counts[passage] > 1]
+        gone = {start + offset for start in starts for offset in range(window)}
         kept.append([word for place, word in enumerate(words) if place not in gone])
     return kept
 

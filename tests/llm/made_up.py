@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,7 @@ def labelled_corpus(n_documents: int = 600) -> dict[str, list[tuple]]:
     rng, documents, labels = random.Random(0), [], []
     for doc_id in range(n_documents):
         lang, n_words, kind = rng.choice([*INSULTS]), rng.randint(40, 200), doc_id % 5
-        text = insulting(rng, n_words, lang) if kind == 1 else (prose if kind else junk)(rng, n_words)
+        text = {0: junk, 1: partial(insulting, lang=lang)}.get(kind, prose)(rng, n_words)
         documents.append((doc_id, text, lang, "made up", len(text)))
         labels.append((doc_id, int(kind != 0), int(kind == 1)))
     return {"documents": documents, "labels": labels}

@@ -78,7 +78,7 @@ def test_odd_rows_link_with_nothing_or_with_their_copies(spark):
     rows += [(23, [1.0, 0.0, 0.0], 1), (None, [1.0, 0.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
     rows += [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [3e38, -0.0], 1), (32, [1e-40, 0.0], 1)]
-    table = with_clashing(records_table(spark, rows, SCHEMAS["embeddings"]), "kept", "node", "shard")
+    table = with_clashing(records_table(spark, rows, SCHEMAS["embeddings"]), "kept", "node", "pool")
     linked = [(30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (32, 3, 30, False)]
     assert_rows(embedding_groups(table).select(COLUMNS), alone + linked)
 

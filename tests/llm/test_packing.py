@@ -75,7 +75,8 @@ def test_odd_rows_pack_across_shards_whatever_their_layout(spark, tokenizer_file
     sequences = checked_sequences(result.collect(), rows, tokenizer_file, 64)
 
     moved = pack_documents(docs.repartition(2, "text"), tokenizer_file, 0, 64, shard_documents=60)
-    assert {row.sequence_id: (row.doc_ids, row.ids) for row in assemble_sequences(moved).collect()} == {
+    assembled = assemble_sequences(moved).collect()
+    assert {row.sequence_id: (row.doc_ids, row.ids) for row in assembled} == {
         number: ([piece.doc_id for piece in pieces], b"".join(piece.ids for piece in pieces))
         for number, pieces in sequences.items()
     }

@@ -86,10 +86,11 @@ def test_the_sample_documents_come_back_from_the_files(spark, tokenizer_file):
     docs = sorted(read_table(spark, data_dir, "documents").collect())
     lists = library_ids(tokenizer_file, [doc.text for doc in docs], 2)
     starts = accumulate(map(len, lists), initial=0)
-    assert_rows(
-        queries.token_id_files(spark, data_dir),
-        [(d.doc_id, s, len(ids), zlib.crc32(packed(ids))) for d, s, ids in zip(docs, starts, lists)],
-    )
+    expected = [
+        (doc.doc_id, start, len(ids), zlib.crc32(packed(ids)))
+        for doc, start, ids in zip(docs, starts, lists)
+    ]
+    assert_rows(queries.token_id_files(spark, data_dir), expected)
 
 
 def test_odd_rows_are_stored_in_order_over_many_shards(spark, tokenizer_file, tmp_path):

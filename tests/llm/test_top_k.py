@@ -33,7 +33,8 @@ def test_blocks_and_ties_change_nothing(spark, largest):
     table = records_table(spark, enumerate(vectors.tolist()), SCHEMA).repartition(3)
     expected = []
     for query in range(0, 600, 7):
-        scored = sorted((-score, n) for n, score in enumerate(vectors @ vectors[query]) if n != query)
+        scores = enumerate(vectors @ vectors[query])
+        scored = sorted((-score, n) for n, score in scores if n != query)
         expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(scored[:5], 1)]
     assert_rows(top_matches(table.where("vec_id % 7 = 0"), table, 5, BlockSizes(30, 250)), expected)
 
