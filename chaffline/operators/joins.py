@@ -14,6 +14,7 @@ HOT_KEY_ROWS_SETTING = "spark.chaffline.hotKeyRows"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# Any key beyond these holds at most 0.01% of the rows, which Spark's own skew handling can split.
 MAX_HOT_KEYS = 10_000
 FIELD_BYTES = 16
 
