@@ -5,19 +5,19 @@ from __future__ import annotations
 import random
 import zlib
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer, pre_tokenizers
 
-from chaffline.llm import queries, simple8b
+from chaffline.llm import queries, simple8b, token_files
 from chaffline.llm.tables import read_table
 from chaffline.llm.token_files import read_token_files, write_token_files
-from chaffline.llm.token_shard import ShardReader
+from chaffline.llm.token_shard import ShardReader, ShardWriter
 from chaffline.llm.tokenizing import library_encoder, vocabulary_file
 from tests.compare import assert_rows, sample_dir
 from tests.llm.brute_force import library_ids, packed
@@ -101,8 +101,6 @@ def test_odd_rows_are_stored_in_order_over_many_shards(spark, tokenizer_file, tm
     manifest = sorted(write_token_files(docs, folder, tokenizer_file, 50256, 1500).collect())
     assert len(manifest) > 10
 
-    # What a lost attempt of a task would leave behind.
-    Path(folder, "shards", "0000000-00000-stray.s8b").write_bytes(b"half a shard")
     lists = library_ids(tokenizer_file, [text for _, text in rows], 50256)
     starts = accumulate(map(len, lists), initial=0)
     expected = [(row[0], s, len(ids), packed(ids)) for row, s, ids in zip(rows, starts, lists)]
@@ -117,6 +115,21 @@ def test_odd_rows_are_stored_in_order_over_many_shards(spark, tokenizer_file, tm
         write_token_files(docs, folder, tokenizer_file, 50256)
 
 
+def test_the_files_of_failed_attempts_are_never_read(spark, tokenizer_file, tmp_path, monkeypatch):
+    class FailingOnce(ShardWriter):
+        def finish(self) -> None:
+            super().finish()
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a failure made up for the test")
+
+    monkeypatch.setattr(token_files, "ShardWriter", FailingOnce)
+    docs = texts_table(spark, [(number, "two words") for number in range(20)])
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file, 2)
+    assert len(list(tmp_path.glob("shards/*.s8b"))) == 2 * manifest.count()
+    stored = read_token_files(spark, str(tmp_path)).drop("ids")
+    assert_rows(stored, [(number, 3 * number, 3) for number in range(20)])
+
+
 def test_an_empty_corpus_reads_back_empty(spark, tokenizer_file, tmp_path):
     assert write_token_files(texts_table(spark, []), str(tmp_path), tokenizer_file, 2).count() == 0
     assert read_token_files(spark, str(tmp_path)).collect() == []
