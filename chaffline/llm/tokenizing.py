@@ -11,6 +11,7 @@ import os
 import re
 import string
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -41,8 +42,8 @@ class TextEncoder:
     """Encodes columns of text, given a function that encodes one fragment."""
 
     def __init__(self, encode_fragment: Callable[[str], list[int]], cut: bool = True) -> None:
-        self._encode_fragment, self._cut = encode_fragment, cut
-        self._memo = Memo(self._encode_new)
+        # The memo must not refer back to this object, or a worker would keep it after its job.
+        self._memo, self._cut = Memo(partial(_encode_each, encode_fragment)), cut
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by any ``end_id``, and their offsets. Null is empty."""
@@ -57,12 +58,6 @@ class TextEncoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_new(self, fragments: pa.Array) -> pa.Array:
-        raw = fragments.to_numpy(zero_copy_only=False)
-        lists = [self._encode_fragment(fragment.decode(errors="replace")) for fragment in raw]
-        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-        return binary_rows(ids, offsets_of(list(map(len, lists))))
-
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a file in a folder of tokenizers, by default that named by ``TOKENIZER_DIR``."""
@@ -117,6 +112,13 @@ def _from_definition(definition: str) -> TextEncoder:
     return TextEncoder(encode, cut=False)
 
 
+def _encode_each(encode_fragment: Callable[[str], list[int]], fragments: pa.Array) -> pa.Array:
+    raw = fragments.to_numpy(zero_copy_only=False)
+    lists = [encode_fragment(fragment.decode(errors="replace")) for fragment in raw]
+    ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+    return binary_rows(ids, offsets_of(list(map(len, lists))))
+
+
 def _sure_splits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Before the last character of a run of white space, and between a letter and a clause end."""
     cut = np.zeros(len(data) + 1, bool)
