@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -11,10 +11,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chaffline.llm.batches import flat_bytes, offsets_of, per_worker, with_computed
-from chaffline.llm.tokenizing import TOKENIZE_BYTES, TextEncoder
+from chaffline.llm.tokenizing import TextEncoder
 from chaffline.llm.transducer import Transducer
 from chaffline.llm.utf8 import Utf8Stream
 
@@ -65,14 +65,8 @@ def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN)
 
     A null or empty text gets an empty list. Executors need no copy of the file.
     """
-    build = partial(text_encoder, pattern=pattern)
-    encoder = per_worker(docs.sparkSession, build, read_ranks(ranks_file))
-
-    def encode(texts: pa.Array) -> list:
-        ids, bounds = encoder().encode(texts)
-        return [pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))]
-
-    return with_computed(docs, ["text"], "ids array<int>", encode, TOKENIZE_BYTES)
+    encode = _column_encoder(docs.sparkSession, read_ranks(ranks_file), pattern)
+    return with_computed(docs, ["text"], "ids array<int>", lambda texts: [encode(texts)])
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str, ids_at_once: int = IDS_AT_ONCE) -> DataFrame:
@@ -80,15 +74,43 @@ def decode_ids(encoded: DataFrame, ranks_file: str, ids_at_once: int = IDS_AT_ON
 
     Unknown ids, and bytes that form no character, become U+FFFD.
     """
-    detokenizer = per_worker(encoded.sparkSession, Detokenizer, read_ranks(ranks_file))
+    decode = _column_decoder(encoded.sparkSession, read_ranks(ranks_file), ids_at_once)
+    return with_computed(encoded, ["ids"], "decoded string", lambda lists: [decode(lists)])
+
+
+def round_trip(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, in one Python worker instead of two."""
+    ranks = read_ranks(ranks_file)
+    encode = _column_encoder(docs.sparkSession, ranks, pattern)
+    decode = _column_decoder(docs.sparkSession, ranks, IDS_AT_ONCE)
+
+    def both(texts: pa.Array) -> list:
+        ids = encode(texts)
+        return [ids, decode(ids)]
+
+    return with_computed(docs, ["text"], "ids array<int>, decoded string", both)
+
+
+def _column_encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str) -> Callable:
+    encoder = per_worker(spark, partial(text_encoder, pattern=pattern), ranks)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, bounds = encoder().encode(texts)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
+
+    return encode
+
+
+def _column_decoder(spark: SparkSession, ranks: dict[bytes, int], ids_at_once: int) -> Callable:
+    detokenizer = per_worker(spark, Detokenizer, ranks)
 
     def text_of(ids: np.ndarray) -> str:
         chunks = (ids[start : start + ids_at_once] for start in range(0, len(ids), ids_at_once))
         return "".join(detokenizer().stream(chunks))
 
-    def decode(lists: pa.Array) -> list:
+    def decode(lists: pa.Array) -> list[str]:
         ids = lists.flatten().fill_null(-1).to_numpy()
         bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return [[text_of(ids[start:stop]) for start, stop in pairwise(bounds)]]
+        return [text_of(ids[start:stop]) for start, stop in pairwise(bounds)]
 
-    return with_computed(encoded, ["ids"], "decoded string", decode)
+    return decode

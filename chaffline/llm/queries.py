@@ -127,8 +127,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode each document and decode it again; digests stand for the ids and the text."""
     ranks_file = vocabulary_file(MULTILINGUAL_RANKS, tokenizer_dir)
-    encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks_file)
-    return byte_bpe.decode_ids(encoded, ranks_file).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), ranks_file).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
