@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from chaffline.llm.components import Forest
+from chaffline.llm.components import spanning_stars
 from chaffline.llm.hnsw import NOWHERE, Graph
 from chaffline.operators.matrices import to_matrix
 
@@ -129,7 +129,7 @@ def links_between(search: GraphSearch, rows: pa.Table) -> pa.Table:
         found.append(np.vstack([np.packbits(block, axis=1) for block in flags]))
 
     nodes = np.concatenate([shard.nodes for shard in shards])
-    n_links, forest = np.zeros(len(nodes), np.int64), Forest()
+    n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     first_theirs = len(nodes) - len(theirs.nodes)
     for block in _blocks(ours):
         flags = _either_way(found[0], found[-1], block)
@@ -141,18 +141,29 @@ def links_between(search: GraphSearch, rows: pa.Table) -> pa.Table:
         n_links[places] += flags @ theirs.copies[columns]
         if ours is not theirs:
             n_links[first_theirs + columns] += ours.copies[block] @ flags
-        row, column = np.nonzero(flags)
-        forest.add(places[row], first_theirs + columns[column])
+        roots = _united(roots, places, first_theirs + columns, flags)
 
-    parents, (children, roots) = nodes.copy(), forest.stars()
-    parents[children] = nodes[roots]
     beams, recalls = zip(*audits)
-    table = {"node": nodes, "parent": parents, "n_links": n_links}
+    table = {"node": nodes, "parent": nodes[roots], "n_links": n_links}
     table["beam"] = np.full(len(nodes), max(beams), np.int32)
     table["audit_recall"] = np.full(len(nodes), min(recalls))
     return pa.table(table).filter((n_links > 0) | (ours is theirs))
 
 
+def _united(
+    roots: np.ndarray, left: np.ndarray, right: np.ndarray, flags: np.ndarray
+) -> np.ndarray:
+    """Merge the groups that flags link, through one link per vector at a time instead of all."""
+    while (apart := flags & (roots[left, None] != roots[right])).any():
+        rows, columns = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        ours = left[np.r_[rows, apart.argmax(axis=0)[columns]]]
+        theirs = right[np.r_[apart.argmax(axis=1)[rows], columns]]
+        merged, into = spanning_stars(roots[ours], roots[theirs])
+        roots[merged] = into
+        roots = roots[roots]
+    return roots
+
+
 def _either_way(forth: np.ndarray, back: np.ndarray, block: slice) -> np.ndarray:
     """Some rows of one packed matrix of flags, joined with the same columns of the other."""
     flags = np.unpackbits(forth[block], axis=1, count=len(back)).view(bool)
