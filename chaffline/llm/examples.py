@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaffline.operators.ranking import first_rows_per_group
-from chaffline.sources.tables import records_table
+from chaffline.functions.literals import is_among
 from chaffline.workspace import checkpoint
 
 ROW_BYTES = 64
@@ -109,24 +108,20 @@ def sample_examples(
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .where(F.col("label").isin(0, 1))
+        .select("doc_id", F.col("label").cast("boolean"), F.xxhash64("doc_id").alias("draw"))
     )
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).alias("size")
-    sizes = docs.groupBy("doc_id").agg(size).where(F.col("size") <= bound.document_bytes)
-    eligible = checkpoint(verdicts.join(sizes, "doc_id"))
+    eligible = checkpoint(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"))
     totals = dict(eligible.groupBy("label").count().collect())
+    drawn = [_lowest_draws(eligible, one, totals.get(one, 0), bound) for one in (False, True)]
 
-    drawn = first_rows_per_group(eligible, ["label"], [F.xxhash64("doc_id")], bound.documents)
-    chosen, room = [], dict.fromkeys(totals, bound.text_bytes)
-    for row in sorted(drawn.collect(), key=lambda row: (row.position, row.label)):
-        room[row.label] -= row.size
-        if room[row.label] >= 0:
-            chosen.append((row.doc_id, row.label == 1, len(chosen)))
-    wanted = records_table(docs.sparkSession, chosen, "doc_id bigint, label boolean, place int")
-
-    rows = docs.select("doc_id", text.alias("text"), language_of(docs).alias("lang"))
-    rows = rows.join(F.broadcast(wanted), "doc_id").withColumn("hash", F.xxhash64("text", "label"))
-    sample = rows.toArrow().sort_by([(name, "ascending") for name in ("place", "lang")])
+    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    texts = checkpoint(
+        docs.select("doc_id", "text", language_of(docs).alias("lang"))
+        .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+        .select("draw", "label", "lang", text, F.xxhash64(text, "label").alias("hash"))
+    )
+    sample = texts.where(is_among("draw", _draws_that_fit(texts, bound))).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in ("draw", "lang")])
     sample = sample.take(np.unique(sample["hash"].to_numpy(), return_index=True)[1])
 
     is_one = sample["label"].to_numpy().astype(bool)
@@ -134,3 +129,22 @@ def sample_examples(
     weights = shares * len(sample) / np.maximum(np.bincount(is_one, minlength=2), 1)
     langs = np.array(sample["lang"].to_pylist(), object)
     return Examples(sample["text"].combine_chunks(), langs, is_one, weights[is_one.astype(int)])
+
+
+def _lowest_draws(eligible: DataFrame, label: bool, total: int, bound: SampleBound) -> DataFrame:
+    """A class's first rows by ``draw``. Draws are uniform, so most rows are out before the sort."""
+    share = min(1.0, (2 * bound.documents + 100) / max(total, 1))
+    likely = (F.col("label") == label) & (F.col("draw") <= (2 * share - 1) * 2.0**63)
+    return eligible.where(likely).orderBy("draw").limit(bound.documents)
+
+
+def _draws_that_fit(texts: DataFrame, bound: SampleBound) -> list[int]:
+    """The drawn documents that are short enough, as far as their class has room for them."""
+    size = F.sum(F.octet_length("text") + ROW_BYTES).alias("size")
+    sizes = texts.groupBy("draw", "label").agg(size).where(F.col("size") <= bound.document_bytes)
+    fitting, room = [], [bound.text_bytes] * 2
+    for draw, label, n_bytes in sorted(sizes.collect()):
+        room[label] -= n_bytes
+        if room[label] >= 0:
+            fitting.append(draw)
+    return fitting

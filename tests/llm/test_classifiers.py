@@ -115,9 +115,9 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
 
     everything = sample_examples(docs, labels, "quality", SampleBound(document_bytes=400))
     assert sorted(everything.texts.to_pylist()) == sorted(f"text {n}" for n in (0, *range(3, 100)))
-    few = sample_examples(docs, labels, "quality", SampleBound(10, 10**6, 400))
+    few = sample_examples(docs, labels, "quality", SampleBound(documents=10))
     assert np.bincount(few.labels).tolist() == [10, 10]
-    assert np.average(few.labels, weights=few.weights) == pytest.approx(80 / 98)
+    assert np.average(few.labels, weights=few.weights) == pytest.approx(81 / 99)
     assert len(sample_examples(docs, labels, "quality", SampleBound(10, 300, 400)).labels) <= 8
 
 
