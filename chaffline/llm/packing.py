@@ -22,7 +22,7 @@ from chaffline.llm.batches import binary_rows, bounded_slices, places_in_runs
 from chaffline.llm.tokenizing import TOKENIZE_BYTES, library_encoder
 
 CAPACITY = 2048
-SHARD_DOCUMENTS = 50_000
+SHARD_DOCUMENTS = 10_000
 SEQUENCE_BITS = 36
 
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -148,8 +148,7 @@ def _place(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
     identity = ["doc_id", "piece", "ids_crc32"]
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(n_shards)))
     return (
-        # More partitions than shards, so that few shards have to share a task.
-        dealt.repartition(2 * n_shards - 1, "shard")
+        dealt.repartitionById(n_shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.desc("length"), *identity)
         .mapInArrow(place, f"{dealt.schema.toDDL()}, sequence_id bigint, offset bigint")
     )
