@@ -21,6 +21,18 @@ Built = TypeVar("Built")
 # A task's working arrays are some tens of times as large as the text that they describe.
 SLICE_BYTES = 1 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python a few slices at a time, unless the session has a size of its own.
+
+    Documents fill Spark's default of 64 MiB, and a task holds such a batch several times over.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each run starts if runs of these lengths are laid end to end, and then the total."""
@@ -97,6 +109,7 @@ def with_computed(
 
     Only those columns travel to Python. The first one's size decides where the slices are cut.
     """
+    use_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 

@@ -36,6 +36,7 @@ from chaffline.llm.batches import (
     flat_bytes,
     offsets_of,
     spare_name,
+    use_small_batches,
     whole_groups,
     with_computed,
 )
@@ -78,6 +79,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     Other columns stay unless a result column replaces them, and no rows give no rows. Words are
     compared by 64-bit hashes.
     """
+    use_small_batches(docs.sparkSession)
     key = {name: spare_name() for name in ROW_KEY}
     row_id = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
     keyed = docs.withColumns({key["row_id"]: row_id, key["row_hash"]: F.hash("text")})

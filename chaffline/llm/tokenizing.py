@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from chaffline.llm.batches import binary_rows, flat_bytes, offsets_of, per_worker
+from chaffline.llm.batches import binary_rows, flat_bytes, offsets_of, per_worker, use_small_batches
 from chaffline.llm.memo import Memo
 from chaffline.llm.words import WHITE_SPACE, is_one_of
 
@@ -73,6 +73,7 @@ def library_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Te
     No special tokens are added, and their names in a text are ordinary text. A tokenizer that does
     not split where texts are cut is given whole texts, which is right but several times slower.
     """
+    use_small_batches(spark)
     return per_worker(spark, _from_definition, Path(tokenizer_file).read_text(encoding="utf-8"))
 
 
