@@ -24,7 +24,7 @@ from chaffline.functions.literals import array_of
 from chaffline.llm.batches import spare_name, whole_groups, with_computed
 from chaffline.llm.components import LINK_SCHEMA, Forest, with_component_id
 from chaffline.operators.joins import lookup_join
-from chaffline.workspace import checkpoint
+from chaffline.workspace import checkpoint, task_count
 
 BITS = 64
 HASH_SEED = 42
@@ -83,17 +83,11 @@ def drop_near_duplicates(
         F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
     )
-    prints = with_fingerprint(docs.select(identity.alias(row), "text"), shingle_words).drop("text")
-    # Ids may be null or shared, so here the fingerprints themselves name the groups.
-    named = checkpoint(prints).withColumn("doc_id", F.col("fingerprint"))
-    winners = checkpoint(
-        group_fingerprints(named, max_distance)
-        .groupBy("component_id", row)
-        .count()
-        .groupBy("component_id")
-        .agg(F.min(row).alias(row), F.min_by("count", row).alias(copies))
-        .drop("component_id")
-    )
+    # Ids may be null or shared, so rows go by a name that is neither and that sorts like the id.
+    named = docs.select(identity.alias("doc_id"), "text")
+    groups = near_duplicate_groups(named, shingle_words, max_distance)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
+    winners = checkpoint(firsts.groupBy("doc_id").count().toDF(row, copies))
     kept = docs.withColumn(row, identity).join(winners, row)
     is_repeated = F.col(copies) > 1
     if winners.where(is_repeated).count():
@@ -107,8 +101,11 @@ def group_fingerprints(
     """Add ``component_id`` to a stored table of ``doc_id`` and non-null ``fingerprint``."""
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}")
+    # Spark would pack these few bytes into few tasks, not knowing that each row becomes 64.
     nodes = checkpoint(
-        prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
+        prints.groupBy(F.col("fingerprint").alias("node"))
+        .agg(F.min("doc_id").alias("first_id"))
+        .repartition(task_count(prints.sparkSession), "node")
     )
     segments = _segment_masks(max_distance // 2 + 1)
     links = (
