@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chaffline.llm.license_templates import PROPRIETARY, TEMPLATES
 from chaffline.operators.joins import lookup_join, table_bytes
 from chaffline.sources.tables import records_table
-from chaffline.workspace import checkpoint
+from chaffline.workspace import checkpoint, task_count
 
 MIN_SIMILARITY = 0.5
 UNRECOGNISED = "NOASSERTION"
@@ -120,7 +120,8 @@ def _best_matches(scanned: DataFrame, templates: DataFrame, min_similarity: floa
     mentions = scanned.select("file", F.explode("passages").alias("text"))
     mentions = mentions.withColumn("passage", F.xxhash64("text"))
     # Most passages are boilerplate, so each distinct one is compared once.
-    distinct = mentions.select("passage", "text").distinct().repartition("passage")
+    distinct = mentions.select("passage", "text").distinct()
+    distinct = distinct.repartition(task_count(scanned.sparkSession), "passage")
     cosines = _cosines(_term_frequencies(distinct, "passage"), templates)
     verdict = F.struct(
         (F.col("license") == PROPRIETARY).alias("yields"),
