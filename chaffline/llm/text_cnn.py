@@ -6,7 +6,11 @@ and each one's strongest response feeds a linear output.
 
 Max pooling sends the gradient to one place per filter, so from a random start a long text teaches
 very little. One channel of the table therefore starts as the naive Bayes evidence of each row, as
-Li and others (2017) suggest, and all filters start out listening to it.
+Li and others (2017) suggest.
+
+A maximum cannot count either, yet several suspect words say far more than one. So each word's
+embedding is rotated by its hash, and each filter starts out listening to one channel: different
+words then excite different filters, whose maxima add up.
 """
 
 from __future__ import annotations
@@ -31,9 +35,12 @@ WORD_HASHES = 2
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 
 PLACES_AT_ONCE = 32_768
-PRIOR_DOCUMENTS = 8
+PRIOR_WORDS = 16
 CENTRING_TEXTS = 256
 
+# Any long text has some word with this much evidence, so filters start out deaf to it.
+CHANCE_EVIDENCE = 0.3
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -91,11 +98,12 @@ class TextCnn:
         self.table = np.zeros((len(evidence), shape.channels), np.float32)
         self.table[:, 0] = evidence
         self.in_use = np.repeat(np.arange(self.reach) < widths[:, None], shape.channels, axis=1)
-        filters = random.normal(0, 0.2, self.in_use.shape)
-        filters[:, :: shape.channels] += 1 / widths[:, None]
+        number, place = np.indices(self.in_use.shape)
+        listens = number % shape.channels == place % shape.channels
+        filters = random.normal(0, 0.1, self.in_use.shape) + listens / widths[:, None]
         self.filters = (filters * self.in_use).astype(np.float32)
-        self.filter_bias = np.zeros(len(widths), np.float32)
-        self.output = np.full(len(widths), 1 / len(widths), np.float32)
+        self.filter_bias = np.full(len(widths), -CHANCE_EVIDENCE, np.float32)
+        self.output = np.full(len(widths), shape.channels / len(widths), np.float32)
         self.output_bias = np.zeros(1, np.float32)
 
     @classmethod
@@ -141,8 +149,10 @@ class TextCnn:
         seen = words[peaks[:, :, None] + np.arange(self.reach)].ravel()
         by_word = (by_response[:, :, None] * self.filters).reshape(len(seen), -1)
         moved = (seen >= 0) & by_word.any(axis=1)
-        rows, slots = np.unique(sentences.rows[:, seen[moved]], return_inverse=True)
-        shares = np.tile(by_word[moved] / len(sentences.rows), (len(sentences.rows), 1))
+        word_rows = sentences.rows[:, seen[moved]]
+        rows, slots = np.unique(word_rows, return_inverse=True)
+        by_mean = _rotated(by_word[moved], -word_rows[0])
+        shares = np.tile(by_mean / len(word_rows), (len(word_rows), 1))
         by_row = [np.bincount(slots.ravel(), channel, len(rows)) for channel in shares.T]
         return dense, rows, np.stack(by_row, axis=1)
 
@@ -152,8 +162,8 @@ class TextCnn:
         words = np.insert(sentences.words, np.repeat(sentences.bounds, self.reach), -1)[1:]
         starts = sentences.bounds[:-1] + self.reach * np.arange(len(sentences.bounds) - 1)
         embeddings = sum(self.table.take(rows, axis=0) for rows in sentences.rows)
-        embeddings = np.pad(embeddings / len(sentences.rows), ((0, 1), (0, 0)))
-        flat = embeddings.take(words, axis=0).ravel()
+        embeddings = _rotated(embeddings / len(sentences.rows), sentences.rows[0])
+        flat = np.pad(embeddings, ((0, 1), (0, 0))).take(words, axis=0).ravel()
         windows = sliding_window_view(flat, self.filters.shape[1])[:: self.shape.channels]
 
         pooled = np.full((len(starts), len(self.filters)), -np.inf, np.float32)
@@ -171,16 +181,28 @@ class TextCnn:
         return words, windows, np.maximum(pooled + self.filter_bias, 0), peaks
 
 
+def _rotated(vectors: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Each vector with its channels moved round by its own number of steps."""
+    n_channels = vectors.shape[1]
+    turns = sliding_window_view(np.hstack((vectors, vectors)), n_channels, axis=1)
+    return turns[np.arange(len(vectors)), -steps % n_channels]
+
+
 def _evidence(sentences: Sentences, labels: np.ndarray, n_rows: int) -> np.ndarray:
     """How much more than by chance each table row is used by texts of label 1, as log odds.
 
-    One text alone is no evidence, or the network would start out knowing its examples by heart.
+    A text uses a row once for each of its distinct words there, so a stem gains from all its forms.
+    The text that uses it most is left out, or the network would know its examples by heart.
     """
-    counts = np.zeros((2, n_rows), np.float32)
+    counts, most = np.zeros((2, 2, n_rows), np.float32)
     for label, (start, stop) in zip(labels.astype(int), pairwise(sentences.bounds)):
-        counts[label, sentences.rows[:, sentences.words[start:stop]]] += 1
+        distinct = np.unique(sentences.words[start:stop])
+        rows, uses = np.unique(sentences.rows[:, distinct], return_counts=True)
+        counts[label, rows] += uses
+        most[label, rows] = np.maximum(most[label, rows], uses)
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    zeros, ones = np.log1p(np.maximum(counts - [[0], [1]], 0) / (PRIOR_DOCUMENTS * shares))
+    counts[1] -= most[1]
+    zeros, ones = np.log1p(counts / (PRIOR_WORDS * shares))
     return np.maximum(ones - zeros, 0)
 
 

@@ -38,7 +38,7 @@ def tables(spark):
     return [records_table(spark, rows, SCHEMAS[name]) for name, rows in labelled_corpus().items()]
 
 
-@pytest.mark.parametrize(("label", "accuracy"), [("quality", 0.98), ("toxic", 0.96)])
+@pytest.mark.parametrize(("label", "accuracy"), [("quality", 0.98), ("toxic", 0.98)])
 def test_held_out_sample_documents_are_classified(spark, label, accuracy):
     (job, modulus, remainder), data_dir = JOBS[label], sample_dir("sf0.1")
     labels = read_table(spark, data_dir, "labels")
@@ -82,6 +82,22 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_found(tables):
     assert set(model.thresholds) == {"en", "xx"}
 
 
+def test_several_suspect_words_outweigh_a_single_one():
+    # The suspect words are made up. Half the clean texts hold one of them, toxic texts five.
+    rng, suspects = random.Random(8), [f"grub{ending}" for ending in "abcdefghijklmnop"]
+
+    def text(n_suspects: int) -> str:
+        words = [*prose(rng, 100).split(), *rng.sample(suspects, n_suspects)]
+        return " ".join(rng.sample(words, len(words)))
+
+    counts, shape = np.resize([0, 1, 5], 900), Architecture()
+    sentences = Sentences.parse(pa.array(map(text, counts.tolist())), shape.table_bits)
+    network = TextCnn.fit(sentences.take(np.arange(600)), counts[:600] == 5, shape)
+    unseen = 600 + np.flatnonzero(counts[600:])
+    margins = network.margins(sentences.take(unseen))
+    assert pairwise_auc((counts[unseen] == 5).astype(int), margins) > 0.98
+
+
 @pytest.mark.parametrize("fit", FITS)
 def test_odd_rows_are_scored(spark, tables, fit):
     model, rows = fit(*tables), [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
