@@ -17,6 +17,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Any key beyond these holds at most 0.01% of the rows, which Spark's own skew handling can split.
 MAX_HOT_KEYS = 10_000
 FIELD_BYTES = 16
+WORD_BITS = 64
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -75,13 +76,26 @@ def narrow_to_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a join, drop rows whose integer id is not among the wanted, without a shuffle.
 
     Their range reaches the scan, where it skips whole files if ids rise over time. The ids
-    themselves are broadcast if they fit the budget; if not, the join has to drop the rest.
+    themselves are broadcast if they fit the budget. If not, a bitmap of their hashes that does fit
+    lets some other rows through, and the join has to drop those.
     """
     n_ids, lowest, highest = wanted.agg(F.count(key), F.min(key), F.max(key)).collect()[0]
     in_range = rows.where(F.col(key).between(lowest, highest))
-    if n_ids * FIELD_BYTES > broadcast_budget(rows.sparkSession):
-        return in_range
-    return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    budget = broadcast_budget(rows.sparkSession)
+    if n_ids * FIELD_BYTES <= budget:
+        return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    n_bits = WORD_BITS * (budget // (2 * FIELD_BYTES))
+    return _in_bitmap(in_range, wanted, key, n_bits) if n_ids < n_bits else in_range
+
+
+def _in_bitmap(rows: DataFrame, wanted: DataFrame, key: str, n_bits: int) -> DataFrame:
+    """The rows whose id hashes to the same one of ``n_bits`` places as some wanted id."""
+    place = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(n_bits))
+    word, bit = F.floor(place / WORD_BITS), (place % WORD_BITS).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_flags"))
+    is_set = (word == F.col("_word")) & (F.getbit("_flags", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def _hot_key_test(facts: DataFrame, key: str) -> Column | None:
