@@ -36,6 +36,20 @@ CREATIVE_COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+CREATIVE_COMMONS_EDITIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# Licences that are known here by their titles alone.
+TITLES = {
+    "Apache-1.1": "Apache Software License, Version 1.1",
+    "Artistic-2.0": "Artistic License 2.0",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "CDDL-1.0": "Common Development and Distribution License, Version 1.0",
+    "EPL-1.0": "Eclipse Public License 1.0",
+    "EPL-2.0": "Eclipse Public License 2.0",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+}
+
 WORDINGS = {
     "MIT": (
         "Released under the MIT License.",
@@ -67,6 +81,7 @@ WORDINGS = {
     ),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
+        "Licensed under the Mozilla Public License Version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
         "copy of the MPL was not distributed with this file, You can obtain one at",
     ),
@@ -84,12 +99,14 @@ WORDINGS = {
         for identifier, (kind, version) in GNU_LICENSES.items()
     },
     **{
-        f"CC-{code}-4.0": (
-            f"Licensed under CC {code} 4.0.",
-            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"CC-{code}-{version}": (
+            f"Licensed under CC {code} {version}.",
+            f"This work is licensed under a Creative Commons {name} {version} {edition} License.",
         )
         for code, name in CREATIVE_COMMONS_TERMS.items()
+        for version, edition in CREATIVE_COMMONS_EDITIONS.items()
     },
+    **{name: (title, f"Licensed under the {title}.") for name, title in TITLES.items()},
 }
 
 TEMPLATES = tuple(

@@ -29,13 +29,15 @@ PASSAGE_BREAKS = (r"\n[ \t\r]*+\n", r"\n(?![ \t]*+(#|//|\*|--|;|%))", r"\n|(?<=[
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """``doc_id, path, license, similarity, origin, stated_in`` for each ``doc_id, path, text``.
+    """``doc_id, path, license, similarity, origin, stated_in, beside`` per ``doc_id, path, text``.
 
     ``templates`` has ``license, text`` rows. ``origin`` is ``license_file``, ``header`` (a notice
     anywhere in the text), ``inherited`` or ``none``; ``stated_in`` is the file that was matched.
     Of a text's matches, the one that accounts for most words wins, but a bare reservation of rights
     yields to any grant. Remaining ties go by name. A licence file that matches nothing is
     ``NOASSERTION``, and hides the licences above it unless a recognised one lies beside it.
+    Where a directory has several licence files, as under dual licensing, its heirs get the best
+    match as ``license`` and the others' names in ``beside``, which is otherwise empty.
 
     A null or empty text states nothing, a long one is searched to its end, and a null path inherits
     nothing. Every row comes out, also one that repeats or has no id, and no rows give no rows.
@@ -79,6 +81,7 @@ def scan_licenses(
         similarity.alias("similarity"),
         origin.alias("origin"),
         stated_in.alias("stated_in"),
+        F.coalesce(F.when(~states_one, F.col("above_beside")), F.array()).alias("beside"),
     )
 
 
@@ -188,11 +191,12 @@ def _inherited(scanned: DataFrame, own: DataFrame) -> DataFrame:
     statement = F.struct(
         (-F.coalesce("similarity", F.lit(0.0))).alias("doubt"), "license", "path", "similarity"
     )
+    beside = F.sort_array(F.array_remove("names", F.col("best.license"))).alias("beside")
     governing = checkpoint(
         own.where("is_license_file")
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.min(statement).alias("best"))
-        .select("ancestor", "best.license", "best.similarity", "best.path")
+        .agg(F.min(statement).alias("best"), F.collect_set("license").alias("names"))
+        .select("ancestor", "best.license", "best.similarity", "best.path", beside)
     )
     depths = F.sequence(F.lit(1), F.size(F.split("directory", "/")))
     ancestors = (
@@ -201,7 +205,7 @@ def _inherited(scanned: DataFrame, own: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(depths))
         .withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
     )
-    nearest = F.max(F.struct("depth", "license", "similarity", "path")).alias("nearest")
+    nearest = F.max(F.struct("depth", *governing.columns[1:])).alias("nearest")
     found = lookup_join(ancestors, governing, "ancestor").groupBy("directory").agg(nearest)
     above = (F.col("nearest")[name].alias(f"above_{name}") for name in governing.columns[1:])
     return checkpoint(found.select("directory", *above))
