@@ -2,16 +2,19 @@
 
 Let ``N(g)`` count the open sequences with room for exactly ``g`` more tokens. A piece goes wherever
 it leaves the sum of all ``N(g)²`` smallest (Csirik and others, 2006). That keeps gaps of every
-size in stock, so that later pieces can close them exactly.
+size in stock, so that later pieces can close them exactly. Stock that is left at the end is waste,
+so once there are sequences enough for all tokens, the rule chooses among those that have room.
 
-Pieces are dealt by hash into shards that all see the same mix of lengths. A task streams through a
-shard from the longest piece to the shortest, and remembers only the gaps.
+Pieces are dealt by hash into shards that all see the same mix of lengths. A task takes one shard,
+from the longest piece to the shortest. Full pieces stream through it, and it holds only the others,
+of which a document has at most one.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids bina
 class SumOfSquares:
     """Places items in bins of one capacity, one item at a time."""
 
+    LAST_RESORT = 1 << 39
     NO_BIN = 1 << 40
 
     def __init__(self, capacity: int) -> None:
@@ -40,11 +44,16 @@ class SumOfSquares:
         self._on_leaving = np.r_[np.full(capacity, self.NO_BIN), 0]
         self._on_reaching = np.r_[0, np.ones(capacity, np.int64)]
 
-    def place(self, size: int) -> tuple[int, int]:
-        """The item's bin and its offset there. Of equally good bins, the fullest is taken."""
+    def place(self, size: int, enough_bins: float = math.inf) -> tuple[int, int]:
+        """The item's bin and its offset there. Of equally good bins, the fullest is taken.
+
+        Once there are ``enough_bins``, another is opened only for an item that fits none of them.
+        """
         if not 0 < size <= self.capacity:
             raise ValueError(f"a piece of {size} tokens does not fit {self.capacity}")
         changes = self._on_leaving[size:] + self._on_reaching[: self.capacity - size + 1]
+        if self.n_bins >= enough_bins:
+            changes[-1] = self.LAST_RESORT
         gap = size + int(changes.argmin())
         if gap == self.capacity:
             chosen, self.n_bins = self.n_bins, self.n_bins + 1
@@ -132,23 +141,34 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _place(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_shard, packer = None, None
-        for batch in batches:
-            placed = np.empty((2, len(batch)), np.int64)
-            items = zip(batch["shard"].to_pylist(), batch["length"].to_pylist())
-            for row, (shard, length) in enumerate(items):
-                if shard != open_shard:
-                    open_shard, packer = shard, SumOfSquares(capacity)
-                sequence, offset = packer.place(length)
-                placed[:, row] = (shard << SEQUENCE_BITS) + sequence, offset
-            with_sequence = batch.append_column("sequence_id", pa.array(placed[0]))
-            yield with_sequence.append_column("offset", pa.array(placed[1]))
-
     identity = ["doc_id", "piece", "ids_crc32"]
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(n_shards)))
     return (
         dealt.repartitionById(n_shards, F.col("shard").cast("int"))
-        .sortWithinPartitions("shard", F.desc("length"), *identity)
-        .mapInArrow(place, f"{dealt.schema.toDDL()}, sequence_id bigint, offset bigint")
+        .sortWithinPartitions(F.desc("length"), *identity)
+        .mapInArrow(
+            partial(_pack_shard, capacity),
+            f"{dealt.schema.toDDL()}, sequence_id bigint, offset bigint",
+        )
     )
+
+
+def _pack_shard(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``sequence_id`` and ``offset`` to the pieces of one shard, which come longest first."""
+    packer, n_tokens, held = SumOfSquares(capacity), 0, []
+
+    def placed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        places = [packer.place(size, n_tokens / capacity) for size in batch["length"].to_pylist()]
+        sequences, offsets = np.array(places, np.int64).T
+        sequences = sequences + (batch["shard"].to_numpy() << SEQUENCE_BITS)
+        with_sequence = batch.append_column("sequence_id", pa.array(sequences))
+        return with_sequence.append_column("offset", pa.array(offsets))
+
+    for batch in filter(len, batches):
+        lengths = batch["length"].to_numpy()
+        n_tokens += int(lengths.sum())
+        if lengths[-1] == capacity:
+            yield placed(batch)
+        else:
+            held.append(batch)
+    yield from map(placed, held)

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from chaffline.llm import queries
+from chaffline.llm.batches import BATCH_BYTES_SETTING
 from chaffline.llm.packing import SumOfSquares, assemble_sequences, pack_documents
 from chaffline.llm.tables import read_table
 from chaffline.llm.tokenizing import vocabulary_file
@@ -57,15 +58,25 @@ def test_each_item_goes_where_the_sum_of_squares_is_smallest():
         packer.place(21)
 
 
+def test_with_enough_bins_only_an_item_that_fits_none_opens_another():
+    rng, packer, gaps = random.Random(3), SumOfSquares(100), {}
+    for size in [rng.randint(1, 100) for _ in range(300)]:
+        has_room = len(gaps) >= 50 and max(gaps.values()) >= size
+        chosen, offset = packer.place(size, enough_bins=50)
+        assert offset == 100 - gaps.get(chosen, 100) <= 100 - size
+        assert chosen in gaps or not has_room
+        gaps[chosen] = 100 - offset - size
+
+
 def test_the_sample_documents_pack_tightly(spark, tokenizer_file):
     data_dir = sample_dir("sf0.01")
     rows = read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     pieces = queries.sequence_packing(spark, data_dir).collect()
     fewest = math.ceil(sum(piece.length for piece in pieces) / 2048)
-    assert len(checked_sequences(pieces, rows, tokenizer_file, 2048)) <= 1.02 * fewest
+    assert len(checked_sequences(pieces, rows, tokenizer_file, 2048)) <= 1.01 * fewest
 
 
-def test_odd_rows_pack_across_shards_whatever_their_layout(spark, tokenizer_file):
+def test_odd_rows_pack_across_shards_whatever_their_layout(spark, tokenizer_file, configure):
     rng = random.Random(2)
     rows = [*enumerate(ODD_TEXTS), (20, prose(rng, 30_000)), (None, "no id"), *[(21, "same")] * 5]
     rows += [(100 + number, prose(rng, rng.randrange(40))) for number in range(200)]
@@ -74,6 +85,8 @@ def test_odd_rows_pack_across_shards_whatever_their_layout(spark, tokenizer_file
     result = pack_documents(docs, tokenizer_file, 0, 64, shard_documents=60)
     sequences = checked_sequences(result.collect(), rows, tokenizer_file, 64)
 
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    configure(BATCH_BYTES_SETTING, 2000)
     moved = pack_documents(docs.repartition(2, "text"), tokenizer_file, 0, 64, shard_documents=60)
     assembled = assemble_sequences(moved).collect()
     assert {row.sequence_id: (row.doc_ids, row.ids) for row in assembled} == {
