@@ -2,7 +2,10 @@
 
 Two fingerprints within ``d`` bits, cut into ``d // 2 + 1`` segments, have a segment that differs in
 at most one bit. So they share a variant of that segment in which one bit is a wildcard. Distinct
-fingerprints are joined on their 64 variants and verified by their bit distance.
+fingerprints are joined on their variants and verified by their bit distance.
+
+For an even ``d``, a pair that differs twice in every other segment agrees in all of the last. That
+one needs no wildcard and can be short, which leaves the others longer and more selective keys.
 
 A variant that too many fingerprints share is split by the same pigeonhole argument, which loses no
 pair. A task passes on a spanning forest of the pairs it verified, never the pairs themselves.
@@ -13,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import islice, pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,45 @@ SHINGLES_AT_ONCE = 65_535
 VARIANTS_AT_ONCE = 50_000
 
 
+class Variants(NamedTuple):
+    """Masks of each variant's segment and wildcard. Variant ``v`` is of the segment of bit ``v``."""
+
+    segments: np.ndarray
+    wildcards: np.ndarray
+
+    @classmethod
+    def within(cls, max_distance: int) -> Variants:
+        """Of the cuts that find every pair this close, that which unrelated pairs share least."""
+        n_loose = (max_distance + 1) // 2
+        if max_distance % 2:
+            return cls.cut(BITS, n_loose)
+        cuts = (cls.cut(n_bits, n_loose) for n_bits in (range(n_loose, BITS) if n_loose else [0]))
+        return min(cuts, key=lambda variants: variants.shared_by_chance)
+
+    @classmethod
+    def cut(cls, n_bits: int, n_loose: int) -> Variants:
+        """The lowest bits as ``n_loose`` segments with wildcards, and the rest as one without."""
+        ends = [0, *(n_bits * (segment + 1) // n_loose for segment in range(n_loose))]
+        masks = [
+            ((1 << high) - (1 << low), 1 << bit)
+            for low, high in pairwise(ends)
+            for bit in range(low, high)
+        ]
+        if n_bits < BITS:
+            masks.append(((1 << BITS) - (1 << n_bits), 0))
+        return cls(*np.array(masks, np.uint64).view(np.int64).T)
+
+    @property
+    def kept(self) -> np.ndarray:
+        """The mask of the bits that make up each variant's key."""
+        return self.segments & ~self.wildcards
+
+    @property
+    def shared_by_chance(self) -> float:
+        """How many variants two random fingerprints share on average."""
+        return float((0.5 ** np.bitwise_count(self.kept.view(np.uint64))).sum())
+
+
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``fingerprint``, the SimHash of ``text`` as a signed 64-bit number.
 
@@ -101,18 +144,18 @@ def group_fingerprints(
     """Add ``component_id`` to a stored table of ``doc_id`` and non-null ``fingerprint``."""
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}")
-    # Spark would pack these few bytes into few tasks, not knowing that each row becomes 64.
+    # Spark would pack these few bytes into few tasks, not knowing that each row becomes dozens.
     nodes = checkpoint(
         prints.groupBy(F.col("fingerprint").alias("node"))
         .agg(F.min("doc_id").alias("first_id"))
         .repartition(task_count(prints.sparkSession), "node")
     )
-    segments = _segment_masks(max_distance // 2 + 1)
+    variants = Variants.within(max_distance)
     links = (
-        _bounded_buckets(nodes.select("node"), segments, max_distance, bucket_limit)
+        _bounded_buckets(nodes.select("node"), variants, max_distance, bucket_limit)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_join_and_verify, segments, max_distance), LINK_SCHEMA)
+        .mapInArrow(partial(_join_and_verify, variants, max_distance), LINK_SCHEMA)
     )
     groups = with_component_id(nodes, links).select(
         F.col("node").alias("fingerprint"), "component_id"
@@ -132,42 +175,29 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
-def _segment_masks(n_segments: int) -> np.ndarray:
-    """For each bit, the mask of the segment that holds it."""
-    cuts = [BITS * segment // n_segments for segment in range(n_segments + 1)]
-    masks = [(1 << high) - (1 << low) for low, high in pairwise(cuts) for _ in range(low, high)]
-    return np.array(masks, np.uint64).view(np.int64)
-
-
-def _variant(node: str, wildcard: str, segments: np.ndarray) -> Column:
-    """The key of a segment without one of its bits."""
-    kept = segments & ~(1 << np.arange(BITS))
-    rest = F.col(node).bitwiseAND(F.get(array_of(kept.tolist()), wildcard))
-    return _bucket(F.col(wildcard), rest)
-
-
-def _bucket(wildcard: Column, *parts: Column | str) -> Column:
-    """A hash that ends in the wildcard's position. A collision only adds candidates."""
-    return F.shiftleft(F.xxhash64(*parts), 6).bitwiseOR(wildcard)
+def _bucket(variant: Column, *parts: Column | str) -> Column:
+    """A hash that ends in the variant's number. A collision only adds candidates."""
+    return F.shiftleft(F.xxhash64(*parts), 6).bitwiseOR(variant)
 
 
 def _bounded_buckets(
-    nodes: DataFrame, segments: np.ndarray, max_distance: int, limit: int
+    nodes: DataFrame, variants: Variants, max_distance: int, limit: int
 ) -> DataFrame:
     """``bucket, node``, such that every close pair shares a bucket and no bucket is crowded."""
-    every_bit = F.explode(F.sequence(F.lit(0), F.lit(BITS - 1)))
-    bucket = _variant("node", "wildcard", segments).alias("bucket")
-    members = nodes.withColumn("wildcard", every_bit).select(bucket, "node")
+    every_variant = F.explode(F.sequence(F.lit(0), F.lit(len(variants.segments) - 1)))
+    key = F.col("node").bitwiseAND(F.get(array_of(variants.kept.tolist()), "variant"))
+    bucket = _bucket(F.col("variant"), key).alias("bucket")
+    members = nodes.withColumn("variant", every_variant).select(bucket, "node")
 
-    # A variant stands for two values of its segment, so counting those few finds every large one.
+    # A variant stands for at most two values of its segment, so their counts show every large one.
     limit = max(limit, 2**max_distance)
     common = (
-        nodes.withColumn("mask", F.explode(array_of(np.unique(segments).tolist())))
+        nodes.withColumn("mask", F.explode(array_of(np.unique(variants.segments).tolist())))
         .groupBy("mask", F.col("node").bitwiseAND(F.col("mask")).alias("node"))
         .count()
         .where(F.col("count") > limit // 2)
-        .withColumn("wildcard", every_bit)
-        .where(F.getbit("mask", "wildcard") == 1)
+        .withColumn("variant", every_variant)
+        .where(F.getbit("mask", "variant") == 1)
     )
     suspects = checkpoint(common.select(bucket, F.lit(True).alias("suspect")).distinct())
     if suspects.count() == 0:
@@ -208,13 +238,13 @@ def _split_until_small(members: DataFrame, max_distance: int, limit: int) -> Ite
 
 
 def _join_and_verify(
-    segments: np.ndarray, max_distance: int, batches: Iterator[pa.RecordBatch]
+    variants: Variants, max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Merge-join sorted buckets with themselves: compare each row with the next, and so on."""
     # Equal segments share all their variants. Only the first variant reports such a pair; each of
     # the others reports the pairs that differ in its wildcard.
-    is_first = np.r_[True, segments[1:] != segments[:-1]]
-    must_differ = np.where(is_first, 0, 1 << np.arange(BITS))
+    is_first = np.r_[True, variants.segments[1:] != variants.segments[:-1]]
+    must_differ = np.where(is_first, 0, variants.wildcards)
     for batch in whole_groups(batches, "bucket", VARIANTS_AT_ONCE):
         buckets, nodes = batch["bucket"].to_numpy(), batch["node"].to_numpy()
         continues = np.r_[buckets[1:] == buckets[:-1], False]
