@@ -5,9 +5,9 @@ it leaves the sum of all ``N(g)²`` smallest (Csirik and others, 2006). That kee
 size in stock, so that later pieces can close them exactly. Stock that is left at the end is waste,
 so once there are sequences enough for all tokens, the rule chooses among those that have room.
 
-Pieces are dealt by hash into shards that all see the same mix of lengths. A task takes one shard,
-from the longest piece to the shortest. Full pieces stream through it, and it holds only the others,
-of which a document has at most one.
+Pieces are dealt by hash into shards that all see the same mix of lengths. A task takes one shard at
+a time, from the longest piece to the shortest. Full pieces stream through it, and it holds only the
+others, of which a document has at most one.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,15 @@ from pyspark.sql import functions as F
 
 from chaffline.llm.batches import binary_rows, bounded_slices, places_in_runs
 from chaffline.llm.tokenizing import TOKENIZE_BYTES, library_encoder
+from chaffline.workspace import task_count
 
 CAPACITY = 2048
 SHARD_DOCUMENTS = 10_000
 SEQUENCE_BITS = 36
 
+# A large corpus has millions of shards, which no shuffle could give a partition each.
+TASKS_IN_ANY_SESSION = 4096
+
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -143,16 +148,29 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _place(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
     identity = ["doc_id", "piece", "ids_crc32"]
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(n_shards)))
+    n_tasks = min(n_shards, max(TASKS_IN_ANY_SESSION, task_count(pieces.sparkSession)))
     return (
-        dealt.repartitionById(n_shards, F.col("shard").cast("int"))
-        .sortWithinPartitions(F.desc("length"), *identity)
+        dealt.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+        .sortWithinPartitions("shard", F.desc("length"), *identity)
         .mapInArrow(
-            partial(_pack_shard, capacity),
+            partial(_pack_shards, capacity),
             f"{dealt.schema.toDDL()}, sequence_id bigint, offset bigint",
         )
     )
 
 
+def _pack_shards(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the shards of a task one after another, wherever in a batch the next one begins."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1)).tolist()
+            yield from (batch[start:stop] for start, stop in pairwise([*firsts, len(batch)]))
+
+    for _, shard in groupby(runs(), lambda run: run["shard"][0].as_py()):
+        yield from _pack_shard(capacity, shard)
+
+
 def _pack_shard(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``sequence_id`` and ``offset`` to the pieces of one shard, which come longest first."""
     packer, n_tokens, held = SumOfSquares(capacity), 0, []
@@ -164,7 +182,7 @@ def _pack_shard(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         with_sequence = batch.append_column("sequence_id", pa.array(sequences))
         return with_sequence.append_column("offset", pa.array(offsets))
 
-    for batch in filter(len, batches):
+    for batch in batches:
         lengths = batch["length"].to_numpy()
         n_tokens += int(lengths.sum())
         if lengths[-1] == capacity:

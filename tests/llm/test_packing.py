@@ -9,12 +9,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from chaffline.llm import queries
+from chaffline.llm import packing, queries
 from chaffline.llm.batches import BATCH_BYTES_SETTING
 from chaffline.llm.packing import SumOfSquares, assemble_sequences, pack_documents
 from chaffline.llm.tables import read_table
 from chaffline.llm.tokenizing import vocabulary_file
-from tests.compare import sample_dir
+from tests.compare import rows_of, sample_dir
 from tests.llm.brute_force import library_ids, packed
 from tests.llm.made_up import ODD_TEXTS, prose, texts_table, with_clashing
 
@@ -95,5 +95,21 @@ def test_odd_rows_pack_across_shards_whatever_their_layout(spark, tokenizer_file
     }
 
 
+def test_shards_that_share_a_task_pack_as_they_do_alone(
+    spark, tokenizer_file, configure, monkeypatch
+):
+    rng = random.Random(4)
+    docs = texts_table(spark, [(number, prose(rng, rng.randrange(60))) for number in range(240)])
+    alone = rows_of(pack_documents(docs, tokenizer_file, 0, 64, shard_documents=20))
+
+    monkeypatch.setattr(packing, "TASKS_IN_ANY_SESSION", 1)
+    monkeypatch.setattr(packing, "task_count", lambda _: 2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    configure(BATCH_BYTES_SETTING, 16_000)
+    shared = pack_documents(docs, tokenizer_file, 0, 64, shard_documents=20)
+    assert shared.rdd.getNumPartitions() == 2
+    assert rows_of(shared) == alone
+
+
 def test_no_documents_make_no_sequences(spark, tokenizer_file):
     assert pack_documents(texts_table(spark, []), tokenizer_file, 0).collect() == []
