@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaffline.operators.joins import skew_aware_join
 from chaffline.workspace import checkpoint
 
 LINK_SCHEMA = "node bigint, parent bigint"
@@ -28,13 +29,11 @@ def with_component_id(
     ``nodes`` has one row per ``node`` and is read twice. ``links`` joins ``node`` and ``parent``.
     """
     stars = connected_stars(links, links_per_task)
-    rooted = nodes.join(stars, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
-    # Stored first, because Spark splits a skewed join only if no aggregation feeds it directly.
     lowest = checkpoint(
         nodes.join(stars, "node").groupBy("parent").agg(F.min("first_id").alias("component_id"))
     )
-    labelled = rooted.join(lowest, "parent", "left")
-    return labelled.withColumn("component_id", F.least("first_id", "component_id")).drop("parent")
+    labelled = nodes.join(skew_aware_join(stars, lowest, "parent").drop("parent"), "node", "left")
+    return labelled.withColumn("component_id", F.least("first_id", "component_id"))
 
 
 def connected_stars(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -52,7 +51,7 @@ def connected_stars(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
         if unsettled.count() == 0:
             roots = links.select(F.col("parent").alias("node"), "parent").distinct()
             return links.union(roots)
-        links = links.join(unsettled, "parent", "left").select(
+        links = skew_aware_join(links, unsettled, "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
 

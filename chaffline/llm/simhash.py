@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from chaffline.functions.literals import array_of
 from chaffline.llm.batches import spare_name, whole_groups, with_computed
 from chaffline.llm.components import LINK_SCHEMA, Forest, with_component_id
-from chaffline.operators.joins import lookup_join
+from chaffline.operators.joins import lookup_join, skew_aware_join
 from chaffline.workspace import checkpoint, task_count
 
 BITS = 64
@@ -41,7 +41,7 @@ VARIANTS_AT_ONCE = 50_000
 
 
 class Variants(NamedTuple):
-    """Masks of each variant's segment and wildcard. Variant ``v`` is of the segment of bit ``v``."""
+    """Masks of each variant's segment and wildcard. Variant ``v``'s segment holds bit ``v``."""
 
     segments: np.ndarray
     wildcards: np.ndarray
@@ -157,10 +157,10 @@ def group_fingerprints(
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_join_and_verify, variants, max_distance), LINK_SCHEMA)
     )
-    groups = with_component_id(nodes, links).select(
-        F.col("node").alias("fingerprint"), "component_id"
+    groups = checkpoint(
+        with_component_id(nodes, links).select(F.col("node").alias("fingerprint"), "component_id")
     )
-    return prints.join(groups, "fingerprint").select(*prints.columns, "component_id")
+    return skew_aware_join(prints, groups, "fingerprint").select(*prints.columns, "component_id")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
