@@ -8,7 +8,7 @@ number of such tasks is quadratic in a label's shards: labels such as coarse clu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaffline.llm.components import with_component_id
@@ -20,7 +20,7 @@ from chaffline.llm.shard_links import (
     with_graph,
 )
 from chaffline.llm.vectors import is_finite
-from chaffline.operators.joins import lookup_join
+from chaffline.operators.joins import lookup_join, skew_aware_join
 from chaffline.workspace import checkpoint, task_count
 
 
@@ -56,13 +56,12 @@ def embedding_groups(vectors: DataFrame, search: GraphSearch = GraphSearch()) ->
         F.min("audit_recall").alias("audit_recall"),
     )
     groups = with_component_id(nodes.select("node", "first_id"), found).drop("first_id")
-    verdicts = nodes.join(totals, "node").join(groups, "node")
-
-    linked = (
-        rows.where(usable)
-        .join(verdicts, ["label", "embedding"])
-        .withColumn("n_links", F.col("n_links") + F.col("copies") - 1)
+    verdicts = checkpoint(
+        nodes.select("node", "copies", _digest()).join(totals, "node").join(groups, "node")
     )
+
+    linked = skew_aware_join(rows.where(usable).select("vec_id", _digest()), verdicts, "digest")
+    linked = linked.withColumn("n_links", F.col("n_links") + F.col("copies") - 1)
     alone = rows.where(~usable).select(
         "vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id")
     )
@@ -72,6 +71,12 @@ def embedding_groups(vectors: DataFrame, search: GraphSearch = GraphSearch()) ->
     )
 
 
+def _digest() -> Column:
+    """128 bits that stand for a label and a vector, so that a join need not shuffle the vector."""
+    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low"))
+    return F.struct(*halves).alias("digest")
+
+
 def _graphs(nodes: DataFrame, search: GraphSearch) -> DataFrame:
     """The distinct vectors with their shard and their links in its graph."""
     pool = F.concat_ws(":", F.size("embedding"), F.to_json(F.struct("label")))

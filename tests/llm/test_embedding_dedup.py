@@ -12,6 +12,7 @@ from chaffline.llm.embedding_dedup import embedding_groups
 from chaffline.llm.hnsw import Graph
 from chaffline.llm.shard_links import GraphSearch, Shard
 from chaffline.llm.tables import SCHEMAS
+from chaffline.operators.joins import HOT_KEY_ROWS_SETTING
 from chaffline.sources.tables import records_table
 from tests.compare import assert_rows
 from tests.llm.brute_force import smallest_reachable
@@ -34,8 +35,9 @@ def lumpy_vectors(rng: np.random.Generator) -> np.ndarray:
     return np.vstack([loners, 3 * pairs, chain, crowd, [crowd[0]] * 200]).astype(np.float32)
 
 
-@pytest.mark.parametrize("shard_vectors", [400, 10_000])
-def test_links_and_groups_are_those_of_all_pairs(spark, shard_vectors):
+@pytest.mark.parametrize(("shard_vectors", "hot_rows"), [(400, 10**6), (10_000, 10**6), (400, 100)])
+def test_links_and_groups_are_those_of_all_pairs(spark, configure, shard_vectors, hot_rows):
+    configure(HOT_KEY_ROWS_SETTING, hot_rows)
     rng = np.random.default_rng(1)
     vectors = rng.permutation(lumpy_vectors(rng))
     labels = (rng.random(len(vectors)) < 0.2).astype(int)
