@@ -7,6 +7,7 @@ those weights plus the intercept. Scoring never builds a feature vector and neve
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 from chaffline.functions.text import tokens
 from chaffline.functions.vectors import dot, is_finite_vector, verdict_columns
 from chaffline.operators.embedding import WordVectors
-from chaffline.operators.joins import FIELD_BYTES, lookup_join
+from chaffline.operators.joins import FIELD_BYTES, broadcast_budget, lookup_join, table_bytes
 from chaffline.operators.ranking import first_rows_per_group
+from chaffline.workspace import task_count
 
 COARSE_STEP = 2.0**-20
 FINE_STEP = 2.0**-50
 
+# Grouping and ranking the words of texts takes some tens of times the memory of the texts.
+TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -109,20 +114,37 @@ def word_influence(texts: DataFrame, vectors: WordVectors, model: LinearModel) -
 
 
 def flagging_words(
-    texts: DataFrame, key: str, vectors: WordVectors, model: LinearModel, n: int
+    texts: DataFrame,
+    key: str,
+    vectors: WordVectors,
+    model: LinearModel,
+    n: int,
+    text_bytes: int | None = None,
 ) -> DataFrame:
     """The ``n`` words that add most to the margin of each flagged text; one text per ``key``.
 
     A word's ``push`` is its weight times its share of the text's tokens, so a text's pushes and the
     intercept add up to its ``margin``. Only words that push towards spam are listed.
+
+    More text makes more tasks, not larger ones. A caller that can bound the size of ``texts`` more
+    cheaply than by computing them passes ``text_bytes``.
     """
-    occurrences = texts.select(key, tokens("text").alias("tokens")).select(
+    spark = texts.sparkSession
+    texts = texts.select(key, "text")
+    if text_bytes is None:
+        text_bytes = table_bytes(texts)
+    tasks = max(task_count(spark), math.ceil(text_bytes / TEXT_BYTES_PER_TASK))
+    sentences = texts.repartition(tasks, key).select(key, tokens("text").alias("tokens"))
+    occurrences = sentences.select(
         key, F.array_size("tokens").alias("n_tokens"), F.explode_outer("tokens").alias("word")
     )
     weights = word_weights(vectors, {"weight": model})
+    weight_bytes = vectors.bytes_with(FIELD_BYTES)
+    weighted = lookup_join(occurrences, weights, "word", "inner", weight_bytes)
+    if weight_bytes > broadcast_budget(spark):
+        weighted = weighted.repartition(tasks, key)
     pushes = (
-        lookup_join(occurrences, weights, "word", "inner", vectors.bytes_with(FIELD_BYTES))
-        .groupBy(key, "word")
+        weighted.groupBy(key, "word")
         .agg(F.sum(F.col("weight") / F.col("n_tokens")).alias("push"))
         .withColumn("margin", F.sum("push").over(Window.partitionBy(key)) + model.intercept)
         .where((F.col("margin") > 0) & (F.col("push") > 0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chaffline.functions.labels import HAM, SPAM
 from chaffline.functions.times import day_of, within_days
 from chaffline.operators import scoring
-from chaffline.operators.joins import lookup_join, narrow_to_ids
+from chaffline.operators.joins import lookup_join, narrow_to_ids, table_bytes
 from chaffline.operators.metrics import quality_report
 from chaffline.operators.reports import distinct_texts, latest_labels, readable_messages
 from chaffline.plans.corpus import REPORT_LABEL_UPSERT_SQL
@@ -247,8 +247,11 @@ def flagged_message_reasons(
 ) -> DataFrame:
     """The words that did most to get each flagged message flagged, to answer a sender's appeal."""
     classifier = load_classifier(spark, model_dir or data_dir)
-    texts = distinct_texts(read_table(spark, data_dir, "sms_inbox"))
-    return scoring.flagging_words(texts, "message_id", classifier.vectors, classifier.model, n)
+    messages = _messages(spark, data_dir)
+    texts, text_bytes = distinct_texts(messages), table_bytes(messages)
+    return scoring.flagging_words(
+        texts, "message_id", classifier.vectors, classifier.model, n, text_bytes
+    )
 
 
 FLAGGED_MESSAGE_REASONS_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 
 from chaffline.functions.text import tokens
+from chaffline.operators import scoring
 from chaffline.operators.classifier import TextClassifier
 from chaffline.operators.embedding import WordVectors, mean_vectors
 from chaffline.operators.joins import BROADCAST_BYTES_SETTING
@@ -104,3 +105,16 @@ def test_a_rerun_of_one_day_replaces_only_that_day(spark, awkward_dir, tmp_path)
     ]
     assert expected != first
     assert_rows(inbox.inbox_batch_scoring(spark, awkward_dir, output, other_model, day), expected)
+
+
+def test_more_text_is_explained_in_more_tasks(spark, every_path, monkeypatch):
+    monkeypatch.setattr(scoring, "TEXT_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(scoring, "task_count", lambda _: 2)
+    table = records_table(spark, [("win", [3.0]), ("cash", [1.0])], SCHEMAS["token_vectors"])
+    vectors, model = WordVectors.measure(table), LinearModel(-1.0, (1.0,))
+    for n_texts, tasks in [(100, 5), (400, 20)]:
+        rows = [(number, "win cash win today") for number in range(n_texts)]
+        texts = records_table(spark, rows, "id bigint, text string")
+        reasons = scoring.flagging_words(texts, "id", vectors, model, 1)
+        assert reasons.rdd.getNumPartitions() == tasks
+        assert_rows(reasons, [(number, 0.75, 1, "win", 1.5) for number in range(n_texts)])
