@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import threading
+from contextlib import contextmanager
 from functools import partial
 from itertools import product
 from pathlib import Path
@@ -201,6 +203,31 @@ def test_a_trial_equals_a_fit_that_never_saw_its_fold(spark, awkward_dir):
         assert trial.auc == pytest.approx(auc_of(alone.score(held_out)), abs=1e-6)
 
 
+def test_word_vectors_are_learned_side_by_side_when_one_cache_fits(spark, awkward_dir, monkeypatch):
+    both_learning, one_cache = threading.Barrier(2, timeout=60), threading.Lock()
+    sentence_blocks = tuning.sentence_blocks
+
+    def fit_together(*arguments):
+        both_learning.wait()
+        return fit_word_vectors(*arguments)
+
+    @contextmanager
+    def cache_alone(*arguments):
+        assert one_cache.acquire(blocking=False)
+        with sentence_blocks(*arguments) as blocks:
+            yield blocks
+        one_cache.release()
+
+    monkeypatch.setattr(tuning, "CACHE_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(tuning, "fit_word_vectors", fit_together)
+    monkeypatch.setattr(tuning, "sentence_blocks", cache_alone)
+    records = in_split(read_records(spark, awkward_dir), TRAIN)
+    examples = records.withColumn("fold", fold_of("line_id", 2))
+    fits = tuning.run_trials(examples, SMALL_GRID, max_fits=2)
+    found = sorted((trial.grid_index, trial.fold) for trials in fits for trial in trials)
+    assert found == [*product((2, 3), (0, 1))]
+
+
 @pytest.mark.parametrize("choices", [{"folds": 1}, {"vector_sizes": (4, 4)}, {"reg_params": ()}])
 def test_a_grid_that_cannot_be_searched_is_refused(choices):
     with pytest.raises(ValueError, match="a grid needs"):
