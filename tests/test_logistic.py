@@ -11,7 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from chaffline.functions.labels import fold_of
 from chaffline.functions.text import tokens
 from chaffline.operators import blocks as blocks_module
-from chaffline.operators.blocks import ExampleBlocks, example_blocks
+from chaffline.operators import newton
+from chaffline.operators.blocks import Block, ExampleBlocks, example_blocks
 from chaffline.operators.logistic import fit_logistic, usable_examples
 from chaffline.operators.online import Pace, update_model
 from chaffline.operators.reports import reported_examples
@@ -82,6 +83,16 @@ def test_a_held_out_fold_has_no_influence(spark, xy):
     assert held.n_rows == 300 and held.model.weights == pytest.approx(alone.model.weights)
 
 
+def test_the_penalties_of_a_fold_centre_a_block_once(xy, monkeypatch):
+    (x, y), fills, fill = xy, [], newton._fill_design
+    block, steps = Block(2, y, x), [np.full(6, 1e-5 * number) for number in range(3)]
+    wanted = [(fold, x[fold::3].mean(0), step) for fold in range(3) for step in steps]
+    one_by_one = [newton._block_sums([trial], block)[0] for trial in wanted]
+    monkeypatch.setattr(newton, "_fill_design", lambda *arguments: fills.append(fill(*arguments)))
+    np.testing.assert_array_equal(newton._block_sums(wanted, block), one_by_one)
+    assert len(fills) == 2
+
+
 def test_one_class_gives_a_constant_model(spark):
     (ours,) = fit(table_of(spark, np.eye(3), np.ones(3)), [0.1])
     assert ours.objective is None and ours.model.weights == (0, 0, 0)
