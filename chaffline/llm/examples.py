@@ -1,4 +1,4 @@
-"""A bounded sample of labelled documents to fit a classifier on, and its calibration."""
+"""Labelled documents to fit a classifier on, and its calibration."""
 
 from __future__ import annotations
 
@@ -57,20 +57,27 @@ class Calibration(NamedTuple):
     @classmethod
     def fit(cls, outputs: np.ndarray, examples: Examples) -> Calibration:
         """Platt's method, on outputs for examples that the model has not seen. None gives 0.5."""
-        n_ones, n_zeros = examples.labels.sum(), (~examples.labels).sum()
-        targets = np.where(examples.labels, (n_ones + 1) / (n_ones + 2), 1 / (n_zeros + 2))
+        return cls.fit_tally(outputs, examples.labels, np.ones(len(outputs)), examples.weights)
+
+    @classmethod
+    def fit_tally(
+        cls, outputs: np.ndarray, labels: np.ndarray, counts: np.ndarray, weights: np.ndarray
+    ) -> Calibration:
+        """Like :meth:`fit`, where a row stands for ``counts`` examples of total ``weights``."""
+        n_ones, n_zeros = counts[labels].sum(), counts[~labels].sum()
+        targets = np.where(labels, (n_ones + 1) / (n_ones + 2), 1 / (n_zeros + 2))
         scales = np.abs(outputs).max(axis=0, initial=1e-9)
         inputs = np.c_[outputs / scales, np.ones(len(outputs))].T
         curve = np.zeros(len(inputs))
 
         def loss(candidate: np.ndarray) -> float:
             margins = candidate @ inputs
-            return examples.weights @ (np.logaddexp(0, margins) - targets * margins)
+            return weights @ (np.logaddexp(0, margins) - targets * margins)
 
         for _ in range(NEWTON_STEPS):
             predicted = sigmoid(curve @ inputs)
-            curvature = (inputs * examples.weights * predicted * (1 - predicted)) @ inputs.T
-            gradient = inputs @ (examples.weights * (predicted - targets))
+            curvature = (inputs * weights * predicted * (1 - predicted)) @ inputs.T
+            gradient = inputs @ (weights * (predicted - targets))
             step = np.linalg.solve(curvature + 1e-6 * np.eye(len(curve)), gradient)
             curve = min((curve - step / 2**halvings for halvings in range(10)), key=loss)
         return cls(curve[:-1] / scales, float(curve[-1]))
@@ -95,6 +102,17 @@ def language_of(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
 
 
+def agreed_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and a boolean ``label``, for the ids that are marked 0 or 1 but not both."""
+    return (
+        labels.where(F.col(label).isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.avg(label).alias("label"))
+        .where(F.col("label").isin(0, 1))
+        .select("doc_id", F.col("label").cast("boolean"))
+    )
+
+
 def sample_examples(
     docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound = SampleBound()
 ) -> Examples:
@@ -103,13 +121,7 @@ def sample_examples(
     Null ids and labels take no part, nor do ids with conflicting labels. A null text is empty.
     Copies of a text count once.
     """
-    verdicts = (
-        labels.where(F.col(label).isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg(label).alias("label"))
-        .where(F.col("label").isin(0, 1))
-        .select("doc_id", F.col("label").cast("boolean"), F.xxhash64("doc_id").alias("draw"))
-    )
+    verdicts = agreed_labels(labels, label).withColumn("draw", F.xxhash64("doc_id"))
     eligible = checkpoint(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"))
     totals = dict(eligible.groupBy("label").count().collect())
     drawn = [_lowest_draws(eligible, one, totals.get(one, 0), bound) for one in (False, True)]

@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(*TOXICITY_HELD_OUT)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scored = toxicity.fit_toxicity_model(docs, labels).score(docs)
+    scored = toxicity.fit_toxicity_model(docs.where(~held_out), labels).score(docs)
     predicted = (F.col("score") >= toxicity.CUTOFF).cast("int").alias("predicted")
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged"

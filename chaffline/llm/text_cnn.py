@@ -15,8 +15,8 @@ words then excite different filters, whose maxima add up.
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -38,6 +38,8 @@ PLACES_AT_ONCE = 32_768
 PRIOR_WORDS = 16
 CENTRING_TEXTS = 256
 
+DENSE_WEIGHTS = ("filters", "filter_bias", "output", "output_bias")
+
 # Any long text has some word with this much evidence, so filters start out deaf to it.
 CHANCE_EVIDENCE = 0.3
 
@@ -108,30 +110,14 @@ class TextCnn:
 
     @classmethod
     def fit(cls, sentences: Sentences, labels: np.ndarray, shape: Architecture) -> TextCnn:
-        """Minimise the log loss with AdaGrad.
-
-        The output weights stay positive, so harmless words can never excuse the rest of a text.
-        """
-        network = cls(shape, _evidence(sentences, labels, 1 << shape.table_bits))
-        if not len(labels):
-            return network
-        prior = np.log((labels.sum() + 1) / ((~labels).sum() + 1))
-        first_texts = sentences.take(np.arange(len(labels))[:CENTRING_TEXTS])
-        network.output_bias += prior - network.margins(first_texts).mean()
-
-        dense = (network.filters, network.filter_bias, network.output, network.output_bias)
-        squares = [np.full_like(weights, 1e-6) for weights in dense]
-        table_squares = np.full(len(network.table), 1e-6, np.float32)
-        for batch in _batches(len(labels), shape):
-            gradients, rows, row_gradients = network.gradients(sentences.take(batch), labels[batch])
-            for weights, square, gradient in zip(dense, squares, gradients):
-                square += gradient**2
-                weights -= shape.step_size * gradient / np.sqrt(square)
-            np.maximum(network.output, 0, out=network.output)
-            table_squares[rows] += (row_gradients**2).mean(axis=1)
-            scales = shape.table_step_size / np.sqrt(table_squares[rows])
-            network.table[rows] -= scales[:, None] * row_gradients
-        return network
+        """Train on texts that one process holds; :mod:`cnn_training` does so on a table."""
+        learner = Learner.start(shape, evidence_of(row_uses(sentences, labels, shape)))
+        if len(labels):
+            learner.centre(sentences, labels.sum(), len(labels))
+        random = np.random.default_rng(shape.seed)
+        for _ in range(shape.epochs):
+            learner.learn(sentences, labels, random.permutation(len(labels)))
+        return learner.network
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         """The output for each text. One without words is read as a single blank."""
@@ -181,32 +167,97 @@ class TextCnn:
         return words, windows, np.maximum(pooled + self.filter_bias, 0), peaks
 
 
-def _rotated(vectors: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Each vector with its channels moved round by its own number of steps."""
-    n_channels = vectors.shape[1]
-    turns = sliding_window_view(np.hstack((vectors, vectors)), n_channels, axis=1)
-    return turns[np.arange(len(vectors)), -steps % n_channels]
+class Learner:
+    """A network in training, which minimises the log loss with AdaGrad.
+
+    Its weights and their summed squared gradients are all views of the one vector ``state``, so
+    learners can be copied, compared and averaged as vectors.
+    """
 
+    def __init__(self, shape: Architecture, state: np.ndarray) -> None:
+        self.state, self.network = state, TextCnn(shape, np.zeros(0))
+        n_rows = 1 << shape.table_bits
+        dense = [getattr(self.network, name).shape for name in DENSE_WEIGHTS]
+        shapes = [(n_rows, shape.channels), *dense, *dense, (n_rows,)]
+        ends = pairwise(offsets_of([math.prod(part) for part in shapes]))
+        views = (state[low:high].reshape(part) for (low, high), part in zip(ends, shapes))
+        for name in ("table", *DENSE_WEIGHTS):
+            setattr(self.network, name, next(views))
+        *self.squares, self.table_squares = views
 
-def _evidence(sentences: Sentences, labels: np.ndarray, n_rows: int) -> np.ndarray:
-    """How much more than by chance each table row is used by texts of label 1, as log odds.
+    @classmethod
+    def start(cls, shape: Architecture, evidence: np.ndarray) -> Learner:
+        """One that has taken no step yet."""
+        network = TextCnn(shape, evidence)
+        dense = [getattr(network, name).ravel() for name in DENSE_WEIGHTS]
+        squares = np.full(sum(map(len, dense)) + len(evidence), 1e-6, np.float32)
+        return cls(shape, np.concatenate([network.table.ravel(), *dense, squares]))
+
+    def centre(self, sentences: Sentences, n_ones: int, n_texts: int) -> None:
+        """Start the bias where the first texts get the odds of label 1 among all ``n_texts``."""
+        prior = np.log((n_ones + 1) / (n_texts - n_ones + 1))
+        first_texts = sentences.take(np.arange(len(sentences.bounds) - 1)[:CENTRING_TEXTS])
+        self.network.output_bias += prior - self.network.margins(first_texts).mean()
+
+    def learn(self, sentences: Sentences, labels: np.ndarray, texts: np.ndarray) -> None:
+        """Step through these of the texts, batch by batch.
+
+        The output weights stay positive, so harmless words can never excuse the rest of a text.
+        """
+        if not len(texts):
+            return
+        network, shape = self.network, self.network.shape
+        dense = [getattr(network, name) for name in DENSE_WEIGHTS]
+        for batch in np.array_split(texts, -(-len(texts) // shape.batch_texts)):
+            gradients, rows, row_gradients = network.gradients(sentences.take(batch), labels[batch])
+            for weights, square, gradient in zip(dense, self.squares, gradients):
+                square += gradient**2
+                weights -= shape.step_size * gradient / np.sqrt(square)
+            np.maximum(network.output, 0, out=network.output)
+            self.table_squares[rows] += (row_gradients**2).mean(axis=1)
+            scales = shape.table_step_size / np.sqrt(self.table_squares[rows])
+            network.table[rows] -= scales[:, None] * row_gradients
+
+
+def row_uses(
+    sentences: Sentences, labels: np.ndarray, shape: Architecture, so_far: np.ndarray | None = None
+) -> np.ndarray:
+    """Each table row's uses by label 0, by label 1, and by the text of label 1 that uses it most.
 
     A text uses a row once for each of its distinct words there, so a stem gains from all its forms.
-    The text that uses it most is left out, or the network would know its examples by heart.
+    The figures are added to ``so_far``, if that is given.
     """
-    counts, most = np.zeros((2, 2, n_rows), np.float32)
+    counts = np.zeros((3, 1 << shape.table_bits), np.int32) if so_far is None else so_far
     for label, (start, stop) in zip(labels.astype(int), pairwise(sentences.bounds)):
         distinct = np.unique(sentences.words[start:stop])
         rows, uses = np.unique(sentences.rows[:, distinct], return_counts=True)
         counts[label, rows] += uses
-        most[label, rows] = np.maximum(most[label, rows], uses)
+        if label:
+            counts[2, rows] = np.maximum(counts[2, rows], uses)
+    return counts
+
+
+def merged_uses(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The :func:`row_uses` of two sets of texts together, or of two stacks of such sets."""
+    total = left + right
+    total[..., 2, :] = np.maximum(left[..., 2, :], right[..., 2, :])
+    return total
+
+
+def evidence_of(uses: np.ndarray) -> np.ndarray:
+    """From :func:`row_uses`, how much more than by chance label 1 uses each row, as log odds.
+
+    The text that uses it most is left out, or the network would know its examples by heart.
+    """
+    counts = uses[:2].astype(np.float64)
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    counts[1] -= most[1]
+    counts[1] -= uses[2]
     zeros, ones = np.log1p(counts / (PRIOR_WORDS * shares))
     return np.maximum(ones - zeros, 0)
 
 
-def _batches(n_texts: int, shape: Architecture) -> Iterator[np.ndarray]:
-    random = np.random.default_rng(shape.seed)
-    for _ in range(shape.epochs):
-        yield from np.array_split(random.permutation(n_texts), -(-n_texts // shape.batch_texts))
+def _rotated(vectors: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Each vector with its channels moved round by its own number of steps."""
+    n_channels = vectors.shape[1]
+    turns = sliding_window_view(np.hstack((vectors, vectors)), n_channels, axis=1)
+    return turns[np.arange(len(vectors)), -steps % n_channels]

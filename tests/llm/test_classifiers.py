@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chaffline.llm import queries, text_cnn, toxicity
+from chaffline.llm import cnn_training, labelled_texts, queries, text_cnn, toxicity
 from chaffline.llm.examples import Calibration, Examples, SampleBound, sample_examples, sigmoid
 from chaffline.llm.quality import fit_quality_model
 from chaffline.llm.tables import SCHEMAS, read_table
@@ -82,6 +82,44 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_found(tables):
     assert set(model.thresholds) == {"en", "xx"}
 
 
+def test_every_labelled_text_counts_towards_the_thresholds(spark):
+    # Made-up languages, each with just enough texts of both classes for a threshold of its own.
+    rng, langs = random.Random(3), [f"lang{number}" for number in range(400)]
+    kinds = [(lang, n % 2) for lang in langs for n in range(2 * toxicity.MIN_EXAMPLES_PER_CLASS)]
+    rows = [
+        (number, f"{(insulting if toxic else prose)(rng, 10)} {number}", lang, toxic)
+        for number, (lang, toxic) in enumerate(kinds)
+    ]
+    docs = records_table(spark, rows, "doc_id bigint, text string, lang string, toxic int")
+    assert set(fit_toxicity_model(docs, docs).thresholds) == set(langs)
+
+
+def test_toxicity_is_learned_from_very_long_texts(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 30), 0) for n in range(3)]
+    rows += [(3, f"{prose(rng, 50_000)} {insulting(rng, 5)}", 1)]
+    docs = records_table(spark, rows, "doc_id bigint, text string, toxic int")
+    assert fit_toxicity_model(docs, docs).knows_both_classes
+
+
+def test_shards_count_each_text_once_and_learn_together(spark, tables, monkeypatch):
+    monkeypatch.setattr(labelled_texts, "SHARD_BYTES", 50_000)
+    (docs, labels), shape = tables, Architecture(table_bits=16, epochs=0)
+    texts = labelled_texts.labelled_texts(docs.union(docs), labels, "toxic", 3)
+    rows = docs.join(labels, "doc_id").select("text", "toxic").distinct().toPandas()
+    assert texts.blocks.rdd.getNumPartitions() > 2
+    assert texts.counts.sum(axis=0).tolist() == np.bincount(rows.toxic).tolist()
+
+    sentences = Sentences.parse(pa.array(rows.text), shape.table_bits)
+    alone = TextCnn.fit(sentences, rows.toxic.to_numpy() == 1, shape)
+    np.testing.assert_array_equal(cnn_training.cross_fit(texts, shape)[0].table, alone.table)
+
+    network, margins = cnn_training.cross_fit(texts, Architecture(table_bits=16))
+    unseen = margins.toPandas()
+    assert not np.array_equal(network.filters, alone.filters)
+    assert len(unseen) == len(rows) and pairwise_auc(unseen.label.astype(int), unseen.margin) > 0.98
+
+
 def test_several_suspect_words_outweigh_a_single_one():
     # The suspect words are made up. Half the clean texts hold one of them, toxic texts five.
     rng, suspects = random.Random(8), [f"grub{ending}" for ending in "abcdefghijklmnop"]
