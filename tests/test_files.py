@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from chaffline.plans.cars import load_cars
 from chaffline.plans.corpus import import_lines, label_lines, load_corpus, sms_line_validation
 from chaffline.sources.tables import read_table
-from chaffline.sources.text_files import read_lines, read_numbered_lines
+from chaffline.sources.text_files import OPEN_COST_SETTING, read_lines, read_numbered_lines
 from tests.compare import assert_rows, rows_of
 from tests.made_up import STRANGE_LINES, labelled_lines
 
@@ -67,6 +67,17 @@ def test_numbered_lines_have_gapless_ids_whatever_the_block_size(spark, text_fol
     assert rows_of(read_numbered_lines(spark, text_folder)) == whole_files
 
 
+def test_many_small_files_make_a_corpus_of_few_files(spark, tmp_path, configure):
+    for number in range(60):
+        (tmp_path / f"{number}.csv").write_text(f"kind\tbody\nham\t{number}\n")
+    configure("spark.sql.files.maxPartitionBytes", "16m")
+    configure("spark.sql.files.minPartitionNum", 2)
+    corpus = load_corpus(spark, str(tmp_path))
+    assert sorted(int(row.text) for row in corpus.collect()) == [*range(60)]
+    assert len(corpus.inputFiles()) <= 3
+    assert spark.conf.get(OPEN_COST_SETTING, None) is None
+
+
 def test_line_ids_and_so_folds_ignore_the_block_size(spark, text_folder, configure):
     whole_files, unread = rows_of(load_corpus(spark, text_folder)), read_lines(spark, text_folder)
     configure("spark.sql.files.maxPartitionBytes", 1000)

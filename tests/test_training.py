@@ -19,10 +19,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chaffline.functions.labels import TEST, TRAIN, fold_of
-from chaffline.operators import aliases, skip_gram, tuning
+from chaffline.operators import aliases, classifier, skip_gram, tuning
 from chaffline.operators.classifier import Setting, fit_classifier, labelled_sentences
 from chaffline.operators.corpus import in_split
-from chaffline.operators.joins import BROADCAST_BYTES_SETTING
+from chaffline.operators.joins import BROADCAST_BYTES_SETTING, table_bytes
 from chaffline.operators.skip_gram import SkipGram, fit_word_vectors
 from chaffline.operators.tuning import Grid
 from chaffline.operators.word_counts import word_counts
@@ -228,6 +228,28 @@ def test_word_vectors_are_learned_side_by_side_when_one_cache_fits(spark, awkwar
     assert found == [*product((2, 3), (0, 1))]
 
 
+@pytest.mark.parametrize("parts", [1, 40], ids=["one large part", "many small parts"])
+def test_training_tasks_follow_the_size_of_the_text_and_not_its_layout(spark, monkeypatch, parts):
+    rng, shares = random.Random(4), []
+    rows = [(message(rng, n % 3 == 0), float(n % 3 == 0), n % 2) for n in range(2000)]
+    examples = records_table(spark, rows, "text string, label double, fold int").repartition(parts)
+    sentence_blocks = tuning.sentence_blocks
+
+    def watched_blocks(sentences, vectors):
+        shares.append([n for _, n in sentences.groupBy(F.spark_partition_id()).count().collect()])
+        return sentence_blocks(sentences, vectors)
+
+    half = table_bytes(examples.drop("fold")) // 2
+    monkeypatch.setattr(classifier, "MIN_TEXT_BYTES_PER_TASK", half)
+    monkeypatch.setattr(classifier, "MAX_TEXT_BYTES_PER_TASK", half)
+    for module in (tuning, classifier):
+        monkeypatch.setattr(module, "sentence_blocks", watched_blocks)
+    list(tuning.run_trials(examples, Grid([4], [0.1], 2), max_fits=1))
+    fit_classifier(examples, Setting(4, 0.1))
+    assert [sum(share) for share in shares] == [2000, 2000]
+    assert shares == [pytest.approx([1000, 1000], abs=parts)] * 2
+
+
 @pytest.mark.parametrize("choices", [{"folds": 1}, {"vector_sizes": (4, 4)}, {"reg_params": ()}])
 def test_a_grid_that_cannot_be_searched_is_refused(choices):
     with pytest.raises(ValueError, match="a grid needs"):
