@@ -17,7 +17,7 @@ from chaffline.operators.logistic import fit_logistic, usable_examples
 from chaffline.operators.online import Pace, update_model
 from chaffline.operators.reports import reported_examples
 from chaffline.operators.scoring import LinearModel
-from chaffline.operators.tuning import REG_PARAMS
+from chaffline.operators.tuning import REG_PARAMS, validate_penalties
 from chaffline.plans import features
 from chaffline.sources.tables import read_table, records_table
 from tests.compare import assert_rows, pairwise_auc, rows_of, sample_dir
@@ -83,6 +83,27 @@ def test_a_held_out_fold_has_no_influence(spark, xy):
     assert held.n_rows == 300 and held.model.weights == pytest.approx(alone.model.weights)
 
 
+def test_a_pass_is_handed_only_the_folds_that_it_uses(spark, xy, monkeypatch):
+    handed = {"total": set(), "rows": set()}
+
+    def watch(name, method):
+        def watched(blocks, *arguments):
+            handed[name].update(block.fold for block in blocks_of(blocks))
+            return method(blocks, *arguments)
+
+        monkeypatch.setattr(ExampleBlocks, name, watched)
+
+    def blocks_of(blocks):
+        return blocks_module._blocks(blocks.table.toArrow().to_batches())
+
+    for name in handed:
+        watch(name, getattr(ExampleBlocks, name))
+    with example_blocks(table_of(spark, *xy, np.arange(400) % 4), 5) as blocks:
+        (score,) = validate_penalties(blocks, [0.1], [2])
+    assert handed == {"total": {0, 1, 3}, "rows": {2}}
+    assert score.n_held_out == 100 and score.auc > 0.8
+
+
 def test_the_penalties_of_a_fold_centre_a_block_once(xy, monkeypatch):
     (x, y), fills, fill = xy, [], newton._fill_design
     block, steps = Block(2, y, x), [np.full(6, 1e-5 * number) for number in range(3)]

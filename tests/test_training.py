@@ -250,6 +250,27 @@ def test_training_tasks_follow_the_size_of_the_text_and_not_its_layout(spark, mo
     assert shares == [pytest.approx([1000, 1000], abs=parts)] * 2
 
 
+@pytest.mark.parametrize(
+    ("room", "expected"), [(100, [2, 2, 2, 4]), (1, [4, 4, 4, 4])], ids=["side by side", "in turn"]
+)
+def test_fits_take_no_more_tasks_than_their_share_of_the_cores(spark, monkeypatch, room, expected):
+    rows = [(f"a b c d text{n}", float(n % 3 == 0), n % 2) for n in range(200)]
+    examples = records_table(spark, rows, "text string, label double, fold int")
+    handed, fit = [], Word2Vec.fit
+
+    def watched_fit(estimator, sentences):
+        handed.append((estimator.getNumPartitions(), sentences.count()))
+        return fit(estimator, sentences)
+
+    monkeypatch.setattr(Word2Vec, "fit", watched_fit)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(tuning, "fits_in_memory", lambda *_: room)
+    monkeypatch.setattr(skip_gram, "TOKENS_PER_TASK", 100)
+    monkeypatch.setattr(skip_gram, "MAX_TOKENS_PER_TASK", 250)
+    assert len(list(tuning.run_trials(examples, SMALL_GRID))) == 4
+    assert sorted(handed) == [(tasks, 100) for tasks in expected]
+
+
 @pytest.mark.parametrize("choices", [{"folds": 1}, {"vector_sizes": (4, 4)}, {"reg_params": ()}])
 def test_a_grid_that_cannot_be_searched_is_refused(choices):
     with pytest.raises(ValueError, match="a grid needs"):
